@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinscore.config import MAIN_FORMATS, TOTALS, Campaign, LabelSpec
+from kinscore.functions.lookups import id_list
 from kinscore.functions.measures import or_zero, share
 from kinscore.functions.predicates import all_of, format_in, holds
 from kinscore.operators.catalogue import campaign_products
-from kinscore.operators.extracts import at_stores, of_cohort, valid_sales
-from kinscore.operators.totals import sales_totals
+from kinscore.operators.cohorts import near_cohort, of_cohort
+from kinscore.operators.extracts import at_stores, valid_sales
+from kinscore.operators.totals import add_up, sales_totals
 from kinscore.sources.warehouse import Warehouse
 
 KEYS = ("campaign_id", "customer_id")
@@ -21,28 +23,46 @@ KEYS = ("campaign_id", "customer_id")
 def campaign_sales(
     lines: DataFrame, stores: DataFrame, products: DataFrame, campaigns: Sequence[Campaign], spec: LabelSpec
 ) -> DataFrame:
-    """The label period's sales lines, batch or stream, once for every ``campaign_id`` whose base they are in.
+    """The label period's sales lines, batch or stream, once for every ``campaign_id`` that has their category.
 
-    ``in_target`` and ``in_product_line`` tell whether a line also belongs to those narrower sets.
+    ``in_base``, ``in_target`` and ``in_product_line`` tell which of the campaign's totals a row counts for. The
+    base of category mode is all shopping and the same for every such campaign, so it is listed only once, under a
+    null id; :func:`share_common_base` hands its totals out afterwards.
     """
+    branded = [campaign.campaign_id for campaign in campaigns if campaign.brand_mode]
+    listed = campaign_products(products, campaigns, spec)
+    if len(branded) < len(campaigns):
+        listed = listed.withColumn("category_of", F.array_append("category_of", F.lit(None).cast("bigint")))
     campaign_id = F.col("campaign_id")
     sales = (
         at_stores(valid_sales(lines, spec.period), stores, spec.store_formats)
-        .join(campaign_products(products, campaigns, spec), "product_id")
-        .withColumn("campaign_id", F.explode("base_of"))
-        .withColumn("in_target", F.array_contains("target_of", campaign_id))
-        .withColumn("in_product_line", F.array_contains("product_line_of", campaign_id))
+        .join(listed.where(F.size("category_of") > 0), "product_id")
+        .withColumn("campaign_id", F.explode("category_of"))
     )
     if spec.store_formats is None:
-        branded = [campaign.campaign_id for campaign in campaigns if campaign.brand_mode]
         sales = sales.where(campaign_id.isin(branded) | format_in(MAIN_FORMATS))
-    return sales.drop("base_of", "target_of", "product_line_of")
+    memberships = {
+        "in_base": campaign_id.isNull() | campaign_id.isin(branded),
+        "in_target": F.array_contains("target_of", campaign_id),
+        "in_product_line": F.array_contains("product_line_of", campaign_id),
+    }
+    return sales.withColumns(memberships).drop("category_of", "target_of", "product_line_of")
 
 
 def affinity_parts(spec: LabelSpec) -> dict[str, Column]:
-    """The nested sets of :func:`campaign_sales` rows that are totalled."""
-    parts = {"base": F.lit(True), "target": F.col("in_target")}
-    return {**parts, "product_line": F.col("in_product_line")} if spec.product_lines else parts
+    """The sets of :func:`campaign_sales` rows that are totalled."""
+    parts = ["base", "target", "product_line"] if spec.product_lines else ["base", "target"]
+    return {part: F.col(f"in_{part}") for part in parts}
+
+
+def share_common_base(totals: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:
+    """Add each customer's totals under the null id to every category campaign."""
+    unbranded = [campaign.campaign_id for campaign in campaigns if not campaign.brand_mode]
+    if not unbranded:
+        return totals
+    owners = F.when(F.col("campaign_id").isNull(), id_list(unbranded)).otherwise(F.array("campaign_id"))
+    sums = [add_up(column) for column in totals.columns if column not in KEYS]
+    return totals.withColumn("campaign_id", F.explode(owners)).groupBy(*KEYS).agg(*sums)
 
 
 def affinity_totals(
@@ -55,12 +75,14 @@ def affinity_totals(
     """Totals per campaign and eligible customer with base lines, for all campaigns from one scan.
 
     ``usable`` is false where a spend is negative or no base line has an amount. ``extra_parts`` are further
-    conditions on a line to report totals for; they do not affect ``usable``.
+    conditions on a base line to report totals for; they do not affect ``usable``.
     """
     sales = campaign_sales(warehouse["receipt_lines"], warehouse["stores"], warehouse["products"], campaigns, spec)
     own_parts = affinity_parts(spec)
-    parts = {**own_parts, **(extra_parts or {})}
-    rows = of_cohort(sales_totals(sales, KEYS, totals, parts), warehouse["eligible"])
+    parts = {**own_parts, **{name: F.col("in_base") & condition for name, condition in (extra_parts or {}).items()}}
+    eligible = warehouse["eligible"]
+    rows = of_cohort(sales_totals(near_cohort(sales, eligible), KEYS, totals, parts), eligible)
+    rows = share_common_base(rows, campaigns)
     rows = rows.withColumns({f"spend_{part}": or_zero(f"spend_{part}") for part in parts if part != "base"})
     usable = holds(all_of(F.col(f"spend_{part}") >= 0 for part in own_parts))
     return rows.select(*KEYS, *(column for column in rows.columns if column not in KEYS), usable.alias("usable"))

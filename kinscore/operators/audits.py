@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from kinscore.config import Campaign, LabelSpec, Period
 from kinscore.functions.measures import money_total, or_zero
 from kinscore.functions.predicates import at_real_store, has_card, holds, is_sale, time_in
 from kinscore.operators.catalogue import campaign_products
-from kinscore.operators.extracts import customer_list, valid_sales
+from kinscore.operators.cohorts import customer_list
+from kinscore.operators.extracts import valid_sales
 from kinscore.operators.frames import merge_blocks, stack
 from kinscore.sources.parameters import campaign_tags, parameter_frame
 from kinscore.sources.warehouse import Warehouse
@@ -101,22 +105,9 @@ def campaign_report(warehouse: Warehouse, campaigns: Sequence[Campaign], spec: L
 
 def feature_drift(training: DataFrame, audience: DataFrame, features: Sequence[str]) -> DataFrame:
     """How far each feature's audience mean lies from its training mean, in training standard deviations."""
-    value = F.col("value")
-    constant = (F.count("*") > 1) & (F.min(value) == F.max(value))
-
-    def summary(matrix: DataFrame, side: str) -> DataFrame:
-        return (
-            matrix.unpivot("campaign_id", list(features), "feature", "value")
-            .groupBy("campaign_id", "feature")
-            .agg(
-                F.avg(value).alias(f"{side}_mean"),
-                F.when(constant, 0.0).otherwise(F.stddev_samp(value)).alias(f"{side}_deviation"),
-                F.avg((value == 0).cast("int")).alias(f"{side}_zero_share"),
-            )
-        )
-
     shift = F.try_divide(F.col("audience_mean") - F.col("train_mean"), "train_deviation")
-    compared = summary(training, "train").join(summary(audience, "audience"), ["campaign_id", "feature"])
+    sides = _summarise(training, features, "train"), _summarise(audience, features, "audience")
+    compared = sides[0].join(sides[1], ["campaign_id", "feature"])
     return compared.select(
         "campaign_id",
         "feature",
@@ -129,6 +120,29 @@ def feature_drift(training: DataFrame, audience: DataFrame, features: Sequence[s
     )
 
 
+def _summarise(matrix: DataFrame, features: Sequence[str], side: str) -> DataFrame:
+    """Each feature's mean, deviation and share of zeros per campaign, from one aggregate over the feature vector."""
+    vectors = VectorAssembler(inputCols=list(features), outputCol="vector").transform(matrix)
+    statistics = ["mean", "std", "min", "max", "numNonZeros"]
+    summary = Summarizer.metrics("count", *statistics).summary(F.col("vector"))
+    per_feature = [F.lit(list(features)).alias("feature"), *(vector_to_array(name).alias(name) for name in statistics)]
+    rows = F.col("count")
+    deviation = F.when(F.col("min") < F.col("max"), F.col("std")).when(rows > 1, 0.0)
+    return (
+        vectors.groupBy("campaign_id")
+        .agg(summary.alias("summary"))
+        .select("campaign_id", "summary.*")
+        .select("campaign_id", "count", F.inline(F.arrays_zip(*per_feature)))
+        .select(
+            "campaign_id",
+            "feature",
+            F.col("mean").alias(f"{side}_mean"),
+            deviation.alias(f"{side}_deviation"),
+            ((rows - F.col("numNonZeros")) / rows).alias(f"{side}_zero_share"),
+        )
+    )
+
+
 def _match_names(products: DataFrame, column: str, names: Mapping[int, Iterable[str]]) -> DataFrame:
     """Per campaign: how many of its names no product has, and how many products have one of them."""
     pairs = [(campaign_id, name) for campaign_id, listed in names.items() for name in listed]

@@ -19,10 +19,10 @@ def category_sets(campaigns: Iterable[Campaign]) -> dict[int, int]:
 
 
 def campaign_products(products: DataFrame, campaigns: Sequence[Campaign], spec: LabelSpec) -> DataFrame:
-    """For each product that matters to a campaign, the ids of the campaigns it counts for, in three arrays.
+    """For each product, the ids of the campaigns it counts for, in three nested arrays.
 
-    ``base_of``: in brand mode it is in the categories; in category mode every product is. ``target_of``: it is in
-    the categories and, in brand mode, of the brands. ``product_line_of``: it is also in the product line.
+    ``category_of``: it is in the campaign's categories. ``target_of``: in brand mode it is also of the brands.
+    ``product_line_of``: it is also in the product line.
     """
     branded = [campaign for campaign in campaigns if campaign.brand_mode]
     unbranded = id_list(campaign.campaign_id for campaign in campaigns if not campaign.brand_mode)
@@ -32,10 +32,10 @@ def campaign_products(products: DataFrame, campaigns: Sequence[Campaign], spec:
     target_of = F.array_intersect(by_category, F.array_union(by_brand, unbranded))
     return products.select(
         "product_id",
-        F.array_union(by_category, unbranded).alias("base_of"),
+        by_category.alias("category_of"),
         target_of.alias("target_of"),
         F.array_intersect(target_of, ids_naming(spec.product_line_column, lines)).alias("product_line_of"),
-    ).where(F.size("base_of") > 0)
+    )
 
 
 def products_under_top_level(products: DataFrame, categories: Iterable[str], column: str = "cat_l2") -> DataFrame:

@@ -52,11 +52,8 @@ def frequency_encode(rows: DataFrame, dictionary: DataFrame, column: str, by: Se
     return (
         attach_summary(rows, sizes, by)
         .join(broadcast_if_small(entries), same_entry, "left")
-        .select(
-            *rows.columns,
-            F.coalesce("_code", "_size", F.lit(0)).alias(f"{column}_code"),
-            F.col("_code").isNull().alias("pooled"),
-        )
+        .withColumns({f"{column}_code": F.coalesce("_code", "_size", F.lit(0)), "pooled": F.isnull("_code")})
+        .drop("_size", *entries.columns)
     )
 
 
@@ -75,4 +72,5 @@ def impute_segments(rows: DataFrame, fillers: DataFrame, by: Sequence[str] = ())
     filled = {
         column: F.coalesce(column, F.when(F.col("segmented"), F.col(f"_spare_{column}")), F.lit(0)) for column in columns
     }
-    return attach_summary(rows, spare, by).withColumns(filled).select(*rows.columns).drop("segmented")
+    helpers = ["segmented", *(f"_spare_{column}" for column in columns)]
+    return attach_summary(rows, spare, by).withColumns(filled).drop(*helpers)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kinscore.config import MAIN_FORMATS, Campaign, LabelSpec, Period
 from kinscore.functions.predicates import category_in, day_in, format_in, is_valid_sale, time_in
 from kinscore.operators.catalogue import products_under_top_level
-from kinscore.operators.joins import SHARD, sharded_join
+from kinscore.operators.cohorts import cohort_shards
+from kinscore.operators.joins import SHARD
 from kinscore.sources.schemas import SCHEMAS
 from kinscore.sources.warehouse import Warehouse
 
@@ -41,25 +42,6 @@ def at_stores(sales: DataFrame, stores: DataFrame, formats: Iterable[str] | None
     return sales.join(chosen.select("store_id", "store_format"), "store_id")
 
 
-def customer_list(cohort: DataFrame) -> DataFrame:
-    """Each listed customer once."""
-    return cohort.select("customer_id").dropna().distinct()
-
-
-def of_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows of listed customers, for frames that have few rows per customer.
-
-    Jobs aggregate their facts first and call this on the result, so a heavy card never meets a shuffle by
-    customer. When the list is small enough to broadcast, Catalyst moves the join down to the scan.
-    """
-    return rows.join(customer_list(cohort), "customer_id", "left_semi")
-
-
-def restrict_to_cohort(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The raw facts of listed customers, however many rows one of them has."""
-    return _cohort_shards(facts, cohort).select(*facts.columns)
-
-
 def label_lines(warehouse: Warehouse, spec: LabelSpec, brand_campaigns: Sequence[Campaign] | None = None) -> DataFrame:
     """The eligible customers' lines that labels rest on, with store format and product attributes.
 
@@ -92,10 +74,6 @@ def cohort_receipts(
     return _by_customer(sales.select(*RECEIPT_COLUMNS, "store_format"), cohort)
 
 
-def _cohort_shards(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    return sharded_join(facts, customer_list(cohort), "customer_id", "left_semi")
-
-
 def _by_customer(sales: DataFrame, cohort: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """The cohort's sales, of the given products only, laid out for writing.
 
@@ -105,7 +83,7 @@ def _by_customer(sales: DataFrame, cohort: DataFrame, products: DataFrame | None
     columns = sales.columns
     if products is not None:
         sales = sales.join(products, "product_id", "left_semi")
-    rows = _cohort_shards(sales, cohort).repartition("customer_id", SHARD)
+    rows = cohort_shards(sales, cohort).repartition("customer_id", SHARD)
     if products is not None:
         rows = rows.join(products, "product_id").repartition("customer_id", SHARD)
         columns = [*columns, *PRODUCT_ATTRIBUTES]

@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinscore.functions.measures import or_zero
-from kinscore.functions.predicates import all_of, any_of, non_negative
+from kinscore.functions.predicates import all_of, non_negative
 
 
 def zero_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,10 +51,14 @@ class ColumnGroup:
 
 
 def side_by_side(rows: DataFrame, keys: Sequence[str], groups: Sequence[ColumnGroup]) -> DataFrame:
-    """Pivot to one row per key that has a row for any of the groups. A group without one shows zeros."""
+    """Pivot to one row per key that has a row for any of the groups. A group without one shows zeros.
+
+    No row may meet the conditions of two groups.
+    """
+    position = F.coalesce(*(F.when(group.condition, index) for index, group in enumerate(groups)))
     columns = [
-        or_zero(F.max(F.when(group.condition, F.col(measure)))).alias(f"{measure}_{group.suffix}")
-        for group in groups
+        F.expr(f"coalesce(max(if(_group = {index}, `{measure}`, null)), 0)").alias(f"{measure}_{group.suffix}")
+        for index, group in enumerate(groups)
         for measure in group.measures
     ]
-    return rows.where(any_of(group.condition for group in groups)).groupBy(*keys).agg(*columns)
+    return rows.withColumn("_group", position).dropna(subset="_group").groupBy(*keys).agg(*columns)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from kinscore.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
-ROWS_PER_SHARD = 2_000_000
+ROWS_PER_SHARD = 250_000
+MAX_SHARDS = 100_000
 MAX_HOT_KEYS = 50_000
 
 SHARD = "_shard"
@@ -40,12 +41,14 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
 
 
 def sharded_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, spreading every heavy key over many tasks.
+    """Join ``rows`` to a ``lookup`` with few rows per key, spreading every heavy key over many tasks.
 
     A first pass over the key column counts the rows per key. A key with more than ``ROWS_PER_SHARD`` rows is cut
-    into shards of about that size by a hash of the whole row, and only those keys' lookup rows are repeated. The
-    broadcast list holds the ``MAX_HOT_KEYS`` heaviest; any other key is joined whole, and is too small a share of
-    the rows to matter. The result keeps the column ``SHARD``, so that callers can reuse the balanced layout.
+    into shards, and only those keys' lookup rows are repeated. The broadcast list holds the ``MAX_HOT_KEYS``
+    heaviest; any other key is joined whole, and is too small a share of the rows to matter.
+
+    A row's shard follows from its content and its input partition. That spreads even exact copies, and unlike a
+    random number it is the same when a task is run again. The result keeps the column ``SHARD``.
     """
     hot_keys = F.broadcast(
         rows.groupBy(key)
@@ -53,9 +56,10 @@ def sharded_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
         .where(F.col("count") > ROWS_PER_SHARD)
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
-        .select(key, F.ceil(F.col("count") / ROWS_PER_SHARD).alias("_shards"))
+        .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).alias("_shards"))
     )
     shards = F.coalesce("_shards", F.lit(1))
-    spread = rows.join(hot_keys, key, "left").withColumn(SHARD, F.pmod(F.xxhash64(*rows.columns), shards))
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = rows.join(hot_keys, key, "left").withColumn(SHARD, F.pmod(salt, shards))
     repeated = lookup.join(hot_keys, key, "left").withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
     return spread.drop("_shards").join(repeated.drop("_shards"), [key, SHARD], how)

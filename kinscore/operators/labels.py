@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kinscore.config import TOTALS, Campaign, LabelSpec
 from kinscore.functions.predicates import holds
 from kinscore.operators.affinity import affinity, affinity_totals, with_shares
-from kinscore.operators.extracts import at_stores, of_cohort, valid_sales
+from kinscore.operators.cohorts import of_cohort
+from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import merge_blocks
 from kinscore.operators.joins import attach_summary
 from kinscore.operators.quantiles import exact_quantiles

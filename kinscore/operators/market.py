@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinscore.config import Campaign, LabelSpec, Period, require, require_distinct
 from kinscore.functions.measures import exactly, money_total
 from kinscore.operators.catalogue import campaign_products
-from kinscore.operators.extracts import of_cohort, valid_sales
+from kinscore.operators.cohorts import of_cohort
+from kinscore.operators.extracts import valid_sales
 from kinscore.operators.frames import merge_blocks
 from kinscore.operators.ranking import ranked
 from kinscore.sources.warehouse import Warehouse
@@ -28,10 +29,14 @@ def approx_reach(sales: DataFrame, products: DataFrame, levels: Sequence[str] =
     those. A last union of a sketch with itself makes its estimate independent of the order of the rows.
     """
     counted = {"buyers": "customer_id", "receipts": "receipt_id"}
+    sketches = [F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()]
+    # Sketch aggregation sorts its input, which is much cheaper by one number than by five texts.
+    named = products.select("product_id", *levels, F.min("product_id").over(Window.partitionBy(*levels)).alias("kind"))
     finest = (
-        sales.join(products.select("product_id", *levels), "product_id")
-        .groupBy(*levels)
-        .agg(F.count("*").alias("lines"), *(F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()))
+        sales.join(named.select("product_id", "kind"), "product_id")
+        .groupBy(F.col("kind").alias("product_id"))
+        .agg(F.count("*").alias("lines"), *sketches)
+        .join(products, "product_id")
     )
     estimates = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in counted]
     return (

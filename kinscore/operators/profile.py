@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kinscore.config import MAIN_FORMATS, FeatureSpec, Period
 from kinscore.functions.measures import age_on, tenure_on
 from kinscore.functions.predicates import at_real_store, is_sale
-from kinscore.operators.extracts import of_cohort, time_window
+from kinscore.operators.cohorts import near_cohort, of_cohort
+from kinscore.operators.extracts import time_window
 from kinscore.operators.joins import sharded_join
 from kinscore.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def age_and_tenure(customers: DataFrame, as_of: date) -> DataFrame:
 def home_region(warehouse: Warehouse, cohort: DataFrame, period: Period) -> DataFrame:
     """The region with most of a customer's receipts in the period. Ties go to the first name, null last."""
     sales = time_window(warehouse["receipts"].where(is_sale() & at_real_store()), period)
-    visits = sales.join(warehouse["stores"], "store_id")
+    visits = near_cohort(sales, cohort).join(warehouse["stores"], "store_id")
     counts = visits.groupBy("customer_id", "region").agg(F.count("*").alias("receipt_rows"))
     busiest_first = Window.partitionBy("customer_id").orderBy(F.desc("receipt_rows"), F.asc_nulls_last("region"))
     return of_cohort(counts, cohort).withColumn("place", F.row_number().over(busiest_first)).where("place = 1").drop("place")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kinscore.config import Period, require_distinct
 from kinscore.functions.measures import money_total, or_zero
 from kinscore.functions.predicates import day_in
-from kinscore.operators.extracts import of_cohort
+from kinscore.operators.cohorts import near_cohort, of_cohort
 from kinscore.operators.frames import non_negative_rows, tag_slices, zero_fill
 from kinscore.operators.totals import sales_totals
 
@@ -48,8 +48,11 @@ def customer_days(
     cohort: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`daily_activity` of everyone or of a cohort, partitioned by customer."""
-    days = daily_activity(sales, by, measures)
-    return (days if cohort is None else of_cohort(days, cohort)).repartition("customer_id")
+    if cohort is None:
+        days = daily_activity(sales, by, measures)
+    else:
+        days = of_cohort(daily_activity(near_cohort(sales, cohort), by, measures), cohort)
+    return days.repartition("customer_id")
 
 
 def in_windows(days: DataFrame, windows: Sequence[Period]) -> DataFrame:

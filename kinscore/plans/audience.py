@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kinscore.config import ScoringSpec
 from kinscore.functions.predicates import has_card
 from kinscore.operators import blocks
-from kinscore.operators.extracts import at_stores, customer_list, valid_sales
+from kinscore.operators.cohorts import customer_list
+from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import zero_fill
 from kinscore.operators.outliers import KEPT, check_columns, mark_outliers, tested_columns
 from kinscore.operators.profile import age_and_tenure

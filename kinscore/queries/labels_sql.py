@@ -2,6 +2,9 @@
 
 from kinscore.queries.common_sql import COFFEE_OR_COCOA, LABEL_LINES, MAIN_FORMAT, OWN_BRAND, totals
 
+IN_BASE = f"if(len(brands) > 0, list_contains(categories, cat_l2), {MAIN_FORMAT})"
+IN_TARGET = "if(len(brands) > 0, list_contains(brands, brand), list_contains(categories, cat_l2))"
+
 
 def shares(part: str, whole: str) -> str:
     return ", ".join(
@@ -10,13 +13,13 @@ def shares(part: str, whole: str) -> str:
     )
 
 
-def _labelled(rows: str, measure: str, group: str = "") -> str:
-    """A value reaches the 30th percentile exactly if the positive values up to it fill that position."""
+def labelled(rows: str, measure: str, group: str = "", percentile: int = 30) -> str:
+    """A value reaches a percentile exactly if the positive values up to it fill that position."""
     buyers = f"count(*) FILTER ({measure} > 0)"
     return f"""
-    SELECT *, quantile_cont({measure}::DOUBLE, 0.3) FILTER ({measure} > 0) OVER ({group}) AS threshold,
-           ({measure} > 0 AND 10 * ({buyers} OVER ({group} ORDER BY {measure}) - 1)
-                              >= 3 * ({buyers} OVER ({group}) - 1))::INT AS label
+    SELECT *, quantile_cont({measure}::DOUBLE, {percentile / 100}) FILTER ({measure} > 0) OVER ({group}) AS threshold,
+           ({measure} > 0 AND 100 * ({buyers} OVER ({group} ORDER BY {measure}) - 1)
+                              >= {percentile} * ({buyers} OVER ({group}) - 1))::INT AS label
     FROM ({rows})
     """
 
@@ -31,7 +34,7 @@ HAVING sum(amount) >= 0 AND spend_brand >= 0
 
 BRAND_SHARES = f"SELECT *, {shares('brand', 'category')} FROM ({BRAND_TOTALS})"
 
-BRAND_AFFINITY = f"SELECT * EXCLUDE (threshold) FROM ({_labelled(BRAND_SHARES, 'spend_brand')})"
+BRAND_AFFINITY = f"SELECT * EXCLUDE (threshold) FROM ({labelled(BRAND_SHARES, 'spend_brand')})"
 
 PRODUCT_LINE_AFFINITY = f"""
 SELECT *, {shares("product_line", "category")}
@@ -57,13 +60,12 @@ FROM (
 
 _CAMPAIGN_SPENDS = f"""
 SELECT campaign_id, customer_id, sum(amount)::DECIMAL(28, 2) AS spend_base,
-       coalesce(sum(amount) FILTER (if(len(brands) > 0, list_contains(brands, brand), list_contains(categories, cat_l2))),
-                0)::DECIMAL(28, 2) AS spend_target
-FROM {LABEL_LINES} JOIN campaigns ON if(len(brands) > 0, list_contains(categories, cat_l2), {MAIN_FORMAT})
+       coalesce(sum(amount) FILTER ({IN_TARGET}), 0)::DECIMAL(28, 2) AS spend_target
+FROM {LABEL_LINES} JOIN campaigns ON {IN_BASE}
 GROUP BY campaign_id, customer_id
 """
 
-CAMPAIGN_LABELS = _labelled(
+CAMPAIGN_LABELS = labelled(
     f"{_CAMPAIGN_SPENDS} HAVING spend_base >= 0 AND spend_target >= 0", "spend_target", "PARTITION BY campaign_id"
 )
 
@@ -78,7 +80,7 @@ LEFT JOIN ({CAMPAIGN_LABELS}) labels USING (campaign_id, customer_id)
 GROUP BY campaign_id
 """
 
-MAKER_SHARE_LABEL = _labelled(
+MAKER_SHARE_LABEL = labelled(
     f"""
     SELECT customer_id, sum(amount)::DECIMAL(28, 2) AS spend_category,
            coalesce(sum(amount) FILTER (maker = 'Drovanth'), 0)::DECIMAL(28, 2) AS spend_maker,
@@ -101,6 +103,6 @@ QUALIFY sum(sum(amount)) OVER (PARTITION BY customer_id, cat_l2) >= 0 AND spend
 
 LABEL_THRESHOLD = f"""
 SELECT cat_l2, brand, count(*) AS buyers, max(threshold) AS threshold, sum(label)::BIGINT AS heavy_buyers
-FROM ({_labelled(_PAIR_BUYERS, "spend", "PARTITION BY cat_l2, brand")})
+FROM ({labelled(_PAIR_BUYERS, "spend", "PARTITION BY cat_l2, brand")})
 GROUP BY cat_l2, brand
 """

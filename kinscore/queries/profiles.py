@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinscore.config import Campaign
 from kinscore.operators import audits, encoding, profile
-from kinscore.operators.extracts import customer_list, of_cohort
+from kinscore.operators.cohorts import customer_list, of_cohort
 from kinscore.operators.labels import campaign_labels
 from kinscore.operators.matrix import Encoding, feature_names
 from kinscore.plans import scoring, training

@@ -30,6 +30,7 @@ TRAINING = TrainingSpec(
     category_model=BoostingSpec(trees=40),
 )
 SCORING = ScoringSpec(FeatureSpec((SCORING_WINDOW, SCORING_MONTH), SCORING_AS_OF))
+SCORING_EVERYONE = ScoringSpec(SCORING.features, audience="customers")
 LOG_NORMAL_OUTLIERS = OutlierSpec("default", ("spend_1m", "avg_daily_spend_1m", "active_days_1m"))
 
 HOT_DRINKS = Campaign(101, categories=("Coffee", "Cocoa"), brands=("Zorvelle", "Ombrisk"))

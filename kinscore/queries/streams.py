@@ -7,9 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kinscore.operators.affinity import name_parts
-from kinscore.operators.matrix import raw_matrix
+from kinscore.plans.scoring import scoring_data
 from kinscore.queries.models import fit_hot_drinks, save_and_load
-from kinscore.queries.standard import HOT_DRINKS, LABELS, SCORING, SCORING_AS_OF, SCORING_WINDOW, brand_campaigns
+from kinscore.queries.standard import (
+    HOT_DRINKS,
+    LABELS,
+    SCORING,
+    SCORING_AS_OF,
+    SCORING_EVERYONE,
+    SCORING_WINDOW,
+    brand_campaigns,
+)
 from kinscore.sources.scratch import materialize, new_folder
 from kinscore.sources.warehouse import Warehouse
 from kinscore.streaming import jobs
@@ -48,8 +56,7 @@ def stream_audience_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers as they join the audience. Anyone may join, so all known customers are described beforehand."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     bundle = save_and_load(spark, fit_hot_drinks(warehouse))
-    everyone = raw_matrix(warehouse, warehouse["customers"], [HOT_DRINKS], SCORING.features)
-    prepared = materialize(bundle.encoding.apply(everyone, SCORING.features))
+    prepared = materialize(scoring_data(warehouse, [HOT_DRINKS], SCORING_EVERYONE, bundle.encoding))
     job = jobs.AudienceScores(new_folder(spark, "audience_scores"), bundle, prepared, SCORING.outliers.min_tenure_days)
     replay(warehouse["audience"].randomSplit([1.0, 1.0, 1.0], seed=42), new_folder(spark, "landing"), "audience", job.writer)
     return job.read().drop("campaign_id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 Schema = Mapping[str, str]
@@ -103,14 +102,14 @@ def conform(frame: DataFrame, schema: Schema, source: str) -> DataFrame:
         if field is None:
             problems.append(f"column {name} is missing")
         elif name == "receipt_id" and field.dataType.simpleString() in _OPAQUE_ID_TYPES:
-            columns.append(F.col(field.name).alias(name))
+            columns.append(f"`{field.name}` AS `{name}`")
         elif _fits(field.dataType, declared):
-            columns.append(F.col(field.name).cast(declared).alias(name))
+            columns.append(f"CAST(`{field.name}` AS {declared}) AS `{name}`")
         else:
             problems.append(f"column {name} is {field.dataType.simpleString()}, not {declared}")
     if problems:
         raise SchemaError(f"{source}: " + "; ".join(problems))
-    return frame.select(*columns)
+    return frame.selectExpr(*columns)
 
 
 def _fits(stored: DataType, declared: str) -> bool:

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kinscore.config import Campaign, LabelSpec, Period
-from kinscore.operators.affinity import KEYS, affinity_parts, campaign_sales
-from kinscore.operators.extracts import at_stores, of_cohort, valid_sales
+from kinscore.operators.affinity import KEYS, affinity_parts, campaign_sales, share_common_base
+from kinscore.operators.cohorts import of_cohort
+from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import zero_fill
 from kinscore.operators.rfm import RECEIPT_MEASURES, measure_days
 from kinscore.plans.bundle import ModelBundle
@@ -132,7 +133,7 @@ class CampaignAffinity:
         return _resumable(totals, self._folder, "update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return share_common_base(self._totals.read(), self._campaigns)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         """Eligibility is checked on the totals, where a heavy card is one row, and not on its lines."""
