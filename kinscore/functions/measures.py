@@ -23,6 +23,15 @@ def money_total(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
+def whole_cents(amount: Column) -> Column:
+    """An amount as a whole number of cents in a double.
+
+    Such numbers add up exactly, in any order, to 2**53 cents and cannot overflow, and Spark adds them several times
+    faster than wide decimals. They serve wherever the result is a double anyway.
+    """
+    return F.rint(amount.cast("double") * 100)
+
+
 def exactly(number: float | Decimal) -> Column:
     """A parameter as the decimal it was written as, so that 0.3 times 10 is 3 and not a hair less."""
     return F.lit(Decimal(str(number)))
@@ -31,9 +40,9 @@ def exactly(number: float | Decimal) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, and 0 unless the whole is positive.
 
-    Amounts are divided as whole cents, which doubles hold exactly, so equal ratios give the very same double.
+    Amounts are divided as :func:`whole_cents`, so equal ratios give the very same double.
     """
-    return F.when(whole > 0, (part * 100).cast("double") / (whole * 100).cast("double")).otherwise(0.0)
+    return F.when(whole > 0, whole_cents(part) / whole_cents(whole)).otherwise(0.0)
 
 
 def round_half_even(value: Column) -> Column:

@@ -14,6 +14,7 @@ from kinscore.functions.predicates import all_of, format_in, holds
 from kinscore.operators.catalogue import campaign_products
 from kinscore.operators.cohorts import near_cohort, of_cohort
 from kinscore.operators.extracts import at_stores, valid_sales
+from kinscore.operators.joins import join_dimension
 from kinscore.operators.totals import add_up, sales_totals
 from kinscore.sources.warehouse import Warehouse
 
@@ -34,11 +35,8 @@ def campaign_sales(
     if len(branded) < len(campaigns):
         listed = listed.withColumn("category_of", F.array_append("category_of", F.lit(None).cast("bigint")))
     campaign_id = F.col("campaign_id")
-    sales = (
-        at_stores(valid_sales(lines, spec.period), stores, spec.store_formats)
-        .join(listed.where(F.size("category_of") > 0), "product_id")
-        .withColumn("campaign_id", F.explode("category_of"))
-    )
+    sales = join_dimension(valid_sales(lines, spec.period), listed.where(F.size("category_of") > 0), "product_id")
+    sales = at_stores(sales, stores, spec.store_formats).withColumn("campaign_id", F.explode("category_of"))
     if spec.store_formats is None:
         sales = sales.where(campaign_id.isin(branded) | format_in(MAIN_FORMATS))
     memberships = {
@@ -77,12 +75,11 @@ def affinity_totals(
     ``usable`` is false where a spend is negative or no base line has an amount. ``extra_parts`` are further
     conditions on a base line to report totals for; they do not affect ``usable``.
     """
-    sales = campaign_sales(warehouse["receipt_lines"], warehouse["stores"], warehouse["products"], campaigns, spec)
+    lines = near_cohort(warehouse["receipt_lines"], warehouse["eligible"])
+    sales = campaign_sales(lines, warehouse["stores"], warehouse["products"], campaigns, spec)
     own_parts = affinity_parts(spec)
     parts = {**own_parts, **{name: F.col("in_base") & condition for name, condition in (extra_parts or {}).items()}}
-    eligible = warehouse["eligible"]
-    rows = of_cohort(sales_totals(near_cohort(sales, eligible), KEYS, totals, parts), eligible)
-    rows = share_common_base(rows, campaigns)
+    rows = share_common_base(of_cohort(sales_totals(sales, KEYS, totals, parts), warehouse["eligible"]), campaigns)
     rows = rows.withColumns({f"spend_{part}": or_zero(f"spend_{part}") for part in parts if part != "base"})
     usable = holds(all_of(F.col(f"spend_{part}") >= 0 for part in own_parts))
     return rows.select(*KEYS, *(column for column in rows.columns if column not in KEYS), usable.alias("usable"))

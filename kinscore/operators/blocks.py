@@ -1,20 +1,26 @@
-"""The behavioural feature blocks. All blocks that rest on one fact table come from a single pass over it."""
+"""The behavioural feature blocks.
+
+All blocks that rest on one fact table come from a single pass over it. Slices and windows overlap, so they are
+kept as columns of conditional totals: no row is repeated for them, and nothing has to be pivoted at the end.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinscore.config import FeatureSpec, Period
-from kinscore.functions.predicates import day_in, format_in, price_tier_in
+from kinscore.functions.predicates import any_of, day_in, format_in, price_tier_in
 from kinscore.operators.catalogue import related_products
 from kinscore.operators.extracts import at_stores, valid_sales
-from kinscore.operators.frames import ColumnGroup, side_by_side, tag_slices
-from kinscore.operators.joins import broadcast_if_small
-from kinscore.operators.rfm import LINE_MEASURES, RECEIPT_MEASURES, TIER_MEASURES, customer_days, measure_days
+from kinscore.operators.joins import join_dimension
+from kinscore.operators.rfm import LINE_MEASURES, RECEIPT_MEASURES, TIER_MEASURES, formula, totals_behind
+from kinscore.operators.totals import sales_totals
+from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
 
 
@@ -36,13 +42,9 @@ class Slice:
     def covers(self) -> Column:
         if self.formats:
             return format_in(self.formats)
-        at_level = F.col("level") == self.level
+        at_level = F.col(f"under_{self.level}")
         return at_level if self.tier is None else at_level & price_tier_in([self.tier])
 
-    def is_sound(self) -> Column:
-        """One day of negative spend voids a slice. Price tiers report only totals, so only the total counts there."""
-        return ~F.col("negative_day") if self.tier is None else F.col("spend") >= 0
-
 
 @dataclass(frozen=True)
 class Cell:
@@ -85,11 +87,11 @@ def price_block(spec: FeatureSpec) -> list[Cell]:
     return [Cell(each, window) for each in slices for window in spec.category_periods]
 
 
-def receipt_features(warehouse: Warehouse, cohort: DataFrame, spec: FeatureSpec, cells: Sequence[Cell]) -> DataFrame:
+def receipt_features(warehouse: Warehouse, spec: FeatureSpec, cells: Sequence[Cell]) -> DataFrame:
     """General and format cells, in one row per customer for whom any of them is sound."""
     formats = sorted({name for cell in cells for name in cell.slice.formats})
     sales = at_stores(valid_sales(warehouse["receipts"], _period_of(cells)), warehouse["stores"], formats)
-    return _measure_cells(_tag(sales, cells), cohort, spec, cells, by=[])
+    return _measure_cells(sales, spec, cells, by=[])
 
 
 def active_customers(receipt_blocks: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -98,44 +100,64 @@ def active_customers(receipt_blocks: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def line_features(
-    warehouse: Warehouse,
-    cohort: DataFrame,
-    categories: Mapping[int, Iterable[str]],
-    spec: FeatureSpec,
-    cells: Sequence[Cell],
+    warehouse: Warehouse, spec: FeatureSpec, cells: Sequence[Cell], categories: Mapping[int, Iterable[str]]
 ) -> DataFrame:
     """Category and price cells, in one row per customer and ``category_set``, a key of ``categories``."""
     related = related_products(warehouse["products"], categories, spec.category_levels, spec.category_column)
-    slices = _tag(related, cells).select("product_id", F.col("campaign_id").alias("category_set"), "slice")
-    sales = valid_sales(warehouse["receipt_lines"], _period_of(cells)).join(broadcast_if_small(slices), "product_id")
-    return _measure_cells(sales, cohort, spec, cells, by=["category_set"])
+    levels = [f"under_{level}" for level in spec.category_levels]
+    lookup = materialize(related.select("product_id", F.col("campaign_id").alias("category_set"), "price_tier", *levels))
+    sales = join_dimension(valid_sales(warehouse["receipt_lines"], _period_of(cells)), lookup, "product_id")
+    return _measure_cells(sales, spec, cells, by=["category_set"])
 
 
 def _period_of(cells: Sequence[Cell]) -> Period:
     return Period.covering(cell.window for cell in cells)
 
 
-def _slices_of(cells: Sequence[Cell]) -> list[Slice]:
-    return list(dict.fromkeys(cell.slice for cell in cells))
-
-
-def _tag(rows: DataFrame, cells: Sequence[Cell]) -> DataFrame:
-    """Slices travel through the shuffles as their positions, which are smaller than names."""
-    return tag_slices(rows, {position: each.covers() for position, each in enumerate(_slices_of(cells))})
-
-
-def _measure_cells(
-    sales: DataFrame, cohort: DataFrame, spec: FeatureSpec, cells: Sequence[Cell], by: Sequence[str]
-) -> DataFrame:
-    slices = _slices_of(cells)
-    windows = list(dict.fromkeys(cell.window for cell in cells))
-    measures = list(dict.fromkeys(measure for each in slices for measure in each.measures))
-    days = customer_days(sales, [*by, "slice"], measures, cohort)
-    days = tag_slices(days, {position: day_in(window) for position, window in enumerate(windows)}, "window")
-
-    def group(cell: Cell) -> ColumnGroup:
-        here = (F.col("slice") == slices.index(cell.slice)) & (F.col("window") == windows.index(cell.window))
-        return ColumnGroup(cell.suffix, cell.slice.measures, here & cell.slice.is_sound())
-
-    measured = measure_days(days, spec.as_of, [*by, "slice", "window"], measures)
-    return side_by_side(measured, ["customer_id", *by], [group(cell) for cell in cells])
+def _measure_cells(sales: DataFrame, spec: FeatureSpec, cells: Sequence[Cell], by: Sequence[str]) -> DataFrame:
+    keys = ["customer_id", *by]
+    slices = list(dict.fromkeys(cell.slice for cell in cells))
+    totals = totals_behind(measure for each in slices for measure in each.measures)
+    days = sales_totals(sales, [*keys, "day"], totals, {each.name: each.covers() for each in slices})
+
+    series = {name: column for cell in cells for name, column in _daily_series(cell).items()}
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = {
+        f"gap_days_in_{cell.suffix}": F.datediff(f"day_in_{cell.suffix}", F.max(f"day_in_{cell.suffix}").over(earlier))
+        for cell in cells
+        if "max_gap" in cell.slice.measures
+    }
+    measured = (
+        days.repartition("customer_id")
+        .withColumns(series)
+        .withColumns(gaps)
+        .groupBy(*keys)
+        .agg(*(aggregate for cell in cells for aggregate in _aggregates(cell, spec.as_of)))
+    )
+    # Zeroing is a step of its own: inside the aggregation it makes a generated method too long for the JIT compiler.
+    features = [f"if(`sound_{cell.suffix}`, coalesce(`{name}`, 0), 0) AS `{name}`" for cell in cells for name in cell.columns]
+    return measured.where(any_of(F.col(f"sound_{cell.suffix}") for cell in cells)).selectExpr(*keys, *features)
+
+
+def _daily_series(cell: Cell) -> dict[str, Column]:
+    """The day and its slice's totals as ``<name>_in_<suffix>``, null unless the cell has sales on that day."""
+    totals = {total: F.col(f"{total}_{cell.slice.name}") for total in totals_behind(cell.slice.measures)}
+    active = day_in(cell.window) & (totals["receipts" if "receipts" in totals else "lines"] > 0)
+    return {f"{name}_in_{cell.suffix}": F.when(active, value) for name, value in {"day": F.col("day"), **totals}.items()}
+
+
+def _aggregates(cell: Cell, as_of: date) -> list[Column]:
+    """The cell's measures, and whether it is sound: active, and without a day of negative spend.
+
+    Price tiers report only totals, so there it is the total that must be known and not negative.
+    """
+
+    def of_cell(measure: str) -> str:
+        return formula(measure, as_of, f"_in_{cell.suffix}")
+
+    if cell.slice.tier is None:
+        sound = f"{of_cell('active_days')} > 0 AND coalesce({of_cell('min_daily_spend')}, 0) >= 0"
+    else:
+        sound = f"{of_cell('spend')} >= 0"
+    measures = [F.expr(f"{of_cell(measure)} AS `{name}`") for measure, name in zip(cell.slice.measures, cell.columns)]
+    return [*measures, F.expr(f"{sound} AS `sound_{cell.suffix}`")]

@@ -55,26 +55,31 @@ def category_ancestors(
     """
     own = products.withColumn("campaign_id", F.explode(ids_naming(column, categories)))
     keys = ["level", "ancestor"]
-    ancestors = by_level(own, levels).groupBy("campaign_id", *keys).agg(F.count("*").alias("own_products"))
-    sizes = by_level(products, levels).groupBy(*keys).agg(F.count("*").alias("all_products"))
+    ancestors = _by_level(own, levels).groupBy("campaign_id", *keys).agg(F.count("*").alias("own_products"))
+    sizes = _by_level(products, levels).groupBy(*keys).agg(F.count("*").alias("all_products"))
     return ancestors.join(sizes, keys).select(*ancestors.columns, "all_products")
 
 
 def related_products(
     products: DataFrame, categories: Mapping[int, Iterable[str]], levels: Sequence[int], column: str = "cat_l2"
 ) -> DataFrame:
-    """The products, once for each ``campaign_id`` and ``level`` at which they lie under one of its ancestors.
+    """The products, once for each ``campaign_id`` under one of whose top-level ancestors they lie.
 
-    A product must also lie under one of the top-level ancestors, so a name that recurs in an unrelated branch of
-    the catalogue is not picked up.
+    ``under_<level>`` tells whether a product also lies under one of its ancestors at that level. A name that recurs
+    in an unrelated branch of the catalogue is thus not picked up.
     """
-    top = CATEGORY_COLUMNS[0]
     own = products.withColumn("campaign_id", F.explode(ids_naming(column, categories)))
-    in_branch = products.join(own.select("campaign_id", top).distinct(), top)
-    return by_level(in_branch, levels).join(by_level(own, levels), ["campaign_id", "level", "ancestor"], "left_semi")
+
+    def ancestors(level: int) -> DataFrame:
+        return own.select("campaign_id", CATEGORY_COLUMNS[level]).distinct().withColumn(f"under_{level}", F.lit(True))
+
+    related = products.join(ancestors(0), CATEGORY_COLUMNS[0])
+    for level in sorted(set(levels) - {0}):
+        related = related.join(ancestors(level), ["campaign_id", CATEGORY_COLUMNS[level]], "left")
+    return related
 
 
-def by_level(products: DataFrame, levels: Sequence[int]) -> DataFrame:
+def _by_level(products: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Each product once per ``level`` at which it has a category, whose name is ``ancestor``."""
     return products.select("*", F.inline(F.array(*map(_category_at, levels)))).dropna(subset="ancestor")
 

@@ -1,33 +1,46 @@
-"""Restricting facts to a list of customers.
+"""Restricting work to a list of customers.
 
-One card may hold a large share of all sales, so raw facts are never shuffled by customer alone. A job thins them
-at the scan with :func:`near_cohort`, aggregates them, and only then applies the exact :func:`of_cohort`.
+One card may hold a large share of all sales, so raw facts are never shuffled by customer alone. They are thinned
+at the scan by an approximate filter and aggregated, and only the results are joined to the exact list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscore.operators.joins import sharded_join
+from kinscore.sources.schemas import FACT_TABLES
+from kinscore.sources.warehouse import Warehouse
 
 # The filter has at most this many 64-bit words, however long the list. It passes one stranger in seven for a list
 # of ten million customers.
 FILTER_WORDS = 2**20
 
 
-def customer_list(cohort: DataFrame) -> DataFrame:
-    """Each listed customer once."""
-    return cohort.select("customer_id").dropna().distinct()
+def for_cohort(warehouse: Warehouse, cohort: DataFrame, describe: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """The cohort's rows of ``describe(warehouse, *arguments)``, computed without most other customers' data.
+
+    ``describe`` must give each customer few rows, which depend on that customer's own data only.
+    """
+    return of_cohort(describe(near_cohort_only(warehouse, cohort), *arguments), cohort)
 
 
-def near_cohort(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """All facts of listed customers and few others, without a shuffle: a broadcast bitmap of hashed ids decides."""
+def near_cohort_only(warehouse: Warehouse, cohort: DataFrame) -> Warehouse:
+    """The warehouse with its facts and customers thinned by :func:`near_cohort`."""
+    return warehouse.filtered([*FACT_TABLES, "customers"], lambda table: near_cohort(table, cohort))
+
+
+def near_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """All rows of listed customers and few others, without a shuffle: a broadcast bitmap of hashed ids decides."""
     hashed = "xxhash64(bigint(customer_id))"
     word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
     bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({hashed}, 58)))")
     bitmap = cohort.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return facts.join(F.broadcast(bitmap), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return rows.join(F.broadcast(bitmap), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 
 def of_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -40,10 +53,11 @@ def of_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def restrict_to_cohort(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The raw facts of listed customers, however many rows one of them has."""
-    return cohort_shards(facts, cohort).select(*facts.columns)
+    """The raw facts of listed customers. Each customer's lie in one partition, unless they are too many for one."""
+    members = sharded_join(near_cohort(facts, cohort), customer_list(cohort), "customer_id", "left_semi", superset=facts)
+    return members.select(*facts.columns)
 
 
-def cohort_shards(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """:func:`restrict_to_cohort`, keeping the shard that each row of a heavy card was dealt to."""
-    return sharded_join(near_cohort(facts, cohort), customer_list(cohort), "customer_id", "left_semi")
+def customer_list(cohort: DataFrame) -> DataFrame:
+    """Each listed customer once."""
+    return cohort.select("customer_id").dropna().distinct()

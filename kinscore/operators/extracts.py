@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kinscore.config import MAIN_FORMATS, Campaign, LabelSpec, Period
 from kinscore.functions.predicates import category_in, day_in, format_in, is_valid_sale, time_in
 from kinscore.operators.catalogue import products_under_top_level
-from kinscore.operators.cohorts import cohort_shards
-from kinscore.operators.joins import SHARD
+from kinscore.operators.cohorts import restrict_to_cohort
+from kinscore.operators.joins import is_small, join_dimension
 from kinscore.sources.schemas import SCHEMAS
 from kinscore.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def valid_sales(facts: DataFrame, period: Period | None = None) -> DataFrame:
 def at_stores(sales: DataFrame, stores: DataFrame, formats: Iterable[str] | None = MAIN_FORMATS) -> DataFrame:
     """The sales at known stores of the given formats, or with ``None`` of any, with their ``store_format``."""
     chosen = stores if formats is None else stores.where(format_in(formats))
-    return sales.join(chosen.select("store_id", "store_format"), "store_id")
+    return join_dimension(sales, chosen.select("store_id", "store_format"), "store_id")
 
 
 def label_lines(warehouse: Warehouse, spec: LabelSpec, brand_campaigns: Sequence[Campaign] | None = None) -> DataFrame:
@@ -78,13 +78,13 @@ def _by_customer(sales: DataFrame, cohort: DataFrame, products: DataFrame | None
     """The cohort's sales, of the given products only, laid out for writing.
 
     A customer's rows lie together in one partition, unless they are too many for one task and come in shards.
-    Product attributes are long texts, so they are attached after the shuffles and never travel through them.
+    Product attributes are long texts, so where they can be broadcast they are attached after the shuffle.
     """
-    columns = sales.columns
-    if products is not None:
-        sales = sales.join(products, "product_id", "left_semi")
-    rows = cohort_shards(sales, cohort).repartition("customer_id", SHARD)
-    if products is not None:
-        rows = rows.join(products, "product_id").repartition("customer_id", SHARD)
-        columns = [*columns, *PRODUCT_ATTRIBUTES]
-    return rows.sortWithinPartitions("customer_id", "day").select(*columns)
+    if products is None:
+        return restrict_to_cohort(sales, cohort).sortWithinPartitions("customer_id", "day")
+    if is_small(products):
+        chosen = join_dimension(sales, products.select("product_id"), "product_id", "left_semi")
+        rows = join_dimension(restrict_to_cohort(chosen, cohort), products, "product_id")
+    else:
+        rows = restrict_to_cohort(join_dimension(sales, products, "product_id"), cohort)
+    return rows.sortWithinPartitions("customer_id", "day").select(*sales.columns, *PRODUCT_ATTRIBUTES)

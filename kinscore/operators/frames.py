@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,26 +38,3 @@ def tag_slices(rows: DataFrame, slices: Mapping[Hashable, Column], column: str =
     """Repeat each row once for every slice whose condition it meets, with the slice's name in ``column``."""
     names = F.array(*(F.when(condition, F.lit(name)) for name, condition in slices.items()))
     return rows.withColumn(column, F.explode(names)).where(F.col(column).isNotNull())
-
-
-@dataclass(frozen=True)
-class ColumnGroup:
-    """The ``measures`` of the row that meets ``condition``, as columns named ``<measure>_<suffix>``."""
-
-    suffix: str
-    measures: Sequence[str]
-    condition: Column
-
-
-def side_by_side(rows: DataFrame, keys: Sequence[str], groups: Sequence[ColumnGroup]) -> DataFrame:
-    """Pivot to one row per key that has a row for any of the groups. A group without one shows zeros.
-
-    No row may meet the conditions of two groups.
-    """
-    position = F.coalesce(*(F.when(group.condition, index) for index, group in enumerate(groups)))
-    columns = [
-        F.expr(f"coalesce(max(if(_group = {index}, `{measure}`, null)), 0)").alias(f"{measure}_{group.suffix}")
-        for index, group in enumerate(groups)
-        for measure in group.measures
-    ]
-    return rows.withColumn("_group", position).dropna(subset="_group").groupBy(*keys).agg(*columns)

@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Dimension joins elsewhere carry no hint: Spark broadcasts stores and products when their files are under its
-size threshold, and otherwise shuffles them and splits skewed partitions at run time.
+Nothing is broadcast without a check or a bound on its size, and what fails a check is shuffled instead.
 """
 
 from __future__ import annotations
@@ -13,16 +12,34 @@ from pyspark.sql import functions as F
 
 from kinscore.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_ROWS = 100_000
+
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 100_000
-MAX_HOT_KEYS = 50_000
+MAX_HEAVY_KEYS = 50_000
 
 SHARD = "_shard"
 
 
+def is_small(table: DataFrame) -> bool:
+    """By Spark's own figure from file sizes or table statistics, which is huge where nothing is known."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= MAX_BROADCAST_BYTES
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join facts, batch or stream, to a stored table such as the stores or products.
+
+    A small one is broadcast. Otherwise the join is a :func:`sharded_join`, because one store or product can be as
+    heavy as one card; only for a stream, whose batches are bounded, is it a plain one.
+    """
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    return facts.join(dimension, key, how) if facts.isStreaming else sharded_join(facts, dimension, key, how)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Fix a frame of narrow rows as a join side: broadcast if its counted size allows, else stored for a shuffle."""
+    """Fix computed, narrow rows as a join side: broadcast if their counted number allows, else stored for a shuffle."""
     head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
         return materialize(frame)
@@ -40,26 +57,31 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 
 
-def sharded_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+def sharded_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, superset: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, spreading every heavy key over many tasks.
 
-    A first pass over the key column counts the rows per key. A key with more than ``ROWS_PER_SHARD`` rows is cut
-    into shards, and only those keys' lookup rows are repeated. The broadcast list holds the ``MAX_HOT_KEYS``
-    heaviest; any other key is joined whole, and is too small a share of the rows to matter.
+    A first pass counts the rows per key, in ``superset`` if that is cheaper to read. A key with more than
+    ``ROWS_PER_SHARD`` rows is cut into shards, and only those keys' lookup rows are repeated. Keys beyond the
+    ``MAX_HEAVY_KEYS`` heaviest are joined whole; each is too small a share of the rows to matter.
 
     A row's shard follows from its content and its input partition. That spreads even exact copies, and unlike a
-    random number it is the same when a task is run again. The result keeps the column ``SHARD``.
+    random number it is the same when a task is run again. Every other key's rows end up in one partition.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > ROWS_PER_SHARD)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).alias("_shards"))
+    heavy_keys = broadcast_if_small(
+        (rows if superset is None else superset)
+        .groupBy(F.col(key).alias("_heavy_key"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).alias("_shards"))
+        .where("_shards > 1")
+        .orderBy(F.desc("_shards"))
+        .limit(MAX_HEAVY_KEYS)
+    )
+    shards, is_heavy = F.coalesce("_shards", F.lit(1)), F.col(key).eqNullSafe(F.col("_heavy_key"))
+    one_shard = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards)
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    spread, repeated = (
+        side.join(heavy_keys, is_heavy, "left").withColumn(SHARD, shard).drop(*heavy_keys.columns)
+        for side, shard in [(rows, one_shard), (lookup, every_shard)]
     )
-    shards = F.coalesce("_shards", F.lit(1))
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    spread = rows.join(hot_keys, key, "left").withColumn(SHARD, F.pmod(salt, shards))
-    repeated = lookup.join(hot_keys, key, "left").withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return spread.drop("_shards").join(repeated.drop("_shards"), [key, SHARD], how)
+    return spread.repartition(key, SHARD).join(repeated, [key, SHARD], how).drop(SHARD)

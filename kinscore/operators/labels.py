@@ -14,7 +14,7 @@ from kinscore.operators.affinity import affinity, affinity_totals, with_shares
 from kinscore.operators.cohorts import of_cohort
 from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import merge_blocks
-from kinscore.operators.joins import attach_summary
+from kinscore.operators.joins import attach_summary, join_dimension
 from kinscore.operators.quantiles import exact_quantiles
 from kinscore.operators.totals import sales_totals
 from kinscore.sources.parameters import campaign_tags
@@ -65,7 +65,7 @@ def brand_thresholds(warehouse: Warehouse, spec: LabelSpec) -> DataFrame:
     """Buyers, spend threshold and heavy buyers of every brand in every category, as if each had its own campaign."""
     pair = [spec.category_column, spec.brand_column]
     products = warehouse["products"].select("product_id", *pair).dropna(subset=spec.category_column)
-    sales = valid_sales(warehouse["receipt_lines"], spec.period).join(products, "product_id")
+    sales = join_dimension(valid_sales(warehouse["receipt_lines"], spec.period), products, "product_id")
     spends = sales_totals(at_stores(sales, warehouse["stores"], spec.store_formats), ["customer_id", *pair], ["spend"])
     category_spend = F.sum("spend").over(Window.partitionBy("customer_id", spec.category_column))
     buyers = (

@@ -13,6 +13,7 @@ from kinscore.operators.catalogue import campaign_products
 from kinscore.operators.cohorts import of_cohort
 from kinscore.operators.extracts import valid_sales
 from kinscore.operators.frames import merge_blocks
+from kinscore.operators.joins import join_dimension
 from kinscore.operators.ranking import ranked
 from kinscore.sources.warehouse import Warehouse
 
@@ -33,7 +34,7 @@ def approx_reach(sales: DataFrame, products: DataFrame, levels: Sequence[str] =
     # Sketch aggregation sorts its input, which is much cheaper by one number than by five texts.
     named = products.select("product_id", *levels, F.min("product_id").over(Window.partitionBy(*levels)).alias("kind"))
     finest = (
-        sales.join(named.select("product_id", "kind"), "product_id")
+        join_dimension(sales, named.select("product_id", "kind"), "product_id")
         .groupBy(F.col("kind").alias("product_id"))
         .agg(F.count("*").alias("lines"), *sketches)
         .join(products, "product_id")
@@ -67,8 +68,7 @@ def regional_sales(receipts: DataFrame, stores: DataFrame, span: Period, lengths
     into_period = F.datediff("day", F.lit(span.begin)) % F.col("period_days")
     keys = ["period_days", "period_start", "region"]
     totals = (
-        valid_sales(receipts, span)
-        .join(regions, "store_id")
+        join_dimension(valid_sales(receipts, span), regions, "store_id")
         .withColumn("period_days", F.explode(F.lit(list(lengths))))
         .withColumn("period_start", F.date_sub("day", into_period))
         .groupBy(*keys)
@@ -86,7 +86,7 @@ def regional_sales(receipts: DataFrame, stores: DataFrame, span: Period, lengths
 def target_buyers(warehouse: Warehouse, campaigns: Sequence[Campaign], spec: LabelSpec) -> DataFrame:
     """Each campaign with every customer who bought its target in the period, for any amount and at any store."""
     targets = campaign_products(warehouse["products"], campaigns, spec).where(F.size("target_of") > 0)
-    purchases = valid_sales(warehouse["receipt_lines"], spec.period).join(targets, "product_id")
+    purchases = join_dimension(valid_sales(warehouse["receipt_lines"], spec.period), targets, "product_id")
     return purchases.select(F.explode("target_of").alias("campaign_id"), "customer_id").distinct()
 
 

@@ -12,9 +12,10 @@ from kinscore.config import Campaign, FeatureSpec, TrainingSpec
 from kinscore.functions.lookups import id_list
 from kinscore.operators import blocks
 from kinscore.operators.catalogue import category_sets
+from kinscore.operators.cohorts import near_cohort_only, of_cohort
 from kinscore.operators.encoding import frequency_codes, frequency_encode, impute_segments, spare_codes
 from kinscore.operators.frames import merge_blocks, zero_fill
-from kinscore.operators.profile import customer_profile, segment_columns, with_segments
+from kinscore.operators.profile import customer_profile, segment_columns, segment_pivot, with_segments
 from kinscore.sources.parameters import parameter_frame
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
@@ -28,12 +29,12 @@ def feature_names(spec: FeatureSpec) -> list[str]:
     return [*PROFILE_FEATURES, *(name for cell in cells for name in cell.columns), *segment_columns(spec.main_formats)]
 
 
-def customer_features(warehouse: Warehouse, cohort: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """What all campaigns share, not yet encoded, for the cohort's known and active customers."""
+def customer_features(warehouse: Warehouse, spec: FeatureSpec) -> DataFrame:
+    """What all campaigns share, not yet encoded, for all known and active customers."""
     cells = blocks.general_block(spec) + blocks.format_block(spec)
-    shopping = blocks.active_customers(blocks.receipt_features(warehouse, cohort, spec, cells), spec)
-    profile = zero_fill(customer_profile(warehouse, cohort, spec), ["gender_code", "age", "tenure_days"])
-    return with_segments(profile.join(shopping, "customer_id"), warehouse, cohort, spec.main_formats)
+    shopping = blocks.active_customers(blocks.receipt_features(warehouse, spec, cells), spec)
+    profile = zero_fill(customer_profile(warehouse, spec), ["gender_code", "age", "tenure_days"])
+    return with_segments(profile.join(shopping, "customer_id"), segment_pivot(warehouse, spec.main_formats))
 
 
 def raw_matrix(warehouse: Warehouse, cohort: DataFrame, campaigns: Sequence[Campaign], spec: FeatureSpec) -> DataFrame:
@@ -42,19 +43,21 @@ def raw_matrix(warehouse: Warehouse, cohort: DataFrame, campaigns: Sequence[Camp
     A cohort with a ``campaign_id`` column has one row per campaign and member, and its further columns are carried
     along. Without that column it is a list of customers who all belong to every campaign.
     """
-    shared = customer_features(warehouse, cohort, spec)
+    nearby = near_cohort_only(warehouse, cohort)
+    shared = customer_features(nearby, spec)
     if "campaign_id" in cohort.columns:
         rows = shared.join(cohort, "customer_id")
     else:
-        rows = shared.withColumn("campaign_id", F.explode(id_list(each.campaign_id for each in campaigns)))
+        every_campaign = F.explode(id_list(each.campaign_id for each in campaigns))
+        rows = of_cohort(shared, cohort).withColumn("campaign_id", every_campaign)
 
     sets = category_sets(campaigns)
     categories = {sets[each.campaign_id]: each.category_names for each in campaigns}
     cells = blocks.category_block(spec) + blocks.price_block(spec)
     set_of_campaign = parameter_frame(warehouse.spark, sets.items(), "campaign_id bigint, category_set bigint")
-    by_category = blocks.line_features(warehouse, cohort, categories, spec, cells)
-    merged = merge_blocks([rows.join(set_of_campaign, "campaign_id"), by_category], ["customer_id", "category_set"])
-    return merged.drop("category_set")
+    by_category = blocks.line_features(nearby, spec, cells, categories)
+    rows = rows.join(F.broadcast(set_of_campaign), "campaign_id")
+    return merge_blocks([rows, by_category], ["customer_id", "category_set"]).drop("category_set")
 
 
 @dataclass(frozen=True)

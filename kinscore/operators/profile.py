@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from kinscore.config import MAIN_FORMATS, FeatureSpec, Period
 from kinscore.functions.measures import age_on, tenure_on
 from kinscore.functions.predicates import at_real_store, is_sale
-from kinscore.operators.cohorts import near_cohort, of_cohort
 from kinscore.operators.extracts import time_window
-from kinscore.operators.joins import sharded_join
+from kinscore.operators.joins import join_dimension, sharded_join
 from kinscore.sources.warehouse import Warehouse
 
 
@@ -24,26 +23,29 @@ def distinct_customers(customers: DataFrame) -> DataFrame:
 
 def age_and_tenure(customers: DataFrame, as_of: date) -> DataFrame:
     """Each customer's gender, age in years and days of membership. Implausible values are left as they are."""
-    return distinct_customers(
-        customers.select("customer_id", "gender_code", age_on(as_of).alias("age"), tenure_on(as_of).alias("tenure_days"))
-    )
+    columns = ["customer_id", "gender_code", age_on(as_of).alias("age"), tenure_on(as_of).alias("tenure_days")]
+    return distinct_customers(customers.select(*columns))
 
 
-def home_region(warehouse: Warehouse, cohort: DataFrame, period: Period) -> DataFrame:
+def home_region(warehouse: Warehouse, period: Period) -> DataFrame:
     """The region with most of a customer's receipts in the period. Ties go to the first name, null last."""
     sales = time_window(warehouse["receipts"].where(is_sale() & at_real_store()), period)
-    visits = near_cohort(sales, cohort).join(warehouse["stores"], "store_id")
-    counts = visits.groupBy("customer_id", "region").agg(F.count("*").alias("receipt_rows"))
     busiest_first = Window.partitionBy("customer_id").orderBy(F.desc("receipt_rows"), F.asc_nulls_last("region"))
-    return of_cohort(counts, cohort).withColumn("place", F.row_number().over(busiest_first)).where("place = 1").drop("place")
+    return (
+        join_dimension(sales, warehouse["stores"], "store_id")
+        .groupBy("customer_id", "region")
+        .agg(F.count("*").alias("receipt_rows"))
+        .withColumn("place", F.row_number().over(busiest_first))
+        .where("place = 1")
+        .drop("place")
+    )
 
 
-def customer_profile(warehouse: Warehouse, cohort: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Gender, home region, age and tenure of every cohort member who is a known customer."""
-    regions = home_region(warehouse, cohort, spec.region_period)
+def customer_profile(warehouse: Warehouse, spec: FeatureSpec) -> DataFrame:
+    """Gender, home region, age and tenure of every known customer."""
     return (
-        of_cohort(age_and_tenure(warehouse["customers"], spec.as_of), cohort)
-        .join(regions, "customer_id", "left")
+        age_and_tenure(warehouse["customers"], spec.as_of)
+        .join(home_region(warehouse, spec.region_period), "customer_id", "left")
         .select("customer_id", "gender_code", "region", "age", "tenure_days")
     )
 
@@ -52,27 +54,24 @@ def segment_columns(formats: Sequence[str] = MAIN_FORMATS) -> list[str]:
     return [f"segment_{name.lower()}" for name in formats]
 
 
-def link_to_customers(rows: DataFrame, customers: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Hand rows that another system keys by ``external_id`` to the cohort's customers with that id.
+def link_to_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Hand rows that another system keys by ``external_id`` to the customers with that id.
 
     Any number of customers may share an id. The rows should already be reduced to a few per id.
     """
-    linked = of_cohort(customers.select("customer_id", "external_id").dropna().distinct(), cohort)
-    joined = sharded_join(linked, rows, "external_id", "inner")
-    return joined.select("customer_id", *(column for column in rows.columns if column != "external_id"))
+    links = customers.select("customer_id", "external_id").dropna()
+    return sharded_join(distinct_customers(links), rows, "external_id", "inner", superset=links).drop("external_id")
 
 
-def segment_pivot(warehouse: Warehouse, cohort: DataFrame, formats: Sequence[str] = MAIN_FORMATS) -> DataFrame:
-    """The highest segment code per store format, for every cohort member with a segment row of any format."""
+def segment_pivot(warehouse: Warehouse, formats: Sequence[str] = MAIN_FORMATS) -> DataFrame:
+    """The highest segment code per store format, for every customer with a segment row of any format."""
     highest = [
         F.max(F.when(F.col("store_format") == name, F.col("segment"))).alias(column)
         for name, column in zip(formats, segment_columns(formats))
     ]
-    return link_to_customers(warehouse["segments"].groupBy("external_id").agg(*highest), warehouse["customers"], cohort)
+    return link_to_customers(warehouse["segments"].groupBy("external_id").agg(*highest), warehouse["customers"])
 
 
-def with_segments(
-    rows: DataFrame, warehouse: Warehouse, cohort: DataFrame, formats: Sequence[str] = MAIN_FORMATS
-) -> DataFrame:
-    """Add the cohort's :func:`segment_pivot` to its rows, and ``segmented``, which is true for those it covers."""
-    return rows.join(segment_pivot(warehouse, cohort, formats).withColumn("segmented", F.lit(True)), "customer_id", "left")
+def with_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add a :func:`segment_pivot` to the rows, and ``segmented``, which is true for the customers it covers."""
+    return rows.join(segments.withColumn("segmented", F.lit(True)), "customer_id", "left")

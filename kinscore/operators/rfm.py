@@ -1,58 +1,71 @@
 """Recency, frequency and spend (RFM) measures over a customer's active days.
 
 Sales are reduced to days before anything is partitioned by customer. From then on even the heaviest card has at
-most one row per day and slice, and one shuffle by customer serves the gaps, the measures and any pivot.
+most one row per day and slice, and one shuffle by customer serves both the gaps and the measures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinscore.config import Period, require_distinct
-from kinscore.functions.measures import money_total, or_zero
-from kinscore.functions.predicates import day_in
-from kinscore.operators.cohorts import near_cohort, of_cohort
+from kinscore.config import TOTALS, Period, require_distinct
+from kinscore.functions.measures import money_total
+from kinscore.functions.predicates import day_in, holds
 from kinscore.operators.frames import non_negative_rows, tag_slices, zero_fill
 from kinscore.operators.totals import sales_totals
 
-RECEIPT_MEASURES = (
-    "span_days",
-    "recency_days",
-    "max_gap",
-    "avg_gap",
-    "active_days",
-    "spend",
-    "avg_daily_spend",
-    "max_daily_spend",
-    "min_daily_spend",
-    "receipts",
-)
-LINE_MEASURES = (*RECEIPT_MEASURES, "lines", "avg_daily_lines", "max_daily_lines", "min_daily_lines")
+_DAILY_TOTALS = ("cents", "lines", "receipts")
+
+# Each measure as an aggregate over daily rows. Aggregates skip nulls, so a day is left out by giving it none.
+_RECEIPT_FORMULAS = {
+    "span_days": "datediff(max({day}), min({day}))",
+    "recency_days": "datediff({as_of}, max({day}))",
+    "max_gap": "max({gap_days})",
+    "avg_gap": "avg({gap_days})",
+    "active_days": "count({day})",
+    "spend": "sum({cents}) / 100",
+    "avg_daily_spend": "avg({cents}) / 100",
+    "max_daily_spend": "max({cents} / 100)",
+    "min_daily_spend": "min({cents} / 100)",
+    "receipts": "sum({receipts})",
+}
+_LINE_FORMULAS = {
+    **_RECEIPT_FORMULAS,
+    "lines": "sum({lines})",
+    "avg_daily_lines": "avg({lines})",
+    "max_daily_lines": "max({lines})",
+    "min_daily_lines": "min({lines})",
+}
+
+RECEIPT_MEASURES = tuple(_RECEIPT_FORMULAS)
+LINE_MEASURES = tuple(_LINE_FORMULAS)
 TIER_MEASURES = ("active_days", "spend", "lines")
 
 
-def daily_activity(sales: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = LINE_MEASURES) -> DataFrame:
-    """One row per customer, ``by`` and active day, with the daily totals that ``measures`` are made from."""
-    totals = ["spend"] + [total for total in ("lines", "receipts") if any(total in name for name in measures)]
+def formula(measure: str, as_of: date | str, suffix: str = "") -> str:
+    """A measure as SQL over the daily columns that end in ``suffix``. ``as_of`` is a date or a grouping column."""
+    columns = {name: f"`{name}{suffix}`" for name in ("day", "gap_days", *_DAILY_TOTALS)}
+    return _LINE_FORMULAS[measure].format(as_of=f"DATE '{as_of}'" if isinstance(as_of, date) else f"`{as_of}`", **columns)
+
+
+def totals_behind(measures: Iterable[str]) -> list[str]:
+    """The daily totals that the measures are made from. Spend always is, since it decides which slices are sound."""
+    formulas = " ".join(_LINE_FORMULAS[measure] for measure in ("spend", *measures))
+    return [total for total in _DAILY_TOTALS if f"{{{total}}}" in formulas]
+
+
+def daily_activity(sales: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = TOTALS) -> DataFrame:
+    """The totals per customer, ``by`` and active day."""
     return sales_totals(sales, ["customer_id", *by, "day"], totals)
 
 
-def customer_days(
-    sales: DataFrame,
-    by: Sequence[str] = (),
-    measures: Sequence[str] = RECEIPT_MEASURES,
-    cohort: DataFrame | None = None,
-) -> DataFrame:
-    """:func:`daily_activity` of everyone or of a cohort, partitioned by customer."""
-    if cohort is None:
-        days = daily_activity(sales, by, measures)
-    else:
-        days = of_cohort(daily_activity(near_cohort(sales, cohort), by, measures), cohort)
-    return days.repartition("customer_id")
+def customer_days(sales: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = RECEIPT_MEASURES) -> DataFrame:
+    """The daily totals that ``measures`` need, partitioned by customer."""
+    return daily_activity(sales, by, totals_behind(measures)).repartition("customer_id")
 
 
 def in_windows(days: DataFrame, windows: Sequence[Period]) -> DataFrame:
@@ -68,36 +81,16 @@ def purchase_gaps(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def measure_days(
-    days: DataFrame, as_of: date | Column, by: Sequence[str] = (), measures: Sequence[str] = RECEIPT_MEASURES
+    days: DataFrame, as_of: date | str, by: Sequence[str] = (), measures: Sequence[str] = RECEIPT_MEASURES
 ) -> DataFrame:
     """The measures per customer and ``by``, null where undefined, and whether the slice has a ``negative_day``."""
-    first_day, last_day, spend = F.min("day"), F.max("day"), F.sum("spend").cast("double")
-    formulas = {
-        "span_days": F.datediff(last_day, first_day),
-        "recency_days": F.datediff(F.lit(as_of), last_day),
-        "max_gap": F.max("gap_days"),
-        "avg_gap": F.avg("gap_days"),
-        "active_days": F.count("*"),
-        "spend": spend,
-        "avg_daily_spend": F.try_divide(spend, F.count("spend")),
-        "max_daily_spend": F.max(F.col("spend").cast("double")),
-        "min_daily_spend": F.min(F.col("spend").cast("double")),
-        "receipts": F.sum("receipts"),
-        "lines": F.sum("lines"),
-        "avg_daily_lines": F.avg("lines"),
-        "max_daily_lines": F.max("lines"),
-        "min_daily_lines": F.min("lines"),
-    }
-    negative_day = or_zero(formulas["min_daily_spend"]) < 0
-    return (
-        purchase_gaps(days, by)
-        .groupBy("customer_id", *by)
-        .agg(*(formulas[name].alias(name) for name in measures), negative_day.alias("negative_day"))
-    )
+    aggregates = [F.expr(f"{formula(name, as_of)} AS {name}") for name in measures]
+    negative_day = holds(F.expr(formula("min_daily_spend", as_of)) < 0).alias("negative_day")
+    return purchase_gaps(days, by).groupBy("customer_id", *by).agg(*aggregates, negative_day)
 
 
 def rfm(
-    days: DataFrame, as_of: date | Column, by: Sequence[str] = (), measures: Sequence[str] = RECEIPT_MEASURES
+    days: DataFrame, as_of: date | str, by: Sequence[str] = (), measures: Sequence[str] = RECEIPT_MEASURES
 ) -> DataFrame:
     """The measures of every slice without a day of negative spend, 0 where undefined."""
     measured = measure_days(days, as_of, by, measures)
@@ -114,14 +107,14 @@ def slice_rfm(
 def rfm_history(sales: DataFrame, as_of_dates: Sequence[date], window_days: int) -> DataFrame:
     """Receipt measures for several ``as_of`` dates from one scan, each over the days before that date only."""
     windows = {as_of: day_in(Period.before(as_of, window_days)) for as_of in as_of_dates}
-    history = rfm(tag_slices(customer_days(sales), windows, "as_of"), F.col("as_of"), ["as_of"])
+    history = rfm(tag_slices(customer_days(sales), windows, "as_of"), "as_of", ["as_of"])
     return history.select("as_of", "customer_id", *RECEIPT_MEASURES)
 
 
 def tier_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """Active days, exact spend and lines per customer and ``by``, unless the total spend is negative or missing."""
     totals = (
-        daily_activity(sales, by, TIER_MEASURES)
+        daily_activity(sales, by, ["spend", "lines"])
         .groupBy("customer_id", *by)
         .agg(F.count("*").alias("active_days"), money_total("spend").alias("spend"), F.sum("lines").alias("lines"))
     )

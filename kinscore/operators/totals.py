@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinscore.config import TOTALS
-from kinscore.functions.measures import money_total
+from kinscore.functions.measures import money_total, whole_cents
 
 
 def sales_totals(
@@ -19,9 +19,9 @@ def sales_totals(
 ) -> DataFrame:
     """One row per key with the chosen ``totals``.
 
-    ``spend`` sums the non-null amounts and is null without any, ``lines`` counts the rows that name a product and
-    ``receipts`` counts distinct receipt ids. With ``parts``, each total comes once per part as ``<total>_<part>``,
-    over the rows that meet the part's condition.
+    ``spend`` sums the non-null amounts as a decimal and ``cents`` as a double; both are null without any. ``lines``
+    counts the rows that name a product and ``receipts`` the distinct receipt ids. With ``parts``, each total comes
+    once per part as ``<total>_<part>``, over the rows that meet the part's condition.
 
     Receipts are counted by reducing to one row per receipt first. That spreads a heavy card over all tasks, and
     serves any number of parts without multiplying the rows as several distinct counts would.
@@ -29,6 +29,8 @@ def sales_totals(
     conditions = {f"_{name}": condition for name, condition in parts.items()} if parts else {"": F.lit(True)}
     cells = [(total, total + suffix, condition) for suffix, condition in conditions.items() for total in totals]
     first_pass = [_over_rows(total, condition).alias(name) for total, name, condition in cells]
+    if "cents" in totals:
+        sales = sales.withColumn("_cents", whole_cents(F.col("amount")))
     if "receipts" not in totals:
         return sales.groupBy(*keys).agg(*first_pass)
     per_receipt = sales.groupBy(*keys, "receipt_id").agg(*first_pass)
@@ -43,6 +45,8 @@ def add_up(name: str) -> Column:
 def _over_rows(total: str, condition: Column) -> Column:
     if total == "spend":
         return money_total(F.when(condition, F.col("amount")))
+    if total == "cents":
+        return F.sum(F.when(condition, F.col("_cents")))
     if total == "lines":
         return F.count(F.when(condition, F.col("product_id")))
     return F.max(F.when(condition, 1).otherwise(0))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from kinscore.config import Campaign, require
 from kinscore.operators.calibration import apply_calibration, fit_calibration
-from kinscore.operators.scores import EXPORT_COLUMNS, latest_runs
-from kinscore.sources.parameters import campaign_tags
+from kinscore.operators.scores import EXPORT_COLUMNS, PREDICTED, latest_runs, score_table
 from kinscore.sources.scratch import materialize, staging
 from kinscore.sources.versions import VersionedDataset
 
@@ -55,4 +54,4 @@ def calibrated_export(archive: DataFrame, campaigns: Sequence[Campaign]) -> Data
     """Each campaign's latest run in the export layout, calibrated on those of its own rows that have a label."""
     latest = latest_runs(archive, campaigns)
     calibrated = apply_calibration(latest, fit_calibration(latest, ["campaign_id"]), ["campaign_id"])
-    return calibrated.join(campaign_tags(archive.sparkSession, campaigns), "campaign_id").select(*EXPORT_COLUMNS)
+    return score_table(calibrated, campaigns, PREDICTED, F.col("as_of")).select(*EXPORT_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinscore.config import ScoringSpec
 from kinscore.functions.predicates import has_card
 from kinscore.operators import blocks
-from kinscore.operators.cohorts import customer_list
+from kinscore.operators.cohorts import customer_list, for_cohort
 from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import zero_fill
 from kinscore.operators.outliers import KEPT, check_columns, mark_outliers, tested_columns
@@ -22,7 +22,7 @@ def describable_audience(warehouse: Warehouse, spec: ScoringSpec) -> DataFrame:
     features, needed = spec.features, tested_columns(spec.outliers)
     first, *others = blocks.general_block(features) + blocks.format_block(features)
     cells = [first, *(cell for cell in others if set(cell.columns) & set(needed))]
-    shopping = blocks.receipt_features(warehouse, warehouse.audience(spec.audience), features, cells)
+    shopping = for_cohort(warehouse, warehouse.audience(spec.audience), blocks.receipt_features, features, cells)
     members = zero_fill(age_and_tenure(warehouse["customers"], features.as_of), ["tenure_days"])
     described = blocks.active_customers(shopping, features).join(members, "customer_id")
     check_columns(spec.outliers, described.columns)

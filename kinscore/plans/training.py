@@ -13,6 +13,7 @@ from kinscore.config import Campaign, TrainingSpec
 from kinscore.operators.affinity import affinity
 from kinscore.operators.boosting import fit_propensity
 from kinscore.operators.calibration import apply_calibration, fit_calibration
+from kinscore.operators.cohorts import near_cohort_only
 from kinscore.operators.labels import campaign_labels
 from kinscore.operators.matrix import Encoding, customer_features, feature_names, raw_matrix
 from kinscore.operators.profile import segment_columns
@@ -75,7 +76,7 @@ def training_set(
 def learn_encoding(warehouse: Warehouse, campaigns: Sequence[Campaign], spec: TrainingSpec) -> Encoding:
     """The encoding that :func:`training_set` learns, without the cost of thresholds and line features."""
     cohort = materialize(affinity(warehouse, campaigns, spec.labels, ["spend"]).select("campaign_id", "customer_id"))
-    members = customer_features(warehouse, cohort, spec.features).join(cohort, "customer_id")
+    members = customer_features(near_cohort_only(warehouse, cohort), spec.features).join(cohort, "customer_id")
     coded = members.select("campaign_id", "region", *segment_columns(spec.features.main_formats))
     return Encoding.learn(materialize(coded), spec)
 

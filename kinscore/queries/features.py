@@ -12,8 +12,9 @@ from kinscore.config import MAIN_FORMATS, Period
 from kinscore.functions.predicates import category_in, format_in, holds, price_tier_in
 from kinscore.operators import blocks, catalogue, clustering, rfm
 from kinscore.operators.extracts import at_stores, valid_sales
+from kinscore.operators.joins import join_dimension
 from kinscore.plans.incremental import DailyActivityTable, HistoryTable
-from kinscore.queries.standard import HOT_DRINKS, SCORING, SCORING_AS_OF, SCORING_MONTH, SCORING_WINDOW
+from kinscore.queries.standard import HOT_DRINKS, SCORING, SCORING_AS_OF, SCORING_MONTH, SCORING_WINDOW, for_audience
 from kinscore.sources.scratch import new_folder
 from kinscore.sources.warehouse import Warehouse
 from kinscore.streaming.landing import loads
@@ -76,7 +77,8 @@ def custom_slice_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
         "dear": price_tier_in([3, 4]),
         "rival_coffee": category_in(HOT_DRINKS.category_names) & ~holds(F.col("brand").isin(*HOT_DRINKS.brand_names)),
     }
-    return rfm.slice_rfm(product_lines(warehouse).join(warehouse["stores"], "store_id", "left"), slices, SCORING_AS_OF)
+    sales = join_dimension(product_lines(warehouse), warehouse["stores"], "store_id", "left")
+    return rfm.slice_rfm(sales, slices, SCORING_AS_OF)
 
 
 def rfm_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +108,14 @@ def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 def general_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's receipt measures over the long and the short window."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    block = blocks.receipt_features(warehouse, warehouse["audience"], FEATURES, blocks.general_block(FEATURES))
+    block = for_audience(warehouse, blocks.receipt_features, FEATURES, blocks.general_block(FEATURES))
     return blocks.active_customers(block, FEATURES)
 
 
 def format_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's short-window receipt measures per store format."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return blocks.receipt_features(warehouse, warehouse["audience"], FEATURES, blocks.format_block(FEATURES))
+    return for_audience(warehouse, blocks.receipt_features, FEATURES, blocks.format_block(FEATURES))
 
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +133,9 @@ def main_receipts(warehouse: Warehouse, period: Period = SCORING_WINDOW) -> Data
 
 
 def product_lines(warehouse: Warehouse) -> DataFrame:
-    return valid_sales(warehouse["receipt_lines"], SCORING_WINDOW).join(warehouse["products"], "product_id")
+    return join_dimension(valid_sales(warehouse["receipt_lines"], SCORING_WINDOW), warehouse["products"], "product_id")
 
 
 def _hot_drinks_block(warehouse: Warehouse, cells: Sequence[blocks.Cell]) -> DataFrame:
     categories = {HOT_DRINKS.campaign_id: HOT_DRINKS.category_names}
-    return blocks.line_features(warehouse, warehouse["audience"], categories, FEATURES, cells).drop("category_set")
+    return for_audience(warehouse, blocks.line_features, FEATURES, cells, categories).drop("category_set")

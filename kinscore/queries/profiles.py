@@ -8,39 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinscore.config import Campaign
 from kinscore.operators import audits, encoding, profile
-from kinscore.operators.cohorts import customer_list, of_cohort
+from kinscore.operators.cohorts import customer_list, for_cohort, of_cohort
 from kinscore.operators.labels import campaign_labels
 from kinscore.operators.matrix import Encoding, feature_names
 from kinscore.plans import scoring, training
-from kinscore.queries.standard import SCORING, TRAINING, new_dataset
+from kinscore.queries.standard import SCORING, TRAINING, for_audience, new_dataset
+from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
 
 
 def home_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region where each audience customer shopped most in the last 60 days."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return profile.home_region(warehouse, warehouse["audience"], SCORING.features.region_period)
+    return for_audience(warehouse, profile.home_region, SCORING.features.region_period)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender, home region, age and tenure of every audience customer."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return profile.customer_profile(warehouse, warehouse["audience"], SCORING.features)
+    return for_audience(warehouse, profile.customer_profile, SCORING.features)
 
 
 def segment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's supplied segment codes, one column per store format."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return profile.segment_pivot(warehouse, warehouse["audience"])
+    return for_audience(warehouse, profile.segment_pivot)
 
 
 def segment_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's segment codes, with gaps filled by spare codes learned from the eligible customers and saved."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    learned = encoding.spare_codes(profile.segment_pivot(warehouse, warehouse["eligible"]), profile.segment_columns())
+    segments = materialize(profile.segment_pivot(warehouse))
+    learned = encoding.spare_codes(of_cohort(segments, warehouse["eligible"]), profile.segment_columns())
     fillers = new_dataset(spark, "segment_fillers").save(learned)
     known = of_cohort(customer_list(warehouse["customers"]), warehouse["audience"])
-    return encoding.impute_segments(profile.with_segments(known, warehouse, warehouse["audience"]), fillers)
+    return encoding.impute_segments(profile.with_segments(known, segments), fillers)
 
 
 def frequency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def frequency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's home regions in the codes of a saved dictionary that is cut at 80% coverage."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    regions = profile.customer_profile(warehouse, warehouse["audience"], SCORING.features).select("customer_id", "region")
+    regions = for_audience(warehouse, profile.customer_profile, SCORING.features).select("customer_id", "region")
     return encoding.frequency_encode(regions, _saved_region_codes(warehouse, coverage=0.8), "region")
 
 
@@ -83,5 +85,5 @@ def labelled_matrix(warehouse: Warehouse, campaigns: Sequence[Campaign]) -> tupl
 
 
 def _saved_region_codes(warehouse: Warehouse, coverage: float) -> DataFrame:
-    population = profile.customer_profile(warehouse, warehouse["eligible"], TRAINING.features)
+    population = for_cohort(warehouse, warehouse["eligible"], profile.customer_profile, TRAINING.features)
     return new_dataset(warehouse.spark, "region_codes").save(encoding.frequency_codes(population, "region", coverage=coverage))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kinscore.config import BoostingSpec, Campaign, FeatureSpec, LabelSpec, OutlierSpec, Period, ScoringSpec, TrainingSpec
+from kinscore.operators.cohorts import for_cohort
 from kinscore.sources.scratch import new_folder
 from kinscore.sources.versions import VersionedDataset
 from kinscore.sources.warehouse import Warehouse
@@ -46,3 +49,7 @@ def category_campaigns(warehouse: Warehouse) -> list[Campaign]:
 
 def new_dataset(spark: SparkSession, purpose: str) -> VersionedDataset:
     return VersionedDataset(spark, new_folder(spark, purpose))
+
+
+def for_audience(warehouse: Warehouse, describe: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    return for_cohort(warehouse, warehouse["audience"], describe, *arguments)

@@ -101,7 +101,8 @@ def merge_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct format and segment code that the supplier lists for an audience customer."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return profile.link_to_customers(warehouse["segments"].distinct(), warehouse["customers"], warehouse["audience"])
+    linked = profile.link_to_customers(warehouse["segments"].distinct(), warehouse["customers"])
+    return cohorts.of_cohort(linked, warehouse["audience"])
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:

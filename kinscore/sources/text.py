@@ -22,6 +22,8 @@ def read_text_dump(spark: SparkSession, folder: str, schema: Schema) -> DataFram
     options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
     header = spark.read.csv(folder, **options).columns
     text = spark.read.csv(folder, schema=ddl(dict.fromkeys(header, "string")), **options)
+    # The parser notices a row with too few or too many fields only if it is asked for every column.
+    text = text.where(F.octet_length(F.concat_ws("", "*")) >= 0)
     return conform_types(conform(text, dict.fromkeys(schema, "string"), folder), schema)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,10 @@ class Warehouse:
         for name in names:
             self[name]
 
+    def filtered(self, names: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> Warehouse:
+        """A view of this warehouse in which the named tables have passed through ``keep``."""
+        return _FilteredWarehouse(self, names, keep)
+
     def campaigns(self) -> list[Campaign]:
         rows = self["campaigns"].orderBy("campaign_id").limit(MAX_CAMPAIGNS + 1).collect()
         require(len(rows) <= MAX_CAMPAIGNS, f"one run takes at most {MAX_CAMPAIGNS} campaigns")
@@ -84,3 +88,11 @@ class Warehouse:
             stored, schema = stored.withColumnRenamed(self._day_column, "day"), {**schema, "day": "date"}
         facts = conform(stored, schema, name)
         return facts.withColumn("amount", F.round("amount").cast(schema["amount"])) if self._whole_amounts else facts
+
+
+class _FilteredWarehouse(Warehouse):
+    def __init__(self, whole: Warehouse, names: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> None:
+        super().__init__(whole.spark, lambda name: keep(whole[name]) if name in names else whole[name])
+
+    def _load(self, name: str) -> DataFrame:
+        return self._read(name)

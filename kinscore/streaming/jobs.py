@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kinscore.config import Campaign, LabelSpec, Period
+from kinscore.functions.measures import whole_cents
 from kinscore.operators.affinity import KEYS, affinity_parts, campaign_sales, share_common_base
 from kinscore.operators.cohorts import of_cohort
 from kinscore.operators.extracts import at_stores, valid_sales
@@ -113,6 +114,7 @@ class ReceiptRfm:
             changed_days = materialize(changed_days)
             self._days.upsert(str(batch), changed_days)
             history = self._days.read(among=changed_days.select("customer_id").distinct())
+            history = history.withColumn("cents", whole_cents(F.col("spend")))
             measures = zero_fill(measure_days(history, self._as_of), RECEIPT_MEASURES)
             self._measures.upsert(str(batch), measures, remove_where=F.col("negative_day"))
 
