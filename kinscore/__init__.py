@@ -1,3 +1,30 @@
 """Find the customers who resemble the heavy buyers of a brand or category."""
 
-__version__ = "0.1.0"
+from kinscore.config import (
+    BoostingSpec,
+    Campaign,
+    FeatureSpec,
+    LabelSpec,
+    OutlierSpec,
+    Period,
+    ScoringSpec,
+    TrainingSpec,
+)
+from kinscore.plans.job import Job, JobResult
+from kinscore.sources.versions import VersionedDataset
+from kinscore.sources.warehouse import Warehouse
+
+__all__ = [
+    "BoostingSpec",
+    "Campaign",
+    "FeatureSpec",
+    "Job",
+    "JobResult",
+    "LabelSpec",
+    "OutlierSpec",
+    "Period",
+    "ScoringSpec",
+    "TrainingSpec",
+    "VersionedDataset",
+    "Warehouse",
+]

@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     result = run_settings(build_session(), settings, options.name)
-    log.info("run %s is saved in %s; campaigns without a model: %s", result.run.name, settings.output, [*result.skipped])
+    log.info("run %s is saved in %s; skipped campaigns: %s", result.run.name, settings.output, [*result.skipped])
 
 
 def _for_command(settings: Settings, command: str) -> Settings:

@@ -111,4 +111,5 @@ def affinity(
 
 def name_parts(rows: DataFrame, **names: str) -> DataFrame:
     """Say what the parts are in a report: ``target="brand"`` turns ``spend_target`` into ``spend_brand``, and so on."""
-    return rows.withColumnsRenamed({f"{total}_{old}": f"{total}_{new}" for old, new in names.items() for total in TOTALS})
+    renames = {f"{total}_{old}": f"{total}_{new}" for old, new in names.items() for total in TOTALS}
+    return rows.withColumnsRenamed(renames)

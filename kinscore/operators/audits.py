@@ -83,7 +83,8 @@ def audience_report(audience: DataFrame, customers: DataFrame) -> DataFrame:
 def campaign_report(warehouse: Warehouse, campaigns: Sequence[Campaign], spec: LabelSpec) -> DataFrame:
     """Per campaign: names the catalogue lacks, the products it covers, and its target's lines in the label period."""
     products = warehouse["products"]
-    categories = _match_names(products, spec.category_column, {each.campaign_id: each.category_names for each in campaigns})
+    category_names = {each.campaign_id: each.category_names for each in campaigns}
+    categories = _match_names(products, spec.category_column, category_names)
     brands = _match_names(products, spec.brand_column, {each.campaign_id: each.brand_names for each in campaigns})
     sold = valid_sales(warehouse["receipt_lines"], spec.period).groupBy("product_id").count()
     targets = (

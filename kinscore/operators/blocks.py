@@ -82,11 +82,21 @@ def category_block(spec: FeatureSpec) -> list[Cell]:
 def price_block(spec: FeatureSpec) -> list[Cell]:
     """The same categories by price tier, such as ``spend_gr1_4_3m``."""
     slices = [
-        Slice(f"gr{level}_{tier}", level=level, tier=tier) for tier in spec.price_tiers for level in spec.category_levels
+        Slice(f"gr{level}_{tier}", level=level, tier=tier)
+        for tier in spec.price_tiers
+        for level in spec.category_levels
     ]
     return [Cell(each, window) for each in slices for window in spec.category_periods]
 
 
+def receipt_cells(spec: FeatureSpec) -> list[Cell]:
+    return general_block(spec) + format_block(spec)
+
+
+def line_cells(spec: FeatureSpec) -> list[Cell]:
+    return category_block(spec) + price_block(spec)
+
+
 def receipt_features(warehouse: Warehouse, spec: FeatureSpec, cells: Sequence[Cell]) -> DataFrame:
     """General and format cells, in one row per customer for whom any of them is sound."""
     formats = sorted({name for cell in cells for name in cell.slice.formats})
@@ -105,7 +115,8 @@ def line_features(
     """Category and price cells, in one row per customer and ``category_set``, a key of ``categories``."""
     related = related_products(warehouse["products"], categories, spec.category_levels, spec.category_column)
     levels = [f"under_{level}" for level in spec.category_levels]
-    lookup = materialize(related.select("product_id", F.col("campaign_id").alias("category_set"), "price_tier", *levels))
+    category_set = F.col("campaign_id").alias("category_set")
+    lookup = materialize(related.select("product_id", category_set, "price_tier", *levels))
     sales = join_dimension(valid_sales(warehouse["receipt_lines"], _period_of(cells)), lookup, "product_id")
     return _measure_cells(sales, spec, cells, by=["category_set"])
 
@@ -134,8 +145,9 @@ def _measure_cells(sales: DataFrame, spec: FeatureSpec, cells: Sequence[Cell], b
         .groupBy(*keys)
         .agg(*(aggregate for cell in cells for aggregate in _aggregates(cell, spec.as_of)))
     )
-    # Zeroing is a step of its own: inside the aggregation it makes a generated method too long for the JIT compiler.
-    features = [f"if(`sound_{cell.suffix}`, coalesce(`{name}`, 0), 0) AS `{name}`" for cell in cells for name in cell.columns]
+    features = [
+        f"if(`sound_{cell.suffix}`, coalesce(`{name}`, 0), 0) AS `{name}`" for cell in cells for name in cell.columns
+    ]
     return measured.where(any_of(F.col(f"sound_{cell.suffix}") for cell in cells)).selectExpr(*keys, *features)
 
 
@@ -143,7 +155,8 @@ def _daily_series(cell: Cell) -> dict[str, Column]:
     """The day and its slice's totals as ``<name>_in_<suffix>``, null unless the cell has sales on that day."""
     totals = {total: F.col(f"{total}_{cell.slice.name}") for total in totals_behind(cell.slice.measures)}
     active = day_in(cell.window) & (totals["receipts" if "receipts" in totals else "lines"] > 0)
-    return {f"{name}_in_{cell.suffix}": F.when(active, value) for name, value in {"day": F.col("day"), **totals}.items()}
+    values = {"day": F.col("day"), **totals}
+    return {f"{name}_in_{cell.suffix}": F.when(active, value) for name, value in values.items()}
 
 
 def _aggregates(cell: Cell, as_of: date) -> list[Column]:

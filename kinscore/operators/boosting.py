@@ -45,7 +45,7 @@ def fit_propensity(rows: DataFrame, features: Sequence[str], spec: BoostingSpec)
     )
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-    vectors = _with_vectors(rows, features).select("customer_id", "features", "label")
+    vectors = with_vectors(rows, features).select("customer_id", "features", "label")
     laid_out = vectors.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").persist()
     try:
         return classifier.fit(laid_out)
@@ -53,18 +53,27 @@ def fit_propensity(rows: DataFrame, features: Sequence[str], spec: BoostingSpec)
         laid_out.unpersist()
 
 
-def predict_scores(
-    model: GBTClassificationModel, rows: DataFrame, features: Sequence[str], column: str = "score"
-) -> DataFrame:
-    """Add the predicted probability of label 1, to a batch or a stream."""
-    predicted = model.transform(_with_vectors(rows, features))
-    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(column))
+def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+
+
+def score_vectors(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """Replace the ``features`` vector by ``score``, the predicted probability of label 1."""
+    predicted = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    return predicted.drop("features", "rawPrediction", "probability", "prediction")
+
+
+def predict_scores(model: GBTClassificationModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``score`` to a batch or a stream."""
+    return score_vectors(model, with_vectors(rows, features))
 
 
 def feature_importance(model: GBTClassificationModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's share of the model's total gain from splits, and whether it ``varies`` in the rows at all."""
     entries = [
-        F.struct(F.lit(name).alias("feature"), (F.min(name) < F.max(name)).alias("varies"), F.lit(gain).alias("importance"))
+        F.struct(
+            F.lit(name).alias("feature"), (F.min(name) < F.max(name)).alias("varies"), F.lit(gain).alias("importance")
+        )
         for name, gain in zip(features, model.featureImportances.toArray().tolist(), strict=True)
     ]
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
@@ -105,10 +114,6 @@ def best_iteration(losses: Sequence[float], patience: int) -> int:
     return best
 
 
-def _with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
 def _label_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
 
@@ -119,4 +124,4 @@ def _constant_loss(probability: float, size: int, positives: int) -> float:
 
 def _staged_losses(model: GBTClassificationModel, rows: DataFrame, features: Sequence[str]) -> list[float]:
     """MLlib reports the deviance, which is twice the log loss."""
-    return [deviance / 2 for deviance in model.evaluateEachIteration(_with_vectors(rows, features))]
+    return [deviance / 2 for deviance in model.evaluateEachIteration(with_vectors(rows, features))]

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinscore.functions.measures import or_zero
 from kinscore.operators.frames import stack
 from kinscore.operators.joins import attach_summary
 from kinscore.session import run_concurrently
@@ -49,8 +50,8 @@ def _standardised(measures: DataFrame) -> DataFrame:
         *(F.avg(name).alias(f"{name}_mean") for name in COORDINATES),
         *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in COORDINATES),
     )
-    scaled = [F.coalesce((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread"), F.lit(0.0)) for name in COORDINATES]
-    return attach_summary(logs, scales, ["store_format"]).select("customer_id", "store_format", F.array(*scaled).alias("point"))
+    point = F.array(*(or_zero((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")) for name in COORDINATES))
+    return attach_summary(logs, scales, ["store_format"]).select("customer_id", "store_format", point.alias("point"))
 
 
 def _k_means(points: DataFrame, segments: int, seed: int) -> list[Point]:

@@ -21,7 +21,9 @@ from kinscore.sources.warehouse import Warehouse
 FILTER_WORDS = 2**20
 
 
-def for_cohort(warehouse: Warehouse, cohort: DataFrame, describe: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+def for_cohort(
+    warehouse: Warehouse, cohort: DataFrame, describe: Callable[..., DataFrame], *arguments: Any
+) -> DataFrame:
     """The cohort's rows of ``describe(warehouse, *arguments)``, computed without most other customers' data.
 
     ``describe`` must give each customer few rows, which depend on that customer's own data only.
@@ -54,7 +56,8 @@ def of_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def restrict_to_cohort(facts: DataFrame, cohort: DataFrame) -> DataFrame:
     """The raw facts of listed customers. Each customer's lie in one partition, unless they are too many for one."""
-    members = sharded_join(near_cohort(facts, cohort), customer_list(cohort), "customer_id", "left_semi", superset=facts)
+    thinned = near_cohort(facts, cohort)
+    members = sharded_join(thinned, customer_list(cohort), "customer_id", "left_semi", superset=facts)
     return members.select(*facts.columns)
 
 

@@ -70,7 +70,8 @@ def impute_segments(rows: DataFrame, fillers: DataFrame, by: Sequence[str] = ())
     columns = [column for column in fillers.columns if column not in by]
     spare = fillers.withColumnsRenamed({column: f"_spare_{column}" for column in columns})
     filled = {
-        column: F.coalesce(column, F.when(F.col("segmented"), F.col(f"_spare_{column}")), F.lit(0)) for column in columns
+        column: F.coalesce(column, F.when(F.col("segmented"), F.col(f"_spare_{column}")), F.lit(0))
+        for column in columns
     }
     helpers = ["segmented", *(f"_spare_{column}" for column in columns)]
     return attach_summary(rows, spare, by).withColumns(filled).drop(*helpers)

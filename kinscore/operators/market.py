@@ -93,5 +93,6 @@ def target_buyers(warehouse: Warehouse, campaigns: Sequence[Campaign], spec: Lab
 def top_prospects(scores: DataFrame, audience: DataFrame, buyers: DataFrame, fraction: float = 0.1) -> DataFrame:
     """Per campaign, the best-scored ``fraction``, rounded up, of the audience who are not buyers yet."""
     candidates = of_cohort(scores, audience).join(buyers, ["campaign_id", "customer_id"], "left_anti")
-    places = ranked(candidates.select("campaign_id", "customer_id", "score"), ["campaign_id"], [F.desc("score"), "customer_id"])
+    best_first = [F.desc("score"), "customer_id"]
+    places = ranked(candidates.select("campaign_id", "customer_id", "score"), ["campaign_id"], best_first)
     return places.where(F.col("place") <= F.ceil(F.col("place_total") * exactly(fraction))).drop("place_total")

@@ -25,13 +25,13 @@ PROFILE_FEATURES = ("gender_code", "region_code", "age", "tenure_days")
 
 def feature_names(spec: FeatureSpec) -> list[str]:
     """The model's inputs in order. They follow from the parameters alone, never from the data."""
-    cells = blocks.general_block(spec) + blocks.format_block(spec) + blocks.category_block(spec) + blocks.price_block(spec)
+    cells = blocks.receipt_cells(spec) + blocks.line_cells(spec)
     return [*PROFILE_FEATURES, *(name for cell in cells for name in cell.columns), *segment_columns(spec.main_formats)]
 
 
 def customer_features(warehouse: Warehouse, spec: FeatureSpec) -> DataFrame:
     """What all campaigns share, not yet encoded, for all known and active customers."""
-    cells = blocks.general_block(spec) + blocks.format_block(spec)
+    cells = blocks.receipt_cells(spec)
     shopping = blocks.active_customers(blocks.receipt_features(warehouse, spec, cells), spec)
     profile = zero_fill(customer_profile(warehouse, spec), ["gender_code", "age", "tenure_days"])
     return with_segments(profile.join(shopping, "customer_id"), segment_pivot(warehouse, spec.main_formats))
@@ -53,7 +53,7 @@ def raw_matrix(warehouse: Warehouse, cohort: DataFrame, campaigns: Sequence[Camp
 
     sets = category_sets(campaigns)
     categories = {sets[each.campaign_id]: each.category_names for each in campaigns}
-    cells = blocks.category_block(spec) + blocks.price_block(spec)
+    cells = blocks.line_cells(spec)
     set_of_campaign = parameter_frame(warehouse.spark, sets.items(), "campaign_id bigint, category_set bigint")
     by_category = blocks.line_features(nearby, spec, cells, categories)
     rows = rows.join(F.broadcast(set_of_campaign), "campaign_id")

@@ -113,12 +113,15 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str] = (), bits: int = 8) ->
     """
     rows = labelled(scores).select(*by, "score", "label")
     fractions = [index / 2**bits for index in range(1, 2**bits)]
-    edges = rows.where("label = 1").groupBy(*by).agg(F.percentile_approx("score", fractions, 2 ** (bits + 4)).alias("edges"))
+    quantiles = F.percentile_approx("score", fractions, 2 ** (bits + 4))
+    edges = rows.where("label = 1").groupBy(*by).agg(quantiles.alias("edges"))
 
+    # A binary search for the number of edges below the score, one step per bit.
     searched = attach_summary(rows, edges, by).withColumn("passed", F.lit(0))
     passed, score = F.col("passed"), F.col("score")
     for step in (2**bit for bit in reversed(range(bits))):
-        searched = searched.withColumn("passed", passed + F.when(F.get("edges", passed + step - 1) < score, step).otherwise(0))
+        is_beyond = F.get("edges", passed + step - 1) < score
+        searched = searched.withColumn("passed", F.when(is_beyond, passed + step).otherwise(passed))
     on_edge = F.get("edges", passed).eqNullSafe(score).cast("int")
 
     bins = searched.groupBy(*by, (2 * passed + on_edge).alias("bin")).agg(
@@ -170,7 +173,7 @@ def _from_the_top(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _count_pairs(steps: DataFrame, by: Sequence[str], unresolved: Column) -> DataFrame:
-    """Sort a run's positive-negative pairs by outcome, from steps of the score that know the positives ``higher`` up."""
+    """Count a run's positive-negative pairs by outcome, from score steps that know the positives ``higher`` up."""
     negatives = F.col("customers") - F.col("positives")
 
     def pairs_with(positives: Column) -> Column:

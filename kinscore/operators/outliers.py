@@ -62,7 +62,8 @@ def mark_outliers(rows: DataFrame, spec: OutlierSpec, by: Sequence[str] = ()) ->
     fenced = attach_summary(rows, fences(rows, spec, by), by) if spec.columns else rows
     too_new = F.lit(False) if spec.min_tenure_days is None else F.col("tenure_days") < spec.min_tenure_days
     outside = any_of(_is_below(column) | _is_above(column) for column in spec.columns)
-    return fenced.select(*rows.columns, F.when(too_new, TOO_NEW).when(outside, OUTLIER).otherwise(KEPT).alias("outcome"))
+    outcome = F.when(too_new, TOO_NEW).when(outside, OUTLIER).otherwise(KEPT)
+    return fenced.select(*rows.columns, outcome.alias("outcome"))
 
 
 def kept_rows(marked: DataFrame) -> DataFrame:

@@ -61,11 +61,11 @@ def _count_around_brackets(values: DataFrame, fractions: Sequence[float | Decima
     A group with too few rows for a bracket to span several of them gets none, and counts as all inside.
     """
     reach = BRACKET_ERRORS / SKETCH_ACCURACY
-    edges = [edge for fraction in map(float, fractions) for edge in (max(fraction - reach, 0), min(fraction + reach, 1))]
+    edges = [min(max(float(fraction) + offset, 0.0), 1.0) for fraction in fractions for offset in (-reach, reach)]
     value = F.col("value").cast("double")
     brackets = (
         values.groupBy(*by)
-        .agg(F.percentile_approx(value, [*map(float, edges)], SKETCH_ACCURACY).alias("edges"), F.count("*").alias("size"))
+        .agg(F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("edges"), F.count("*").alias("size"))
         .where(F.col("size") > 2 * SKETCH_ACCURACY)
         .drop("size")
     )
@@ -88,4 +88,5 @@ def _count_around_brackets(values: DataFrame, fractions: Sequence[float | Decima
 
 
 def _value_at(position: Column) -> Column:
-    return F.min(F.when(F.col("through") - F.col("count") <= position, F.when(position < F.col("through"), F.col("value"))))
+    spans_it = position.between(F.col("through") - F.col("count"), F.col("through") - 1)
+    return F.min(F.when(spans_it, F.col("value")))

@@ -15,9 +15,6 @@ from kinscore.sources.scratch import materialize
 
 BLOCK = "_block"
 
-# A shuffled group is cut into 2**14 blocks of nearly equal size.
-SHUFFLE_BLOCK_BITS = 14
-
 
 def running_sums(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Column]
@@ -28,7 +25,7 @@ def running_sums(
     distribution, and are written once so that every later pass sees the same ones.
     """
     blocks = rows.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
-    return _sum_across_blocks(materialize(blocks), by, order, values)
+    return sum_across_blocks(materialize(blocks), by, order, values)
 
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -36,19 +33,10 @@ def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
     return running_sums(rows, by, order, {"place": F.lit(1)})
 
 
-def shuffled(rows: DataFrame, by: Sequence[str], key: str, seed: int) -> DataFrame:
-    """Like :func:`ranked`, in a random order that depends only on the seed, the group and the unique ``key``.
-
-    Reads ``rows`` twice.
-    """
-    draw = F.xxhash64(F.lit(seed), *by, key)
-    blocks = rows.withColumn(BLOCK, F.shiftright(draw, 64 - SHUFFLE_BLOCK_BITS))
-    return _sum_across_blocks(blocks, by, [draw, key], {"place": F.lit(1)})
-
-
-def _sum_across_blocks(
+def sum_across_blocks(
     blocks: DataFrame, by: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Column]
 ) -> DataFrame:
+    """:func:`running_sums` for rows that already have a ``BLOCK`` which never falls along ``order``."""
     keys = [*by, BLOCK]
     group = Window.partitionBy(*by).orderBy(BLOCK)
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)

@@ -49,7 +49,8 @@ TIER_MEASURES = ("active_days", "spend", "lines")
 def formula(measure: str, as_of: date | str, suffix: str = "") -> str:
     """A measure as SQL over the daily columns that end in ``suffix``. ``as_of`` is a date or a grouping column."""
     columns = {name: f"`{name}{suffix}`" for name in ("day", "gap_days", *_DAILY_TOTALS)}
-    return _LINE_FORMULAS[measure].format(as_of=f"DATE '{as_of}'" if isinstance(as_of, date) else f"`{as_of}`", **columns)
+    today = f"DATE '{as_of}'" if isinstance(as_of, date) else f"`{as_of}`"
+    return _LINE_FORMULAS[measure].format(as_of=today, **columns)
 
 
 def totals_behind(measures: Iterable[str]) -> list[str]:

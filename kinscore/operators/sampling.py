@@ -1,28 +1,38 @@
 """Random subsets with exact class counts.
 
-Rows need a 0/1 ``label`` and a ``customer_id`` that is unique within the ``by`` group. The same rows and seed give
-the same choice however the input is ordered or partitioned. Each operator reads the keys of its input more than
-once.
+Rows need a 0/1 ``label`` and a ``customer_id`` that is unique within the ``by`` group. Each row draws a number by
+hashing the seed with its keys, so the same rows and seed give the same choice however the input is ordered or
+partitioned. Every operator reads the keys of its input more than once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinscore.config import require
 from kinscore.functions.measures import exactly
-from kinscore.operators.joins import attach_summary
-from kinscore.operators.ranking import shuffled
+from kinscore.functions.predicates import holds
+from kinscore.operators.joins import attach_summary, broadcast_if_small
+from kinscore.operators.ranking import BLOCK, sum_across_blocks
+
+# The leading bits of a draw cut each label's rows into 2**14 consecutive blocks of nearly equal size.
+BLOCK_BITS = 14
+
+DRAW = "_draw"
 
 
 def stratified_split(rows: DataFrame, by: Sequence[str] = (), fraction: float = 0.2, seed: int = 27) -> DataFrame:
     """Add ``held_back``, true for ``fraction`` of each label's rows, rounded down."""
     require(0 <= fraction <= 1, f"the held-back fraction must lie in [0, 1], got {fraction}")
-    held_back = F.col("place") <= F.col("place_total") * exactly(fraction)
-    return _shuffle_labels(rows, by, seed).select(*rows.columns, held_back.alias("held_back"))
+    return _mark_lowest_draws(rows, by, seed, "held_back", lambda own, _: F.floor(own * exactly(fraction)))
+
+
+def undersample(rows: DataFrame, by: Sequence[str] = (), seed: int = 42) -> DataFrame:
+    """Add ``sampled``, true for all rows of the rarer label and equally many of the other; the rest are left over."""
+    return _mark_lowest_draws(rows, by, seed, "sampled", F.least)
 
 
 def stratified_folds(rows: DataFrame, by: Sequence[str] = (), folds: int = 2, seed: int = 42) -> DataFrame:
@@ -31,17 +41,39 @@ def stratified_folds(rows: DataFrame, by: Sequence[str] = (), folds: int = 2, se
     Label 0 is dealt from the first fold upwards and label 1 from the last downwards, so their odd rows even out.
     """
     require(folds >= 2, f"cross-validation needs at least two folds, got {folds}")
+    queued = sum_across_blocks(_with_draws(rows, by, seed), [*by, "label"], [DRAW], {"place": F.lit(1)})
     turn = F.when(F.col("label") == 0, F.col("place") - 1).otherwise(-F.col("place"))
-    return _shuffle_labels(rows, by, seed).select(*rows.columns, F.pmod(turn, F.lit(folds)).cast("int").alias("fold"))
+    return queued.select(*rows.columns, F.pmod(turn, folds).cast("int").alias("fold"))
 
 
-def undersample(rows: DataFrame, by: Sequence[str] = (), seed: int = 42) -> DataFrame:
-    """Add ``sampled``, true for all rows of the rarer label and equally many of the other; the rest are left over."""
-    label = F.col("label")
-    rarer = rows.groupBy(*by).agg(F.least(F.count_if(label == 0), F.count_if(label == 1)).alias("quota"))
-    drawn = attach_summary(_shuffle_labels(rows, by, seed), rarer, by)
-    return drawn.select(*rows.columns, (F.col("place") <= F.col("quota")).alias("sampled"))
+def _with_draws(rows: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """The hash of a last 64-bit input is one-to-one, so no two rows of a group and label draw the same number."""
+    draw = F.xxhash64(F.lit(seed), *by, "label", F.col("customer_id").cast("bigint"))
+    return rows.withColumns({DRAW: draw, BLOCK: F.shiftright(draw, 64 - BLOCK_BITS)})
 
 
-def _shuffle_labels(rows: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    return shuffled(rows, [*by, "label"], "customer_id", seed)
+def _mark_lowest_draws(
+    rows: DataFrame, by: Sequence[str], seed: int, name: str, quota: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Mark ``quota(rows of this label, rows of the other)`` rows of each label, without shuffling the rows.
+
+    Counting the blocks shows in which one the quota runs out. Only that block is sorted, to find the last draw in.
+    """
+    stratum, drawn = [*by, "label"], _with_draws(rows, by, seed)
+    own, both = (F.sum("count").over(Window.partitionBy(*keys)) for keys in (stratum, by))
+    before = F.sum("count").over(Window.partitionBy(*stratum).orderBy(BLOCK)) - F.col("count")
+    last_blocks = (
+        drawn.groupBy(*stratum, BLOCK)
+        .count()
+        .withColumn("needed", quota(own, both - own) - before)
+        .where(F.col("needed").between(1, F.col("count")))
+    )
+    last_draws = (
+        drawn.select(*stratum, BLOCK, DRAW)
+        .join(broadcast_if_small(last_blocks), [*stratum, BLOCK])
+        .withColumn("place", F.row_number().over(Window.partitionBy(*stratum, BLOCK).orderBy(DRAW)))
+        .where("place = needed")
+        .select(*stratum, F.col(DRAW).alias("_last_draw"))
+    )
+    marked = attach_summary(drawn, last_draws, stratum).withColumn(name, holds(F.col(DRAW) <= F.col("_last_draw")))
+    return marked.select(*rows.columns, name)

@@ -20,7 +20,7 @@ from kinscore.sources.warehouse import Warehouse
 def describable_audience(warehouse: Warehouse, spec: ScoringSpec) -> DataFrame:
     """The known and active audience customers with just the tenure and receipt features that the outlier rules read."""
     features, needed = spec.features, tested_columns(spec.outliers)
-    first, *others = blocks.general_block(features) + blocks.format_block(features)
+    first, *others = blocks.receipt_cells(features)
     cells = [first, *(cell for cell in others if set(cell.columns) & set(needed))]
     shopping = for_cohort(warehouse, warehouse.audience(spec.audience), blocks.receipt_features, features, cells)
     members = zero_fill(age_and_tenure(warehouse["customers"], features.as_of), ["tenure_days"])

@@ -47,12 +47,15 @@ def evaluate_holdout(rows: DataFrame, campaign: Campaign, spec: TrainingSpec, re
     scored = holdout_scores(rows, campaign, spec).withColumn("score", F.when(F.col("held_back"), F.col("score")))
     scored = materialize(scored.withColumn("prediction", metrics.prediction()))
     with reports.create() as version:
-        run_concurrently(rows.sparkSession, lambda name: version.write(REPORTS[name](scored, ["campaign_id"]), name), REPORTS)
+        for name, report in REPORTS.items():
+            version.write(report(scored, ["campaign_id"]), name)
     return attach_summary(scored, version.read("roc_auc").select("campaign_id", "auc"), ["campaign_id"])
 
 
-def out_of_fold_scores(rows: DataFrame, campaign: Campaign, spec: TrainingSpec, folds: int = 2, seed: int = 42) -> DataFrame:
-    """Cross-validated scores for a balanced sample, and the main model's for the rows left over, whose ``fold`` is null."""
+def out_of_fold_scores(
+    rows: DataFrame, campaign: Campaign, spec: TrainingSpec, folds: int = 2, seed: int = 42
+) -> DataFrame:
+    """Cross-validated scores for a balanced sample. The rows left over have no ``fold`` and get the main model's."""
     features = feature_names(spec.features)
     sample = materialize(undersample(rows.select(*KEYS, "label"), ["campaign_id"], seed).where("sampled"))
     dealt = stratified_folds(sample, ["campaign_id"], folds, seed).select(*KEYS, "fold")

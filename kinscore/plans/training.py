@@ -44,7 +44,8 @@ def train(run: Run, warehouse: Warehouse, campaigns: Sequence[Campaign], spec: T
         version.write(hold_back(rows, spec), partition_by=["campaign_id"])
 
     def fit(version: Version) -> None:
-        bundle, scores = fit_campaigns(data.read(), Encoding(data.read("regions"), data.read("fillers")), campaigns, spec)
+        encoding = Encoding(data.read("regions"), data.read("fillers"))
+        bundle, scores = fit_campaigns(data.read(), encoding, campaigns, spec)
         bundle.save(version)
         score_type = F.when(F.col("held_back"), HELD_BACK).otherwise(IN_SAMPLE)
         version.write(score_table(scores, campaigns, score_type, spec.features.as_of), "training_scores")

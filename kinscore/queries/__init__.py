@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of a Parquet warehouse, and returns a DataFrame.
 
 They run the operators and jobs with the parameters in :mod:`kinscore.queries.standard`. Whatever a query saves
-goes to a new folder under the session's shared folder. Where SQL can state a result, the DuckDB text stands in the
+goes under the session's shared folder. Where SQL can state a result, the DuckDB text stands in the
 ``*_sql`` module beside the query, and the tests compare the two.
 """

@@ -51,7 +51,9 @@ LINE_FORMULAS = {
 }
 
 
-def rfm(sales: str, keys: str = "customer_id", as_of: str = SCORING_AS_OF, lines: bool = False, suffix: str = "") -> str:
+def rfm(
+    sales: str, keys: str = "customer_id", as_of: str = SCORING_AS_OF, lines: bool = False, suffix: str = ""
+) -> str:
     """The measures of ``sales``, a FROM clause, for every key without a day of negative spend."""
     formulas = LINE_FORMULAS if lines else RECEIPT_FORMULAS
     return f"""

@@ -14,7 +14,15 @@ from kinscore.operators import blocks, catalogue, clustering, rfm
 from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.joins import join_dimension
 from kinscore.plans.incremental import DailyActivityTable, HistoryTable
-from kinscore.queries.standard import HOT_DRINKS, SCORING, SCORING_AS_OF, SCORING_MONTH, SCORING_WINDOW, for_audience
+from kinscore.queries.standard import (
+    HOT_DRINKS,
+    SCORING,
+    SCORING_AS_OF,
+    SCORING_MONTH,
+    SCORING_WINDOW,
+    for_audience,
+    output_folder,
+)
 from kinscore.sources.scratch import new_folder
 from kinscore.sources.warehouse import Warehouse
 from kinscore.streaming.landing import loads
@@ -39,7 +47,8 @@ def daily_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between consecutive shopping days, within each store format and overall."""
-    visits = main_receipts(Warehouse.from_folder(spark, data_dir)).select("customer_id", "store_format", "day").distinct()
+    sales = main_receipts(Warehouse.from_folder(spark, data_dir))
+    visits = sales.select("customer_id", "store_format", "day").distinct()
     slices = F.explode(F.array("store_format", F.lit("ALL"))).alias("slice")
     days = visits.repartition("customer_id").select("customer_id", slices, "day").distinct()
     return rfm.purchase_gaps(days, ["slice"])
@@ -53,7 +62,8 @@ def receipt_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen measures from lines for every customer in every mid-level category."""
     sales = product_lines(Warehouse.from_folder(spark, data_dir)).dropna(subset="cat_l1")
-    return rfm.rfm(rfm.customer_days(sales, ["cat_l1"], rfm.LINE_MEASURES), SCORING_AS_OF, ["cat_l1"], rfm.LINE_MEASURES)
+    days = rfm.customer_days(sales, ["cat_l1"], rfm.LINE_MEASURES)
+    return rfm.rfm(days, SCORING_AS_OF, ["cat_l1"], rfm.LINE_MEASURES)
 
 
 def tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +96,7 @@ def rfm_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = [date(2023, 8, 3) + timedelta(weeks=week) for week in range(11)]
     span = Period.covering(Period.before(as_of, SCORING_WINDOW.days) for as_of in dates)
     sales = main_receipts(Warehouse.from_folder(spark, data_dir), span)
-    history = HistoryTable(spark, new_folder(spark, "rfm_history"))
+    history = HistoryTable(spark, output_folder(spark, data_dir, "rfm_history"))
     history.replace_dates(dates, rfm.rfm_history(sales, dates, SCORING_WINDOW.days))
     return history.read()
 

@@ -69,7 +69,7 @@ DAILY_ACTIVITY = f"SELECT {_DAILY_TOTALS} FROM receipt_lines WHERE {VALID_SALE}
 
 DAILY_ACTIVITY_UPSERT = f"""
 SELECT {_DAILY_TOTALS},
-       max(CASE WHEN loaded_at < DATE '2023-09-12' THEN 1 WHEN loaded_at < DATE '2023-09-14' THEN 2 ELSE 3 END) AS last_load
+       max(1 + (loaded_at >= DATE '2023-09-12')::INT + (loaded_at >= DATE '2023-09-14')::INT) AS last_load
 FROM receipt_lines
 WHERE {VALID_SALE} AND ts IS NOT NULL
 GROUP BY ALL
@@ -78,7 +78,9 @@ GROUP BY ALL
 PURCHASE_GAPS = f"""
 SELECT *, lag(day) OVER (PARTITION BY customer_id, slice ORDER BY day) AS previous_day,
        (day - previous_day)::INT AS gap_days
-FROM (SELECT DISTINCT customer_id, unnest([store_format, 'ALL']) AS slice, day FROM {MAIN_RECEIPTS} WHERE {SCORING_WINDOW})
+FROM (
+    SELECT DISTINCT customer_id, unnest([store_format, 'ALL']) AS slice, day FROM {MAIN_RECEIPTS} WHERE {SCORING_WINDOW}
+)
 """
 
 RECEIPT_RFM = rfm(f"{MAIN_RECEIPTS} WHERE {SCORING_WINDOW}")

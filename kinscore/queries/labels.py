@@ -10,7 +10,7 @@ from kinscore.config import TOTALS, Campaign
 from kinscore.operators import labels
 from kinscore.operators.affinity import affinity, name_parts
 from kinscore.plans.training import save_labels
-from kinscore.queries.standard import HOT_DRINKS, LABELS, brand_campaigns, category_campaigns, new_dataset
+from kinscore.queries.standard import HOT_DRINKS, LABELS, brand_campaigns, category_campaigns, output
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
 
@@ -39,7 +39,8 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def maker_share_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label loyal rather than big buyers, by one maker's share of their hot drinks in two store formats."""
     campaign = Campaign(1, categories=("Hot drinks",), brands=("Drovanth",))
-    spec = replace(LABELS, measure="spend_share", store_formats=("MD", "MK"), category_column="cat_l1", brand_column="maker")
+    levels = {"category_column": "cat_l1", "brand_column": "maker"}
+    spec = replace(LABELS, measure="spend_share", store_formats=("MD", "MK"), **levels)
     labelled = labels.campaign_labels(Warehouse.from_folder(spark, data_dir), [campaign], spec, totals=["spend"])
     return name_parts(labelled, base="category", target="maker").drop("campaign_id")
 
@@ -49,7 +50,7 @@ def campaign_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_folder(spark, data_dir)
     campaigns = warehouse.campaigns()
     labelled = labels.campaign_labels(warehouse, campaigns, LABELS, totals=["spend"]).drop("spend_share")
-    with new_dataset(spark, "campaign_labels").create() as version:
+    with output(spark, data_dir, "campaign_labels").create() as version:
         return save_labels(version, labelled, campaigns)
 
 

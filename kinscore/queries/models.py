@@ -24,63 +24,69 @@ from kinscore.queries.standard import (
     TRAINING,
     brand_campaigns,
     category_campaigns,
-    new_dataset,
+    output,
+    output_folder,
 )
 from kinscore.sources.parameters import parameter_frame
-from kinscore.sources.scratch import materialize, new_folder
+from kinscore.sources.scratch import materialize
+from kinscore.sources.versions import VersionedDataset
 from kinscore.sources.warehouse import Warehouse
 
 FEATURES = feature_names(TRAINING.features)
 TRAINING_SCORE_COLUMNS = ("campaign_id", "customer_id", "label", "held_back", "score", "calibrated_score")
+HOLDOUT_SCHEMA = "customer_id bigint, label int, held_back boolean, score double"
 MOST_TREES = 400
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw receipts, train a calibrated model for every campaign, score the audience and publish the scores."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return Job(warehouse.campaigns(), TRAINING, SCORING).run(warehouse, new_folder(spark, "runs")).export()
+    job = Job(warehouse.campaigns(), TRAINING, SCORING)
+    return job.run(warehouse, output_folder(spark, data_dir, "all_campaigns")).export()
 
 
 def train_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the brand campaigns' models, and return their scores of the training cohorts."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    result = Job(brand_campaigns(warehouse), TRAINING).run(warehouse, new_folder(spark, "runs"))
+    result = Job(brand_campaigns(warehouse), TRAINING).run(warehouse, output_folder(spark, data_dir, "brands"))
     return result.training_scores().select(*TRAINING_SCORE_COLUMNS)
 
 
 def train_category_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the category campaigns' models, and return their scores of the training cohorts."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    result = Job(category_campaigns(warehouse), TRAINING).run(warehouse, new_folder(spark, "runs"))
+    result = Job(category_campaigns(warehouse), TRAINING).run(warehouse, output_folder(spark, data_dir, "categories"))
     return result.training_scores().select(*TRAINING_SCORE_COLUMNS)
 
 
 def score_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the brand campaigns in one job, then score the audience in another, from the saved models alone."""
-    warehouse, output = Warehouse.from_folder(spark, data_dir), new_folder(spark, "runs")
+    warehouse, folder = Warehouse.from_folder(spark, data_dir), output_folder(spark, data_dir, "brand_scores")
     campaigns = brand_campaigns(warehouse)
-    Job(campaigns, training=TRAINING).run(warehouse, output)
-    return Job(campaigns, scoring=SCORING).run(warehouse, output).scores()
+    Job(campaigns, training=TRAINING).run(warehouse, folder)
+    return Job(campaigns, scoring=SCORING).run(warehouse, folder).scores()
 
 
 def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's scores from a freshly fitted model, beside those from its saved and reloaded state."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     fitted = fit_hot_drinks(warehouse)
-    loaded = save_and_load(spark, fitted)
+    loaded = save_and_load(fitted, output(spark, data_dir, "hot_drinks_model"))
     raw = materialize(scoring.audience_features(warehouse, [HOT_DRINKS], SCORING))
     matrix = loaded.encoding.apply(raw, SCORING.features)
     before = fitted.score(fitted.encoding.apply(raw, SCORING.features)).drop("campaign_id")
     after = loaded.score(matrix).drop("campaign_id").toDF("customer_id", "loaded_score", "loaded_calibrated_score")
-    return matrix.select("customer_id", "region_code", "segment_md").join(before, "customer_id").join(after, "customer_id")
+    codes = matrix.select("customer_id", "region_code", "segment_md")
+    return codes.join(before, "customer_id").join(after, "customer_id")
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the model on a held-back fifth, saving its confusion matrix, classification report and ROC curve."""
     rows = hot_drinks_rows(spark, data_dir)
     if too_few(rows):
-        return no_rows(spark, "customer_id bigint, label int, held_back boolean, score double, prediction int, auc double")
-    return evaluation.evaluate_holdout(rows, HOT_DRINKS, TRAINING, new_dataset(spark, "evaluation")).drop("campaign_id")
+        return no_rows(spark, f"{HOLDOUT_SCHEMA}, prediction int, auc double")
+    reports = output(spark, data_dir, "evaluation")
+    return evaluation.evaluate_holdout(rows, HOT_DRINKS, TRAINING, reports).drop("campaign_id")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def out_of_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     later = campaign_labels(warehouse, [HOT_DRINKS], replace(LABELS, period=FOLLOWING_MONTH), totals=["spend"])
     rows = evaluation.with_later_labels(labelled_matrix(warehouse, [HOT_DRINKS])[0], later)
     if too_few(rows, minimum=2):
-        return no_rows(spark, "customer_id bigint, label int, held_back boolean, score double")
+        return no_rows(spark, HOLDOUT_SCHEMA)
     return evaluation.holdout_scores(rows, HOT_DRINKS, TRAINING).drop("campaign_id")
 
 
@@ -127,8 +133,7 @@ def fit_hot_drinks(warehouse: Warehouse) -> ModelBundle:
     return training.fit_campaigns(materialize(training.hold_back(rows, TRAINING)), encoding, [HOT_DRINKS], TRAINING)[0]
 
 
-def save_and_load(spark: SparkSession, bundle: ModelBundle) -> ModelBundle:
-    models = new_dataset(spark, "models")
+def save_and_load(bundle: ModelBundle, models: VersionedDataset) -> ModelBundle:
     with models.create() as version:
         bundle.save(version)
     return ModelBundle.load(models.version(), bundle.campaigns)

@@ -15,7 +15,7 @@ from kinscore.plans import audience
 from kinscore.plans.scoring import save_filtered
 from kinscore.queries.features import main_receipts
 from kinscore.queries.profiles import scoring_data
-from kinscore.queries.standard import LOG_NORMAL_OUTLIERS, SCORING, SCORING_AS_OF, new_dataset
+from kinscore.queries.standard import LOG_NORMAL_OUTLIERS, SCORING, SCORING_AS_OF, output
 from kinscore.session import run_concurrently
 from kinscore.sources.scratch import materialize, staging
 from kinscore.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ from kinscore.sources.warehouse import Warehouse
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each campaign's scoring features without new members and unusual spenders, and return the tested values."""
-    with staging(spark), new_dataset(spark, "filtered").create() as version:
+    with staging(spark), output(spark, data_dir, "filtered").create() as version:
         save_filtered(version, materialize(scoring_data(spark, data_dir)), SCORING.outliers)
     return version.read().select("campaign_id", "customer_id", *outliers.tested_columns(SCORING.outliers))
 

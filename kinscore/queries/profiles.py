@@ -12,7 +12,7 @@ from kinscore.operators.cohorts import customer_list, for_cohort, of_cohort
 from kinscore.operators.labels import campaign_labels
 from kinscore.operators.matrix import Encoding, feature_names
 from kinscore.plans import scoring, training
-from kinscore.queries.standard import SCORING, TRAINING, for_audience, new_dataset
+from kinscore.queries.standard import SCORING, TRAINING, for_audience, output
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
 
@@ -40,21 +40,23 @@ def segment_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_folder(spark, data_dir)
     segments = materialize(profile.segment_pivot(warehouse))
     learned = encoding.spare_codes(of_cohort(segments, warehouse["eligible"]), profile.segment_columns())
-    fillers = new_dataset(spark, "segment_fillers").save(learned)
+    fillers = output(spark, data_dir, "segment_fillers").save(learned)
     known = of_cohort(customer_list(warehouse["customers"]), warehouse["audience"])
     return encoding.impute_segments(profile.with_segments(known, segments), fillers)
 
 
 def frequency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the dictionary of the eligible customers' 100 most common home regions."""
-    return _saved_region_codes(Warehouse.from_folder(spark, data_dir), coverage=1.0).withColumnRenamed("code", "region_code")
+    dictionary = _region_codes(Warehouse.from_folder(spark, data_dir), coverage=1.0)
+    return output(spark, data_dir, "region_codes").save(dictionary).withColumnRenamed("code", "region_code")
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's home regions in the codes of a saved dictionary that is cut at 80% coverage."""
     warehouse = Warehouse.from_folder(spark, data_dir)
+    saved = output(spark, data_dir, "common_region_codes").save(_region_codes(warehouse, coverage=0.8))
     regions = for_audience(warehouse, profile.customer_profile, SCORING.features).select("customer_id", "region")
-    return encoding.frequency_encode(regions, _saved_region_codes(warehouse, coverage=0.8), "region")
+    return encoding.frequency_encode(regions, saved, "region")
 
 
 def training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +86,6 @@ def labelled_matrix(warehouse: Warehouse, campaigns: Sequence[Campaign]) -> tupl
     return training.training_set(warehouse, labels, campaigns, TRAINING)
 
 
-def _saved_region_codes(warehouse: Warehouse, coverage: float) -> DataFrame:
+def _region_codes(warehouse: Warehouse, coverage: float) -> DataFrame:
     population = for_cohort(warehouse, warehouse["eligible"], profile.customer_profile, TRAINING.features)
-    return new_dataset(warehouse.spark, "region_codes").save(encoding.frequency_codes(population, "region", coverage=coverage))
+    return encoding.frequency_codes(population, "region", coverage=coverage)

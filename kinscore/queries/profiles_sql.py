@@ -35,14 +35,18 @@ def profiles(as_of: str) -> str:
     )"""
 
 
-_HIGHEST_CODES = ", ".join(f"max(segment) FILTER (store_format = '{name.upper()}') AS segment_{name}" for name in _FORMATS)
+_HIGHEST_CODES = ", ".join(
+    f"max(segment) FILTER (store_format = '{name.upper()}') AS segment_{name}" for name in _FORMATS
+)
 _SEGMENTS = f"""(
     SELECT customer_id, {_HIGHEST_CODES}, true AS segmented
     FROM segments JOIN customers USING (external_id)
     GROUP BY customer_id
 )"""
 _FILLERS = ", ".join(f"max(segment_{name}) + 1 AS filler_{name}" for name in _FORMATS)
-_FILLED = ", ".join(f"coalesce(segment_{name}, if(segmented, filler_{name}, 0), 0) AS segment_{name}" for name in _FORMATS)
+_FILLED = ", ".join(
+    f"coalesce(segment_{name}, if(segmented, filler_{name}, 0), 0) AS segment_{name}" for name in _FORMATS
+)
 
 HOME_REGION = f"SELECT * FROM {_home_regions(SCORING_AS_OF)} WHERE {IN_AUDIENCE}"
 

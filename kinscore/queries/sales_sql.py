@@ -109,7 +109,7 @@ SELECT customer_id, receipt_id, amount, day, store_format FROM {MAIN_RECEIPTS} W
 PERIOD_SPINE = f"""
 WITH spine AS (
     SELECT period_days, region, DATE '2023-06-12' + unnest(range(0, 92, period_days))::INT AS period_start
-    FROM (SELECT region, unnest([1, 7]) AS period_days FROM (SELECT DISTINCT region FROM stores WHERE region IS NOT NULL))
+    FROM (SELECT DISTINCT region, unnest([1, 7]) AS period_days FROM stores WHERE region IS NOT NULL)
 ), sales AS (
     SELECT * FROM receipts JOIN stores USING (store_id) WHERE {VALID_SALE} AND {TRAINING_WINDOW}
 )

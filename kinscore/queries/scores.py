@@ -13,8 +13,9 @@ from kinscore.operators.calibration import apply_calibration, fit_calibration
 from kinscore.operators.scores import latest_runs
 from kinscore.plans import archive
 from kinscore.plans.incremental import CurrentScoresTable
-from kinscore.queries.standard import LABELS, SCORING_WINDOW, brand_campaigns, new_dataset
+from kinscore.queries.standard import LABELS, SCORING_WINDOW, brand_campaigns, output
 from kinscore.sources.scratch import new_folder
+from kinscore.sources.versions import VersionedDataset
 from kinscore.sources.warehouse import Warehouse
 
 RUN = ["campaign_id", "as_of"]
@@ -68,14 +69,15 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save every run's monotone map from score to observed rate, and apply it to the run's distinct scores."""
     scores = _scores(spark, data_dir)
-    saved = new_dataset(spark, "calibration").save(fit_calibration(scores, RUN))
+    saved = output(spark, data_dir, "calibration").save(fit_calibration(scores, RUN))
     return apply_calibration(metrics.score_counts(scores, RUN), saved, RUN)
 
 
 def export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all campaigns' latest scores, calibrated and tagged, as the whole content of the export."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return new_dataset(spark, "export").save(archive.calibrated_export(warehouse["past_scores"], warehouse.campaigns()))
+    export = archive.calibrated_export(warehouse["past_scores"], warehouse.campaigns())
+    return output(spark, data_dir, "export").save(export)
 
 
 def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each date's scores as a version, and show what changed from the oldest to the latest."""
-    scores, snapshots = _scores(spark, data_dir), new_dataset(spark, "score_snapshots")
+    scores, snapshots = _scores(spark, data_dir), VersionedDataset(spark, new_folder(spark, "score_snapshots"))
     names = archive.save_as_versions(scores, snapshots)
     if not names:
         return archive.score_changes(scores, scores)

@@ -3,8 +3,12 @@
 from kinscore.queries.common_sql import IN_AUDIENCE, PRODUCT_LINES, SCORING_WINDOW
 
 _RUN = "campaign_id, as_of"
-_LABELLED = "(SELECT *, (score > 0.5)::INT AS predicted FROM past_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1)"
-_POINTS = f"(SELECT {_RUN}, score, count(*) AS customers, sum(label)::BIGINT AS positives FROM {_LABELLED} GROUP BY ALL)"
+_LABELLED = """(
+    SELECT *, (score > 0.5)::INT AS predicted FROM past_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1
+)"""
+_POINTS = f"""(
+    SELECT {_RUN}, score, count(*) AS customers, sum(label)::BIGINT AS positives FROM {_LABELLED} GROUP BY ALL
+)"""
 
 LATEST_RUNS = """(
     SELECT * FROM past_scores QUALIFY as_of = max(as_of) OVER (PARTITION BY campaign_id) AND score BETWEEN 0 AND 1
@@ -18,7 +22,8 @@ CAMPAIGN_TAGS = """
 CONFUSION_MATRIX = " UNION ALL ".join(
     f"""
     SELECT {_RUN}, {label} AS label, {predicted} AS prediction,
-           count(*) FILTER (scored.label = {label} AND predicted = {predicted}) AS customers, customers / count(*) AS share
+           count(*) FILTER (scored.label = {label} AND predicted = {predicted}) AS customers,
+           customers / count(*) AS share
     FROM {_LABELLED} scored
     GROUP BY {_RUN}
     """

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinscore.config import BoostingSpec, Campaign, FeatureSpec, LabelSpec, OutlierSpec, Period, ScoringSpec, TrainingSpec
+from kinscore.config import (
+    BoostingSpec,
+    Campaign,
+    FeatureSpec,
+    LabelSpec,
+    OutlierSpec,
+    Period,
+    ScoringSpec,
+    TrainingSpec,
+)
 from kinscore.operators.cohorts import for_cohort
-from kinscore.sources.scratch import new_folder
+from kinscore.sources.scratch import shared_folder
 from kinscore.sources.versions import VersionedDataset
 from kinscore.sources.warehouse import Warehouse
 
@@ -47,8 +57,13 @@ def category_campaigns(warehouse: Warehouse) -> list[Campaign]:
     return [campaign for campaign in warehouse.campaigns() if not campaign.brand_mode]
 
 
-def new_dataset(spark: SparkSession, purpose: str) -> VersionedDataset:
-    return VersionedDataset(spark, new_folder(spark, purpose))
+def output_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """Where a query saves. It is the same every time for one warehouse, so each run succeeds the one before."""
+    return f"{shared_folder(spark)}/kinscore-{sha256(str(data_dir).encode()).hexdigest()[:12]}/{purpose}"
+
+
+def output(spark: SparkSession, data_dir: str, purpose: str) -> VersionedDataset:
+    return VersionedDataset(spark, output_folder(spark, data_dir, purpose))
 
 
 def for_audience(warehouse: Warehouse, describe: Callable[..., DataFrame], *arguments: Any) -> DataFrame:

@@ -24,7 +24,7 @@ from kinscore.queries.standard import (
     SCORING_WINDOW,
     TRAINING,
     TRAINING_WINDOW,
-    new_dataset,
+    output,
 )
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the eligible customers' receipts, then replace that extract with the audience's."""
-    warehouse, staged = Warehouse.from_folder(spark, data_dir), new_dataset(spark, "cohort_receipts")
+    warehouse, staged = Warehouse.from_folder(spark, data_dir), output(spark, data_dir, "staged_receipts")
     staged.save(extracts.cohort_receipts(warehouse, warehouse["eligible"], TRAINING_WINDOW))
     staged.save(extracts.cohort_receipts(warehouse, warehouse["audience"], SCORING_WINDOW))
     return staged.read()
@@ -50,7 +50,8 @@ def time_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring window's sales receipts at stores of the main formats."""
-    return features.main_receipts(Warehouse.from_folder(spark, data_dir)).select(*extracts.RECEIPT_COLUMNS, "store_format")
+    receipts = features.main_receipts(Warehouse.from_folder(spark, data_dir))
+    return receipts.select(*extracts.RECEIPT_COLUMNS, "store_format")
 
 
 def category_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,8 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's latest archived scores with their type, date and the campaign's texts."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     campaigns = warehouse.campaigns()
-    latest = scores.latest_runs(warehouse["past_scores"], campaigns).select("campaign_id", "customer_id", "score", "as_of")
+    archive = warehouse["past_scores"].select("campaign_id", "customer_id", "score", "as_of")
+    latest = scores.latest_runs(archive, campaigns)
     return scores.score_table(latest, campaigns, scores.PREDICTED, F.col("as_of"))
 
 

@@ -17,6 +17,7 @@ from kinscore.queries.standard import (
     SCORING_EVERYONE,
     SCORING_WINDOW,
     brand_campaigns,
+    output,
 )
 from kinscore.sources.scratch import materialize, new_folder
 from kinscore.sources.warehouse import Warehouse
@@ -55,10 +56,11 @@ def stream_brand_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_audience_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers as they join the audience. Anyone may join, so all known customers are described beforehand."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    bundle = save_and_load(spark, fit_hot_drinks(warehouse))
+    bundle = save_and_load(fit_hot_drinks(warehouse), output(spark, data_dir, "streaming_model"))
     prepared = materialize(scoring_data(warehouse, [HOT_DRINKS], SCORING_EVERYONE, bundle.encoding))
     job = jobs.AudienceScores(new_folder(spark, "audience_scores"), bundle, prepared, SCORING.outliers.min_tenure_days)
-    replay(warehouse["audience"].randomSplit([1.0, 1.0, 1.0], seed=42), new_folder(spark, "landing"), "audience", job.writer)
+    deliveries = warehouse["audience"].randomSplit([1.0, 1.0, 1.0], seed=42)
+    replay(deliveries, new_folder(spark, "landing"), "audience", job.writer)
     return job.read().drop("campaign_id")
 
 

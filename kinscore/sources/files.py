@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
@@ -14,35 +15,30 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._jvm_path(self.path)
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def subfolders(self, holding: str) -> list[str]:
-        """The names of the direct subfolders that hold a file of the given name."""
-        matches = self._fs.globStatus(self._child(f"*/{holding}")) or []
-        return [match.getPath().getParent().getName() for match in matches]
+    def names(self) -> list[str]:
+        """The sorted names of what the folder holds, fetched from the JVM in one piece. A missing folder is empty."""
+        if not self._fs.exists(self._root):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def create_file(self, name: str, content: bytes = b"") -> None:
         """Write a new file. Fails if it exists."""
-        stream = self._fs.create(self._child(name), False)
-        try:
+        with closing(self._fs.create(self._hadoop_path(self._root, name), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def create_json(self, name: str, value: Any) -> None:
         self.create_file(name, json.dumps(value, indent=1).encode())
 
     def read_json(self, name: str) -> Any:
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._hadoop_path(self._root, name))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def _child(self, name: str) -> Any:
-        return self._jvm_path(self._root, name)
 
 
 class ScratchFolder(Folder):

@@ -1,8 +1,9 @@
 """Datasets that keep every version.
 
-A dataset is a folder with one subfolder per version, named ``<sequence>-<name>``. A version counts only once its
-marker file exists, which is written last. Readers therefore see the previous version or the next one, never a
-mixture, and replacing a dataset deletes nothing. Each dataset expects one writer at a time.
+A dataset is a folder with one subfolder per version, named ``<sequence>-<name>``. A version counts only once a
+marker of that name lies in the dataset's ``_finished`` folder, and the marker is written last. Readers therefore
+see the previous version or the next one, never a mixture, and replacing a dataset deletes nothing. Each dataset
+expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from kinscore.config import require
 from kinscore.sources.files import Folder
 from kinscore.sources.scratch import read_parquet, write_parquet
 
-STARTED = "_STARTED"
-FINISHED = "_FINISHED"
+STARTED = "_started"
+FINISHED = "_finished"
 DETAILS = "_details.json"
 MAIN_PART = "rows"
 
@@ -55,9 +56,13 @@ class Version:
     sequence: int
     name: str
 
+    @property
+    def folder_name(self) -> str:
+        return f"{self.sequence:08d}-{self.name}"
+
     @property
     def path(self) -> str:
-        return f"{self.dataset_path}/{self.sequence:08d}-{self.name}"
+        return f"{self.dataset_path}/{self.folder_name}"
 
     @cached_property
     def details(self) -> dict[str, Any]:
@@ -93,10 +98,11 @@ class VersionedDataset:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._finished = Folder(spark, f"{self.path}/{FINISHED}")
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return self._marked(FINISHED)
+        return self._listed_in(self._finished)
 
     def find(self, name: str) -> Version | None:
         return next((version for version in self.versions() if version.name == name), None)
@@ -119,20 +125,20 @@ class VersionedDataset:
         name = check_version_name(name or new_version_name())
         if self.find(name):
             raise VersionExists(f"{self.path} already has a version {name!r}")
-        sequence = 1 + max((version.sequence for version in self._marked(STARTED)), default=0)
+        sequence = 1 + max((version.sequence for version in self._listed_in(self._folder)), default=0)
         version = Version(self.spark, self.path, sequence, name)
         version.details = {"schemas": {}}
         folder = Folder(self.spark, version.path)
         folder.create_file(STARTED)
         yield version
         folder.create_json(DETAILS, version.details)
-        folder.create_file(FINISHED)
+        self._finished.create_file(version.folder_name)
 
     def save(self, frame: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``frame`` the dataset's content, and return it as read back."""
         with self.create(name) as version:
             return version.write(frame, partition_by=partition_by)
 
-    def _marked(self, marker: str) -> list[Version]:
-        folders = (name.partition("-") for name in sorted(self._folder.subfolders(holding=marker)))
-        return [Version(self.spark, self.path, int(sequence), name) for sequence, _, name in folders]
+    def _listed_in(self, folder: Folder) -> list[Version]:
+        matches = (re.fullmatch(r"(\d+)-(.+)", name) for name in folder.names())
+        return [Version(self.spark, self.path, int(match[1]), match[2]) for match in matches if match]

@@ -35,6 +35,7 @@ class Warehouse:
         self._day_column = day_column
         self._whole_amounts = whole_amounts
         self._tables: dict[str, DataFrame] = {}
+        self._audiences: dict[str, DataFrame] = {}
 
     @staticmethod
     def from_folder(spark: SparkSession, folder: str, **options) -> Warehouse:
@@ -66,10 +67,10 @@ class Warehouse:
         return [Campaign(**row.asDict()) for row in rows]
 
     def audience(self, source: str = "audience") -> DataFrame:
-        """The ``customer_id`` column of a table or of SQL text, repeats and nulls included."""
-        source = source.strip()
-        rows = self._read(source) if re.fullmatch(r"[\w.]+", source) else self.query(source.rstrip(";"))
-        return conform(rows, SCHEMAS["audience"], "audience")
+        """The ``customer_id`` column of a warehouse table, a catalog table or SQL text, with repeats and nulls."""
+        if source not in self._audiences:
+            self._audiences[source] = self._load_audience(source.strip().rstrip(";"))
+        return self._audiences[source]
 
     def query(self, sql: str) -> DataFrame:
         """Run SQL in which the source tables go by their own names, without touching the session's views."""
@@ -80,6 +81,15 @@ class Warehouse:
         body = sql.replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {bindings} SELECT * FROM ({body}\n)", **tables)
 
+    def _load_audience(self, source: str) -> DataFrame:
+        if not re.fullmatch(r"[\w.]+", source):
+            rows = self.query(source)
+        elif source not in SCHEMAS and self.spark.catalog.tableExists(source):
+            rows = self.spark.table(source)
+        else:
+            rows = self._read(source)
+        return conform(rows, SCHEMAS["audience"], "audience")
+
     def _load(self, name: str) -> DataFrame:
         stored, schema = self._read(name), SCHEMAS[name]
         if name not in FACT_TABLES:

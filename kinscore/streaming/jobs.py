@@ -130,7 +130,8 @@ class CampaignAffinity:
         self._totals = KeyedTable(warehouse.spark, f"{folder}/totals", KEYS)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        sales = campaign_sales(lines, self._warehouse["stores"], self._warehouse["products"], self._campaigns, self._spec)
+        stores, products = self._warehouse["stores"], self._warehouse["products"]
+        sales = campaign_sales(lines, stores, products, self._campaigns, self._spec)
         totals = running_totals(sales, KEYS, affinity_parts(self._spec))
         return _resumable(totals, self._folder, "update").foreachBatch(self._store)
 

@@ -36,7 +36,9 @@ def loads(facts: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
     return [facts.where(start & ~end) for start, end in zip(arrived_since, arrived_since[1:])]
 
 
-def replay(deliveries: Iterable[DataFrame], folder: str, table: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(
+    deliveries: Iterable[DataFrame], folder: str, table: str, job: Callable[[DataFrame], DataStreamWriter]
+) -> None:
     """Feed stored history through a streaming job, which is stopped and started afresh for every delivery."""
     for delivery in deliveries:
         delivery.write.parquet(folder, mode="append")

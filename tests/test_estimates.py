@@ -26,13 +26,15 @@ def exact(folders, source):
 
 def assert_near_rank(estimate, values, fraction, tolerance):
     values, last = sorted(values), len(values) - 1
-    assert values[math.floor((fraction - tolerance) * last)] <= estimate <= values[math.ceil((fraction + tolerance) * last)]
+    lowest, highest = math.floor((fraction - tolerance) * last), math.ceil((fraction + tolerance) * last)
+    assert values[lowest] <= estimate <= values[highest]
 
 
 @on_all_sources
 @pytest.mark.parametrize("query", [labels.approx_label_threshold])
 def test_thresholds_are_within_a_point_of_rank(result, exact):
-    spends = dict(list(exact(f"SELECT * FROM ({CAMPAIGN_LABELS}) WHERE spend_target > 0").groupby("campaign_id").spend_target))
+    buyers = exact(f"SELECT * FROM ({CAMPAIGN_LABELS}) WHERE spend_target > 0")
+    spends = dict(list(buyers.groupby("campaign_id").spend_target))
     assert result.num_rows == 9 * len(spends)
     for row in result.to_pandas().itertuples():
         values = spends[row.campaign_id]
@@ -49,14 +51,15 @@ def test_quartiles_are_within_half_a_point_of_rank(result, exact):
         assert_near_rank(row.q1, population[row.feature], 0.25, 0.005)
         assert_near_rank(row.q3, population[row.feature], 0.75, 0.005)
         reach = (1.5 if row.feature == "active_days" else 2) * (row.q3 - row.q1)
-        assert (row.customers, row.lower_bound, row.upper_bound) == (len(population), round(row.q1 - reach), round(row.q3 + reach))
+        assert (row.lower_bound, row.upper_bound) == (round(row.q1 - reach), round(row.q3 + reach))
+        assert row.customers == len(population)
 
 
 @on_all_sources
 @pytest.mark.parametrize("query", [scores.approx_roc_auc])
 def test_auc_limits_enclose_the_exact_value(result, exact):
     truth = exact(ROC_AUC)
-    both = result.to_pandas().merge(truth, on=["campaign_id", "as_of", "positives", "negatives"], suffixes=("", "_true"))
+    both = result.to_pandas().merge(truth.rename(columns={"auc": "auc_true"}))
     assert len(both) == len(truth) == result.num_rows
     assert both.auc.isna().equals(both.auc_true.isna())
     for row in both.dropna().itertuples():
@@ -68,7 +71,8 @@ def test_auc_limits_enclose_the_exact_value(result, exact):
 @pytest.mark.parametrize("query", [sales.approx_brand_reach])
 def test_reach_is_within_a_few_percent(result, exact):
     truth = exact(f"""
-        SELECT level, name, count(*) AS lines, count(DISTINCT customer_id) AS buyers, count(DISTINCT receipt_id) AS receipts
+        SELECT level, name, count(*) AS lines, count(DISTINCT customer_id) AS buyers,
+               count(DISTINCT receipt_id) AS receipts
         FROM (UNPIVOT {PRODUCT_LINES} ON {", ".join(market.REACH_LEVELS)} INTO NAME level VALUE name)
         WHERE {TRAINING_WINDOW}
         GROUP BY ALL
@@ -84,7 +88,8 @@ def test_reach_is_within_a_few_percent(result, exact):
 def test_reach_depends_on_neither_repeats_nor_order(spark, folders):
     warehouse = Warehouse.from_folder(spark, folders["sample"])
     lines = valid_sales(warehouse["receipt_lines"])
-    once, twice = (market.approx_reach(rows, warehouse["products"]) for rows in (lines, lines.union(lines).repartition(7)))
+    repeated = lines.union(lines).repartition(7)
+    once, twice = (market.approx_reach(rows, warehouse["products"]) for rows in (lines, repeated))
     assert rows_of(once.drop("lines")) == rows_of(twice.drop("lines"))
 
 
@@ -116,7 +121,8 @@ def test_segments_are_compact_and_numbered_by_spend(result, exact):
 def test_no_segment_is_empty_when_there_are_few_distinct_points(spark):
     spends = {"one": [5] * 4, "three": [1, 1, 2, 3], "heap": [1] * 500 + [1.01, 1.02, 1.03, 1.04, 1.05, 9e9]}
     rows = [(n, name, 3, 2, float(spend)) for name, values in spends.items() for n, spend in enumerate(values)]
-    measures = parameter_frame(spark, rows, "customer_id int, store_format string, recency_days int, active_days int, spend double")
+    schema = "customer_id int, store_format string, recency_days int, active_days int, spend double"
+    measures = parameter_frame(spark, rows, schema)
     segments = clustering.refit_segments(measures, [*spends, "absent"]).toPandas().merge(measures.toPandas())
     assert len(segments) == len(rows)
     for _, members in segments.groupby("store_format"):

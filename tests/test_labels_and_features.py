@@ -62,7 +62,8 @@ def test_a_refund_day_voids_a_category_but_not_a_price_tier_and_counts_do_not_wr
     warehouse = warehouse_of(receipt_lines=lines, products=[coffee])
     cells = blocks.category_block(FEATURES) + blocks.price_block(FEATURES)
     block = blocks.line_features(warehouse, FEATURES, cells, {1: ["Coffee"]})
-    assert rows_of(block, "customer_id", "lines_gr1_3m", "spend_gr1_2_3m", "spend_gr1_1_3m") == [(1, 300, 300, 0), (2, 0, 5, 0)]
+    columns = ["customer_id", "lines_gr1_3m", "spend_gr1_2_3m", "spend_gr1_1_3m"]
+    assert rows_of(block, *columns) == [(1, 300, 300, 0), (2, 0, 5, 0)]
 
 
 def test_windows_with_the_same_name_are_refused(spark):
@@ -85,7 +86,8 @@ def test_the_home_region_ignores_the_future_unless_open_ended(warehouse_of):
 def test_rare_and_unseen_regions_share_the_first_unused_code(spark, coverage, codes):
     training = parameter_frame(spark, [("A",)] * 5 + [("B",)] * 3 + [(None,)] * 2, "region string")
     audience = parameter_frame(spark, [(None,), ("A",), ("B",), ("unseen",)], "region string")
-    encoded = encoding.frequency_encode(audience, encoding.frequency_codes(training, "region", coverage=coverage), "region")
+    dictionary = encoding.frequency_codes(training, "region", coverage=coverage)
+    encoded = encoding.frequency_encode(audience, dictionary, "region")
     assert [code for _, code in rows_of(encoded, "region", "region_code")] == codes
 
 

@@ -68,7 +68,8 @@ def test_quantiles_of_large_groups_are_exact_although_only_a_sliver_is_sorted(sp
 
 @pytest.mark.usefixtures("as_if_large")
 def test_running_sums_equal_a_plain_window(spark):
-    rows = spark.range(3_000).selectExpr("if(id < 2500, 0, id % 40) AS run", "hash(id) % 5 AS score", "id", "id % 7 AS n")
+    columns = ["if(id < 2500, 0, id % 40) AS run", "hash(id) % 5 AS score", "id", "id % 7 AS n"]
+    rows = spark.range(3_000).selectExpr(*columns)
     order = [F.desc("score"), "id"]
     run = Window.partitionBy("run")
     expected = rows.withColumns({"sum": F.sum("n").over(run.orderBy(*order)), "sum_total": F.sum("n").over(run)})
@@ -79,7 +80,8 @@ def test_running_sums_equal_a_plain_window(spark):
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
 def test_a_sharded_join_spreads_a_heavy_key_and_loses_nothing(spark, monkeypatch, payload):
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
-    rows = spark.range(0, 6_000, numPartitions=40).selectExpr("if(id % 2 = 0, 7, nullif(id, 1)) AS key", f"{payload} AS n")
+    ids = spark.range(0, 6_000, numPartitions=40)
+    rows = ids.selectExpr("if(id % 2 = 0, 7, nullif(id, 1)) AS key", f"{payload} AS n")
     lookup = spark.range(5_000).selectExpr("id AS key", "id * 2 AS twice")
     joined = joins.sharded_join(rows, lookup, "key", "inner")
     assert rows_of(joined) == rows_of(rows.join(lookup, "key"))

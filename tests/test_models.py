@@ -20,7 +20,7 @@ def on_sample(query):
 
 @pytest.fixture(scope="module")
 def truth(folders):
-    statements = {"training": TRAINING_DATA, "scoring": SCORING_DATA, "kept": REMOVE_OUTLIERS, "labels": CAMPAIGN_LABELS}
+    statements = dict(training=TRAINING_DATA, scoring=SCORING_DATA, kept=REMOVE_OUTLIERS, labels=CAMPAIGN_LABELS)
     tables = {name: run_sql(sql, folders["sample"]).to_pandas() for name, sql in statements.items()}
     return lambda name, *campaigns: tables[name][tables[name].campaign_id.isin(campaigns or [101])]
 
@@ -115,7 +115,8 @@ def test_out_of_time_labels_come_from_the_following_month(rows, truth, folders):
     later = CAMPAIGN_LABELS.replace("2023-09-12", "2023-10-13").replace("2023-06-12", "2023-09-12")
     heavy = run_sql(f"SELECT customer_id FROM ({later}) WHERE campaign_id = 101 AND label = 1", folders["sample"])
     cohort = truth("training")
-    assert_same_members(rows, cohort.assign(label=cohort.customer_id.isin(heavy["customer_id"].to_pylist()).astype(int)))
+    later_labels = cohort.customer_id.isin(heavy["customer_id"].to_pylist()).astype(int)
+    assert_same_members(rows, cohort.assign(label=later_labels))
     assert auc(rows[rows.held_back]) >= 0.62
 
 

@@ -20,7 +20,8 @@ def test_each_campaign_has_its_own_quartile_fence_rounded_half_to_even(spark):
 def test_the_daily_ceiling_follows_from_spend_whatever_the_order_of_rules(spark):
     rows = spenders(spark, [0, 10, 100, 1000])
     daily, total = ("avg_daily_spend_1m", 0, 4000, 0, 0), ("spend_1m", 0, 10000, 0, 0)
-    assert rows_of(outliers.fence_report(rows, OutlierSpec("default", ("avg_daily_spend_1m", "spend_1m")))) == [daily, total]
+    daily_first = OutlierSpec("default", ("avg_daily_spend_1m", "spend_1m"))
+    assert rows_of(outliers.fence_report(rows, daily_first)) == [daily, total]
     assert rows_of(outliers.fence_report(rows, OutlierSpec("default", ("avg_daily_spend_1m",)))) == [daily]
 
 

@@ -50,7 +50,8 @@ def test_both_labels_are_sampled_to_the_size_of_the_rarer(runs):
 @on_all_sources
 @pytest.mark.parametrize("query", [steps.leftover_rows])
 def test_the_surplus_of_the_commoner_label_is_left_over(result, folders, source):
-    surplus = run_sql(f"SELECT abs(sum(2 * label - 1))::INT AS n FROM ({LABELLED}) GROUP BY campaign_id, as_of", folders[source])
+    sql = f"SELECT abs(sum(2 * label - 1))::INT AS n FROM ({LABELLED}) GROUP BY campaign_id, as_of"
+    surplus = run_sql(sql, folders[source])
     assert result.num_rows == sum(surplus["n"].to_pylist())
 
 
@@ -96,7 +97,8 @@ def test_calibration_equals_the_min_max_formula(spark, pairs):
     ids=["spread", "crowded", "coarse", "one heap", "rare event"],
 )
 def test_auc_limits_are_tight_and_true_for_any_distribution(spark, score):
-    raw = spark.range(6_000).selectExpr("id", "pmod(hash(id), 100003) / 100003 AS raw", "pmod(hash(-id), 100) / 100 AS noise")
+    draws = ["pmod(hash(id), 100003) / 100003 AS raw", "pmod(hash(-id), 100) / 100 AS noise"]
+    raw = spark.range(6_000).selectExpr("id", *draws)
     rows = raw.selectExpr(f"double({score}) AS score", "int(raw * 0.4 > noise) AS label")
     truth = pairwise_auc(*zip(*rows.collect()))
     estimate = metrics.approx_roc_auc(rows).first()

@@ -36,6 +36,8 @@ def test_an_audience_is_a_table_or_sql(warehouse_of):
     assert rows_of(warehouse.audience()) == [(None,), (1,), (1,)]
     sql = "WITH big AS (SELECT * FROM receipts WHERE amount > 10) SELECT *, '{x}' AS note FROM big -- spenders"
     assert rows_of(warehouse.audience(sql)) == [(3,)]
+    warehouse.spark.range(7, 8).toDF("customer_id").createOrReplaceTempView("hand_picked")
+    assert rows_of(warehouse.audience("hand_picked")) == [(7,)]
     assert not warehouse.spark.catalog.tableExists("receipts")
     for source in ("stores", "SELECT store_id FROM stores"):
         with pytest.raises(SchemaError, match="customer_id is missing"):

@@ -29,7 +29,8 @@ def test_a_late_receipt_splits_a_gap_removes_a_customer_or_brings_them_back(ware
         return rows_of(deliver(job, "receipts", *receipts), "customer_id", "max_gap", "spend", "receipts")
 
     bystander = (2, 0, 1, 1)
-    assert measures_after(sale(1, "07-01", 5, 1), sale(1, "07-21", 5, 2), sale(2, "07-01", 1, 9)) == [(1, 20, 10, 2), bystander]
+    on_time = [sale(1, "07-01", 5, 1), sale(1, "07-21", 5, 2), sale(2, "07-01", 1, 9)]
+    assert measures_after(*on_time) == [(1, 20, 10, 2), bystander]
     assert measures_after(sale(1, "07-09", -3, 3)) == [bystander]
     assert measures_after(sale(1, "07-09", 4, 3)) == [(1, 12, 11, 3), bystander]
 
@@ -58,10 +59,12 @@ def test_the_extract_keeps_repeats_files_late_rows_by_day_and_ignores_a_restart(
     deliver(job, "receipts", sale(1, "05-01T23:59:59.999999", None))
     catch_up(job.writer(read_stream(spark, str(tmp_path / "landing"), "receipts")))
     assert rows_of(job.read(), "day", "amount") == [(date(2023, 5, 1), None), *[(date(2023, 8, 1), 5)] * 2]
-    assert sorted(path.name for path in (tmp_path / "sales/extract").glob("day=*")) == ["day=2023-05-01", "day=2023-08-01"]
+    days = sorted(path.name for path in (tmp_path / "sales/extract").glob("day=*"))
+    assert days == ["day=2023-05-01", "day=2023-08-01"]
 
 
 def test_a_receipt_in_two_batches_is_counted_once(warehouse_of, deliver, tmp_path):
     job = jobs.DailyActivity(warehouse_of(), str(tmp_path / "days"))
     assert rows_of(deliver(job, "receipts", sale(1, "08-01", None))) == [(1, date(2023, 8, 1), None, 1)]
-    assert rows_of(deliver(job, "receipts", sale(1, "08-01", -2), sale(1, "08-01", 1, 2))) == [(1, date(2023, 8, 1), -1, 2)]
+    revised = deliver(job, "receipts", sale(1, "08-01", -2), sale(1, "08-01", 1, receipt_id=2))
+    assert rows_of(revised) == [(1, date(2023, 8, 1), -1, 2)]

@@ -93,7 +93,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "op_type": mostly(1, 2, 3, None),
             "loaded_at": ts + timedelta(days=mostly(0, 2, 30, 60)),
         }
-        receipts.append({**header, "amount": mostly(Decimal(draw.randrange(40)) * 5, None, Decimal("0.50"), Decimal("-2.50"))})
+        paid = mostly(Decimal(draw.randrange(40)) * 5, None, Decimal("0.50"), Decimal("-2.50"))
+        receipts.append({**header, "amount": paid})
         for _ in range(draw.randrange(5)):
             amount = mostly(Decimal(draw.randrange(1, 12)) / 10, None, Decimal(0), Decimal("-0.90"))
             lines.append({**header, "product_id": mostly(draw.randrange(1, 65), None, 999), "amount": amount})
@@ -107,7 +108,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "customer_id": customer_id,
             "gender_code": draw.choice([0, 1, 2, None]),
             "birth_date": mostly(date(1950, 1, 1) + timedelta(days=draw.randrange(20_000)), None, date(2090, 1, 1)),
-            "registration_date": date(2023, 9, 14) - timedelta(days=draw.choice([-5, 59, 60, 89, 90, *range(400, 410)])),
+            "registration_date": date(2023, 9, 14) - timedelta(draw.choice([-5, 59, 60, 89, 90, *range(400, 410)])),
             "external_id": mostly(f"X{customer_id}", None, "shared"),
         }
         for customer_id in [0, *ids[:-3]]
