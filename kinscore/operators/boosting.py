@@ -21,6 +21,9 @@ from kinscore.sources.scratch import shared_folder
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
 
+# A rule of thumb for how many trees a cohort bears before it overfits. It affects only how often a curve is refitted.
+ROWS_PER_USEFUL_TREE = 25
+
 IMPORTANCE_SCHEMA = "feature string, varies boolean, importance double"
 LEARNING_CURVE_SCHEMA = "trees int, fit_loss double, holdout_loss double, best boolean"
 
@@ -28,8 +31,9 @@ LEARNING_CURVE_SCHEMA = "trees int, fit_loss double, holdout_loss double, best b
 def fit_propensity(rows: DataFrame, features: Sequence[str], spec: BoostingSpec) -> GBTClassificationModel:
     """Fit boosted trees to the 0/1 ``label``. Reads ``rows`` several times.
 
-    MLlib caches the binned rows and checkpoints its residuals to the shared folder every ten trees, so a lost
-    executor costs at most that many trees' predictions.
+    MLlib starts from a first tree at full weight and applies the learning rate to all later ones. It caches the
+    binned rows and checkpoints its residuals to the shared folder every ten trees, so a lost executor costs at most
+    that many trees' predictions.
     """
     size, positives = _label_counts(rows)
     require(0 < positives < size, f"a model needs both labels, but {positives} of {size} rows are positive")
@@ -84,21 +88,23 @@ def learning_curve(rows: DataFrame, features: Sequence[str], spec: BoostingSpec,
 
     The curve starts with no trees, where every probability is the fitted rows' rate. It ends once ``patience``
     trees in a row bring no new lowest held-back loss, or at ``spec.trees``. MLlib cannot extend a fitted model, so
-    a curve that has not ended yet is fitted again three times as long; the seed makes it begin with the same trees.
+    the length is guessed from the number of rows, and a curve that has not ended by then is fitted again twice as
+    long. Large cohorts go to the limit in a single fit.
     """
     parts = [rows.where(~F.col("held_back")), rows.where("held_back")]
     counts = [_label_counts(part) for part in parts]
-    trees = min(2 * patience, spec.trees)
+    size, positives = counts[0]
+    trees = min(max(2 * patience, size // ROWS_PER_USEFUL_TREE), spec.trees)
     while True:
         model = fit_propensity(parts[0], features, replace(spec, trees=trees))
-        rate = counts[0][1] / counts[0][0]
         fit_losses, holdout_losses = (
-            [_constant_loss(rate, *count), *_staged_losses(model, part, features)] for part, count in zip(parts, counts)
+            [_constant_loss(positives / size, *count), *_staged_losses(model, part, features)]
+            for part, count in zip(parts, counts)
         )
         best = best_iteration(holdout_losses, patience)
         if best + patience <= trees or trees == spec.trees:
             break
-        trees = spec.trees if 4 * trees > spec.trees else 3 * trees
+        trees = min(2 * trees, spec.trees)
     curve = [(n, fit_losses[n], holdout_losses[n], n == best) for n in range(min(best + patience, trees) + 1)]
     return parameter_frame(rows.sparkSession, curve, LEARNING_CURVE_SCHEMA)
 

@@ -22,9 +22,13 @@ MAX_HEAVY_KEYS = 50_000
 SHARD = "_shard"
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """Spark's own figure from file sizes or table statistics, which is huge where nothing is known."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(table: DataFrame) -> bool:
-    """By Spark's own figure from file sizes or table statistics, which is huge where nothing is known."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= MAX_BROADCAST_BYTES
+    return stored_bytes(table) <= MAX_BROADCAST_BYTES
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -1,7 +1,7 @@
 """Honest estimates of one campaign's model. Each takes that campaign's training rows.
 
 Training takes labels and features from the same weeks, so the features include the very purchases that make the
-label. That suits finding look-alikes but flatters any metric; :func:`with_later_labels` removes the overlap.
+label. That suits finding similar customers but flatters any metric; :func:`with_later_labels` removes the overlap.
 """
 
 from __future__ import annotations

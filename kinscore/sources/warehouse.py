@@ -18,6 +18,9 @@ MAX_CAMPAIGNS = 2_000
 class Warehouse:
     """Source tables by name, as in ``warehouse["receipts"]``, each checked against its declared schema.
 
+    ``columns`` adapts a warehouse with another layout: per table, it gives the stored name of a declared column, or
+    a Spark SQL expression that computes it.
+
     ``day_column`` names a date column that the fact tables are partitioned by and that equals the date of ``ts``;
     with it, jobs skip the partitions outside their windows. ``whole_amounts`` rounds every amount to whole
     currency units, to agree with figures from systems that keep no cents.
@@ -27,11 +30,16 @@ class Warehouse:
         self,
         spark: SparkSession,
         read: Callable[[str], DataFrame],
+        columns: Mapping[str, Mapping[str, str]] | None = None,
         day_column: str | None = None,
         whole_amounts: bool = False,
     ) -> None:
         self.spark = spark
         self._read = read
+        self._columns = columns or {}
+        for table, mapped in self._columns.items():
+            unknown = sorted(mapped.keys() - SCHEMAS.get(table, {}).keys())
+            require(not unknown, f"{table} has no declared columns {unknown}")
         self._day_column = day_column
         self._whole_amounts = whole_amounts
         self._tables: dict[str, DataFrame] = {}
@@ -81,17 +89,21 @@ class Warehouse:
         body = sql.replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {bindings} SELECT * FROM ({body}\n)", **tables)
 
+    def _read_adapted(self, name: str) -> DataFrame:
+        stored, mapped = self._read(name), self._columns.get(name)
+        return stored.withColumns({column: F.expr(sql) for column, sql in mapped.items()}) if mapped else stored
+
     def _load_audience(self, source: str) -> DataFrame:
         if not re.fullmatch(r"[\w.]+", source):
             rows = self.query(source)
         elif source not in SCHEMAS and self.spark.catalog.tableExists(source):
             rows = self.spark.table(source)
         else:
-            rows = self._read(source)
+            rows = self._read_adapted(source)
         return conform(rows, SCHEMAS["audience"], "audience")
 
     def _load(self, name: str) -> DataFrame:
-        stored, schema = self._read(name), SCHEMAS[name]
+        stored, schema = self._read_adapted(name), SCHEMAS[name]
         if name not in FACT_TABLES:
             return conform(stored, schema, name)
         if self._day_column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinscore.functions.predicates import midnight
+from kinscore.operators.joins import stored_bytes
 from kinscore.sources.schemas import SCHEMAS, ddl
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+BYTES_PER_PARTITION = 32 * 2**20
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The files of a landing folder as a stream with the table's declared schema."""
@@ -37,9 +41,25 @@ def loads(facts: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
 
 
 def replay(
-    deliveries: Iterable[DataFrame], folder: str, table: str, job: Callable[[DataFrame], DataStreamWriter]
+    deliveries: Sequence[DataFrame], folder: str, table: str, job: Callable[[DataFrame], DataStreamWriter]
 ) -> None:
     """Feed stored history through a streaming job, which is stopped and started afresh for every delivery."""
+    session = _session_sized_for(deliveries)
     for delivery in deliveries:
         delivery.write.parquet(folder, mode="append")
-        catch_up(job(read_stream(delivery.sparkSession, folder, table)))
+        catch_up(job(read_stream(session, folder, table)))
+
+
+def _session_sized_for(deliveries: Sequence[DataFrame]) -> SparkSession:
+    """A copy of the session with no more shuffle partitions than the data can fill.
+
+    Spark never merges the partitions of a stateful stream, and each one commits its own state files in every batch.
+    """
+    spark = deliveries[0].sparkSession
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    useful = max(spark.sparkContext.defaultParallelism, sum(map(stored_bytes, deliveries)) // BYTES_PER_PARTITION)
+    session.conf.set(PARTITIONS_SETTING, min(int(spark.conf.get(PARTITIONS_SETTING)), useful))
+    return session

@@ -24,7 +24,7 @@ def local_session(scratch: str) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"-Xms3g -XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"-XX:MaxHeapFreeRatio=100 -Dderby.stream.error.file={scratch}/derby.log",
             "spark.checkpoint.dir": f"{scratch}/shared",
             "spark.sql.warehouse.dir": f"{scratch}/catalog",
             "spark.sql.shuffle.partitions": "8",

@@ -141,6 +141,14 @@ def test_single_steps_score_the_training_cohort_well(rows, truth):
     assert auc(rows.merge(truth("training"))) >= 0.8
 
 
+@pytest.mark.parametrize("source", ["odd"])
+@pytest.mark.parametrize("query", [models.holdout_evaluation, models.out_of_fold_scores, models.out_of_time_scores])
+def test_evaluations_of_odd_tables_cover_the_whole_cohort(rows, folders):
+    cohort = run_sql(f"SELECT customer_id FROM ({TRAINING_DATA}) WHERE campaign_id = 101", folders["odd"])
+    assert_same_members(rows, cohort.to_pandas())
+    assert rows.score.notna().any() and rows.score.dropna().between(0, 1).all()
+
+
 @pytest.mark.parametrize("source", ["empty"])
 @pytest.mark.parametrize(
     "query", [models.train_and_score, models.model_bundle, models.holdout_evaluation, streams.stream_audience_scores]

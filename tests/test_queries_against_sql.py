@@ -1,19 +1,25 @@
 """Every query that has a SQL statement returns exactly what DuckDB computes from it."""
 
+import inspect
 from importlib import import_module
 
 import pytest
 
 from tests.support import assert_same_table, run_sql
 
-STATEMENTS = {
-    getattr(queries, name.lower()): sql
-    for topic in ("sales", "labels", "features", "profiles", "outliers", "scores", "streams", "steps")
-    for queries in [import_module(f"kinscore.queries.{topic}")]
-    for name, sql in vars(import_module(f"kinscore.queries.{topic}_sql")).items()
-    if name.isupper() and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
-    if "data_dir" in getattr(queries, name.lower()).__annotations__
-}
+TOPICS = ("sales", "labels", "features", "profiles", "outliers", "scores", "streams", "steps")
+
+
+def statements_of(topic):
+    """Each query of a module with the constant of the same name in the module's SQL."""
+    queries, sql = import_module(f"kinscore.queries.{topic}"), import_module(f"kinscore.queries.{topic}_sql")
+    for name, function in inspect.getmembers(queries, inspect.isfunction):
+        is_query = function.__module__ == queries.__name__ and "data_dir" in inspect.signature(function).parameters
+        if is_query and hasattr(sql, name.upper()):
+            yield function, getattr(sql, name.upper())
+
+
+STATEMENTS = {query: sql for topic in TOPICS for query, sql in statements_of(topic)}
 
 
 @pytest.mark.parametrize("source", ["sample", "odd", "empty"])

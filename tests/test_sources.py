@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinscore.operators.extracts import valid_sales
+from kinscore.operators.rfm import daily_activity
 from kinscore.queries.standard import SCORING_MONTH
 from kinscore.sources.jdbc import Database, DatabaseWarehouse
 from kinscore.sources.parameters import parameter_frame
@@ -31,6 +32,21 @@ def test_amounts_that_could_lose_digits_are_refused(spark):
         conform(spark.sql("SELECT 1.234 AS amount"), {"amount": "decimal(18,2)"}, "receipts")
 
 
+def test_another_layout_is_mapped_onto_the_declared_one(spark):
+    stored = spark.sql("SELECT 7 AS shop_no, ' md' AS kind, 'North' AS region")
+    columns = {"stores": {"store_id": "shop_no", "store_format": "upper(trim(kind))"}}
+    assert rows_of(Warehouse(spark, lambda _: stored, columns)["stores"]) == [(7, "MD", "North")]
+    with pytest.raises(ValueError, match="shop_no"):
+        Warehouse(spark, lambda _: stored, {"stores": {"shop_no": "store_id"}})
+
+
+def test_receipt_ids_may_be_bytes(spark, warehouse_of):
+    numbered = warehouse_of(receipt_lines=[sale(1, "08-20", 5, receipt_id) for receipt_id in (1, 1, 2)])
+    hashed = {"receipt_lines": {"receipt_id": "unhex(md5(string(receipt_id)))"}}
+    lines = Warehouse(spark, numbered.__getitem__, hashed)["receipt_lines"]
+    assert rows_of(daily_activity(valid_sales(lines)), "lines", "receipts") == [(3, 2)]
+
+
 def test_an_audience_is_a_table_or_sql(warehouse_of):
     warehouse = warehouse_of(audience=listed(1, 1, None), receipts=[sale(2, "08-20", 5), sale(3, "08-20", 50)])
     assert rows_of(warehouse.audience()) == [(None,), (1,), (1,)]
