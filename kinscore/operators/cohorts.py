@@ -2,6 +2,9 @@
 
 One card may hold a large share of all sales, so raw facts are never shuffled by customer alone. They are thinned
 at the scan by an approximate filter and aggregated, and only the results are joined to the exact list.
+
+The exact joins are inner joins to the distinct ids. Catalyst may push a semi-join down below the very aggregation
+or repartition that balances the rows.
 """
 
 from __future__ import annotations
@@ -46,18 +49,14 @@ def near_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def of_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows of listed customers, for frames that have few rows per customer.
-
-    This is an inner join to the distinct ids, because Catalyst may push a semi-join below the aggregation that
-    made the rows few.
-    """
+    """The rows of listed customers, for frames that have few rows per customer."""
     return rows.join(customer_list(cohort), "customer_id")
 
 
 def restrict_to_cohort(facts: DataFrame, cohort: DataFrame) -> DataFrame:
     """The raw facts of listed customers. Each customer's lie in one partition, unless they are too many for one."""
     thinned = near_cohort(facts, cohort)
-    members = sharded_join(thinned, customer_list(cohort), "customer_id", "left_semi", superset=facts)
+    members = sharded_join(thinned, customer_list(cohort), "customer_id", "inner", superset=facts)
     return members.select(*facts.columns)
 
 

@@ -73,4 +73,4 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read with a known schema, in its column order even where the folder is partitioned."""
     frame = spark.read.schema(schema).parquet(*paths)
-    return frame if frame.columns == schema.names else frame.select(*schema.names)
+    return frame if frame.columns == schema.names else frame.to(schema.toNullable())

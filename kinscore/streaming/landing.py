@@ -17,11 +17,9 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BYTES_PER_PARTITION = 32 * 2**20
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The files of a landing folder as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+def read_stream(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = 16 * 2**30) -> DataFrame:
+    """The files of a landing folder as a stream with the table's declared schema. A backlog takes several batches."""
+    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)
 
 

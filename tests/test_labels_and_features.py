@@ -4,16 +4,20 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kinscore.config import Period
 from kinscore.operators import blocks, encoding, profile, rfm
 from kinscore.operators.affinity import affinity
+from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import non_negative_rows
 from kinscore.operators.labels import campaign_labels, percentile_label
-from kinscore.queries.standard import HOT_DRINKS, LABELS, TRAINING, TRAINING_AS_OF
+from kinscore.operators.matrix import raw_matrix
+from kinscore.queries.standard import HOT_DRINKS, LABELS, TRAINING, TRAINING_AS_OF, TRAINING_MONTH, TRAINING_WINDOW
 from kinscore.sources.parameters import parameter_frame
+from kinscore.sources.warehouse import Warehouse
 from tests.support import rows_of
 from tests.warehouses import listed, sale
 
@@ -66,6 +70,27 @@ def test_a_refund_day_voids_a_category_but_not_a_price_tier_and_counts_do_not_wr
     assert rows_of(block, *columns) == [(1, 300, 300, 0), (2, 0, 5, 0)]
 
 
+def test_a_matrix_with_other_slices_equals_those_slices_measured_alone(spark, folders):
+    warehouse, summer = Warehouse.from_folder(spark, folders["odd"]), Period(date(2023, 7, 1), date(2023, 9, 1))
+    spec = replace(
+        FEATURES,
+        store_formats=("PR",),
+        format_windows=(summer, TRAINING_MONTH),
+        category_levels=(2,),
+        category_windows=(summer, TRAINING_WINDOW),
+        price_tiers=(),
+    )
+    matrix = raw_matrix(warehouse, warehouse["audience"], [HOT_DRINKS], spec).toPandas().set_index("customer_id")
+    own_products = warehouse["products"].where(F.col("cat_l2").isin("Coffee", "Cocoa"))
+    receipts = at_stores(valid_sales(warehouse["receipts"], summer), warehouse["stores"], ["PR"])
+    lines = valid_sales(warehouse["receipt_lines"], summer).join(own_products, "product_id")
+    for suffix, sales, measures in [("pr_2m", receipts, rfm.RECEIPT_MEASURES), ("gr2_2m", lines, rfm.LINE_MEASURES)]:
+        alone = rfm.rfm(rfm.customer_days(sales, measures=measures), spec.as_of, measures=measures).toPandas()
+        expected = alone.set_index("customer_id").reindex(matrix.index, fill_value=0).add_suffix(f"_{suffix}")
+        assert expected.any(axis=None)
+        pd.testing.assert_frame_equal(matrix[expected.columns], expected)
+
+
 def test_windows_with_the_same_name_are_refused(spark):
     with pytest.raises(ValueError, match="1m"):
         rfm.in_windows(spark.range(0), [Period.before(TRAINING_AS_OF, days) for days in (28, 55)])
