@@ -81,7 +81,8 @@ def test_a_matrix_with_other_slices_equals_those_slices_measured_alone(spark, fo
         price_tiers=(),
     )
     matrix = raw_matrix(warehouse, warehouse["audience"], [HOT_DRINKS], spec).toPandas().set_index("customer_id")
-    own_products = warehouse["products"].where(F.col("cat_l2").isin("Coffee", "Cocoa"))
+    # A product without a top-level category lies under no ancestor, so no line feature covers it.
+    own_products = warehouse["products"].where(F.col("cat_l2").isin("Coffee", "Cocoa")).dropna(subset="cat_l0")
     receipts = at_stores(valid_sales(warehouse["receipts"], summer), warehouse["stores"], ["PR"])
     lines = valid_sales(warehouse["receipt_lines"], summer).join(own_products, "product_id")
     for suffix, sales, measures in [("pr_2m", receipts, rfm.RECEIPT_MEASURES), ("gr2_2m", lines, rfm.LINE_MEASURES)]:
