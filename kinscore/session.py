@@ -15,11 +15,19 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# The jobs build wide plans many times over, so generated code is kept and plans are not annotated for debugging.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master, resources and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.adaptive.enabled": "true"}
-    return SparkSession.builder.appName("kinscore").config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("kinscore").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -21,11 +21,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
         "sample": data_dir("sf0.01"),
+        "large sample": data_dir("sf0.1"),
         "odd": write_warehouse(tmp_path_factory.mktemp("odd"), odd_tables()),
         "empty": write_warehouse(tmp_path_factory.mktemp("empty"), {}),
     }
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Stops Spark from merging small partitions and from broadcasting of its own accord."""
+    overrides = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    yield
+    for key in overrides:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def warehouse_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Warehouse]:
     """Builds a warehouse from rows per table. Unless others are given, it has one store and one coffee product."""
@@ -47,7 +59,7 @@ def started_queries(request: pytest.FixtureRequest, spark: SparkSession, folders
 
     tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
     cases = dict.fromkeys((test.callspec.params["query"], test.callspec.params["source"]) for test in tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -15,6 +15,8 @@ from kinscore.sources.schemas import SCHEMAS
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -29,8 +31,6 @@ def local_session(scratch: str) -> SparkSession:
             "spark.sql.warehouse.dir": f"{scratch}/catalog",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )
