@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from uuid import uuid4
@@ -121,6 +122,26 @@ def test_a_database_is_read_whole_in_parallel_and_only_for_the_period(database,
     assert rows_of(warehouse.audience('SELECT "customer_id" FROM retail_receipts WHERE "amount" > 9')) == [(10,)]
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        ["CASE WHEN id < 30 THEN array(-1, 0, NULL)[id % 3] ELSE 4000000000 + 8 * id END AS customer_id"],
+        [
+            "binary(string(id)) AS receipt_id",
+            "if(id % 2 = 0, 7, id) AS customer_id",
+            "if(id = 0, NULL, TIMESTAMP_NTZ '2023-05-01' + make_dt_interval(0, int(id * id / 2000))) AS ts",
+        ],
+    ],
+    ids=["technical and large ids", "byte receipt ids and a heavy card"],
+)
+def test_parallel_reads_are_balanced_and_lose_no_row(spark, database, columns):
+    rows = spark.range(2_400).selectExpr("id AS serial", *columns)
+    database.write(rows, "uneven")
+    found = replace(database, connections=8).read("uneven")
+    assert rows_of(found, "serial") == rows_of(rows, "serial")
+    assert max(count for _, count in found.groupBy(F.spark_partition_id()).count().collect()) <= 2 * 2_400 / 8
+
+
 def test_a_database_table_is_replaced_whole_or_not_at_all(spark, database):
     schema = "customer_id bigint, brands string"
     database.replace(parameter_frame(spark, [(1, "old"), (2, "old")], schema), "scores")
