@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from kinscore.operators.joins import attach_summary
 from kinscore.session import run_concurrently
 from kinscore.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 Point = Sequence[float]
 
 # The coordinates of a customer's point. Segments are numbered by the last one.
@@ -92,4 +95,6 @@ def _settle(points: DataFrame, centres: list[Point], segments: int) -> tuple[lis
             centres = [*(row.mean for row in found), farthest]
         else:
             break
+    else:
+        log.warning("the segments had not settled after %d passes; their centres are approximate", MAX_ITERATIONS)
     return [centre for centre, _ in pairs], [its_mean for _, its_mean in pairs]

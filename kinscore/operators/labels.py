@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kinscore.config import TOTALS, Campaign, LabelSpec
 from kinscore.functions.predicates import holds
 from kinscore.operators.affinity import affinity, affinity_totals, with_shares
-from kinscore.operators.cohorts import of_cohort
+from kinscore.operators.cohorts import near_cohort, of_cohort
 from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import merge_blocks
 from kinscore.operators.joins import attach_summary, join_dimension
@@ -65,7 +65,8 @@ def brand_thresholds(warehouse: Warehouse, spec: LabelSpec) -> DataFrame:
     """Buyers, spend threshold and heavy buyers of every brand in every category, as if each had its own campaign."""
     pair = [spec.category_column, spec.brand_column]
     products = warehouse["products"].select("product_id", *pair).dropna(subset=spec.category_column)
-    sales = join_dimension(valid_sales(warehouse["receipt_lines"], spec.period), products, "product_id")
+    lines = near_cohort(warehouse["receipt_lines"], warehouse["eligible"])
+    sales = join_dimension(valid_sales(lines, spec.period), products, "product_id")
     spends = sales_totals(at_stores(sales, warehouse["stores"], spec.store_formats), ["customer_id", *pair], ["spend"])
     category_spend = F.sum("spend").over(Window.partitionBy("customer_id", spec.category_column))
     buyers = (

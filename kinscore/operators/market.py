@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinscore.config import Campaign, LabelSpec, Period, require, require_distinct
@@ -63,23 +63,35 @@ def period_spine(rows: DataFrame, span: Period, lengths: Sequence[int]) -> DataF
 
 
 def regional_sales(receipts: DataFrame, stores: DataFrame, span: Period, lengths: Sequence[int]) -> DataFrame:
-    """Customers, receipts and spend for every region in every period of the :func:`period_spine`, zeros included."""
+    """Customers, receipts and spend for every region in every period of the :func:`period_spine`, zeros included.
+
+    Sales are reduced first, to a region's days and to the days of each customer and receipt in it. Periods are
+    derived from those, so the number of ``lengths`` does not multiply what is shuffled.
+    """
     regions = stores.select("store_id", "region").dropna()
-    into_period = F.datediff("day", F.lit(span.begin)) % F.col("period_days")
-    keys = ["period_days", "period_start", "region"]
-    totals = (
-        join_dimension(valid_sales(receipts, span), regions, "store_id")
-        .withColumn("period_days", F.explode(F.lit(list(lengths))))
-        .withColumn("period_start", F.date_sub("day", into_period))
+    sales = join_dimension(valid_sales(receipts, span), regions, "store_id")
+    each_length, keys = F.explode(F.lit(list(lengths))), ["period_days", "period_start", "region"]
+
+    def start_of(day: Column) -> Column:
+        return F.date_sub(day, F.datediff(day, F.lit(span.begin)) % F.col("period_days"))
+
+    def count_distinct(column: str, name: str) -> DataFrame:
+        active = sales.groupBy("region", column).agg(F.collect_set("day").alias("days"))
+        starts = F.explode(F.array_distinct(F.transform("days", start_of)))
+        periods = active.withColumn("period_days", each_length).withColumn("period_start", starts)
+        return periods.groupBy(*keys).agg(F.count("*").alias(name))
+
+    spend = (
+        sales.groupBy("region", "day")
+        .agg(money_total("amount").alias("spend"))
+        .withColumn("period_days", each_length)
+        .withColumn("period_start", start_of(F.col("day")))
         .groupBy(*keys)
-        .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("receipt_id").alias("receipts"),
-            money_total("amount").alias("spend"),
-        )
+        .agg(money_total("spend").alias("spend"))
     )
     spine = period_spine(regions.select("region").distinct(), span, lengths)
-    filled = merge_blocks([spine, totals], keys)
+    totals = [count_distinct("customer_id", "customers"), count_distinct("receipt_id", "receipts"), spend]
+    filled = merge_blocks([spine, *totals], keys)
     return filled.select("period_days", "period_start", "period_end", "region", "customers", "receipts", "spend")
 
 
