@@ -19,7 +19,7 @@ from kinscore.queries.standard import (
     brand_campaigns,
     output,
 )
-from kinscore.sources.scratch import materialize, new_folder
+from kinscore.sources.scratch import new_folder
 from kinscore.sources.warehouse import Warehouse
 from kinscore.streaming import jobs
 from kinscore.streaming.landing import loads, replay
@@ -57,7 +57,7 @@ def stream_audience_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers as they join the audience. Anyone may join, so all known customers are described beforehand."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     bundle = save_and_load(fit_hot_drinks(warehouse), output(spark, data_dir, "streaming_model"))
-    prepared = materialize(scoring_data(warehouse, [HOT_DRINKS], SCORING_EVERYONE, bundle.encoding))
+    prepared = scoring_data(warehouse, [HOT_DRINKS], SCORING_EVERYONE, bundle.encoding)
     job = jobs.AudienceScores(new_folder(spark, "audience_scores"), bundle, prepared, SCORING.outliers.min_tenure_days)
     deliveries = warehouse["audience"].randomSplit([1.0, 1.0, 1.0], seed=42)
     replay(deliveries, new_folder(spark, "landing"), "audience", job.writer)

@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinscore.config import require
+from kinscore.sources.files import Folder
 from kinscore.sources.scratch import read_parquet
-from kinscore.sources.versions import Version, VersionedDataset
+from kinscore.sources.versions import VersionedDataset
 
-SNAPSHOT = "snapshot-"
+MAX_PARTITIONS = 100_000
+CUSTOMER_BUCKETS = 16
+
+BY_DAY = "unix_date(day)"
+
+_HELPERS = ("_partition", "_sequence", "_removed")
+
+
+def by_customer(buckets: int = CUSTOMER_BUCKETS) -> str:
+    """Hash buckets of customers. Choose so many that one holds a few gigabytes."""
+    return f"pmod(xxhash64(customer_id), {buckets})"
+
+
+def partitions_of(rows: DataFrame, partition: str) -> list[int]:
+    found = rows.selectExpr(partition).distinct().take(MAX_PARTITIONS + 1)
+    require(len(found) <= MAX_PARTITIONS, f"{partition} has more than {MAX_PARTITIONS} values")
+    return [value for (value,) in found]
 
 
 class KeyedTable:
     """Each change is a version that holds only the changed rows, and reading takes each key's newest row.
 
-    A small change to a large table therefore costs a small write. Changes are named, and a name is applied at
-    most once, which makes replays harmless. After ``compact_after`` changes the current rows are written out as
-    a snapshot; versions older than the last snapshot are never read again.
+    Rows are filed by ``partition``, a SQL expression that makes a whole number of the keys. A change writes only its
+    own rows, a lookup opens only the partitions of its keys, and a partition is rewritten only when it has gathered
+    more than ``compact_after`` changes of its own. So the rest of the table adds nothing to the cost of a change.
+    Changes are named, and a name is applied at most once, which makes replays harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], partition: str, compact_after: int = 16
+    ) -> None:
         self._dataset = VersionedDataset(spark, path)
         self._keys = list(keys)
+        self._partition = partition
         self._compact_after = compact_after
 
     def exists(self) -> bool:
@@ -36,34 +58,52 @@ class KeyedTable:
         """Store ``rows``, one per key, over any earlier rows of those keys. Rows meeting ``remove_where`` go."""
         if self.has_applied(change):
             return
-        with self._dataset.create(f"change-{change}") as version:
-            self._write(version, rows, remove_where)
-        if len(self._live_versions()) > self._compact_after:
-            with self._dataset.create(SNAPSHOT + change) as version:
-                self._write(version, self.read())
+        self._write(f"change-{change}", rows, remove_where)
+        if crowded := [partition for partition, changes in self._live().items() if len(changes) > self._compact_after]:
+            self._write(f"compacted-{change}", self._read(crowded), replacing=crowded)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match it on its columns, which must be keys."""
-        versions = self._live_versions() or [self._dataset.version()]
-        rows = read_parquet(self._dataset.spark, versions[-1].schema_of(), *(version.path_of() for version in versions))
-        columns = [column for column in rows.columns if column not in ("_sequence", "_removed")]
+        """The current rows; with ``among``, only those that match it on its columns.
+
+        These must be keys and include those that decide the partition. ``among`` is read twice.
+        """
+        return self._read(self._live() if among is None else partitions_of(among, self._partition), among)
+
+    def written_by(self, change: str) -> DataFrame:
+        """The rows that one change stored."""
+        return self._dataset.read(f"change-{change}").where(~F.col("_removed")).drop(*_HELPERS)
+
+    def _live(self) -> dict[int, list[int]]:
+        """For each partition, the versions that hold its current rows. The latest version keeps this record."""
+        if not self.exists():
+            return {}
+        details = self._dataset.version().details
+        require(details["partition"] == self._partition, f"{self._dataset.path} is filed by {details['partition']}")
+        return dict(details["live"])
+
+    def _read(self, partitions: Iterable[int], among: DataFrame | None = None) -> DataFrame:
+        live, folders = self._live(), {version.sequence: version.path_of() for version in self._dataset.versions()}
+        wanted = [partition for partition in partitions if partition in live]
+        paths = [f"{folders[sequence]}/_partition={partition}" for partition in wanted for sequence in live[partition]]
+        rows = read_parquet(self._dataset.spark, self._dataset.version().schema_of(), *paths)
+        columns = [column for column in rows.columns if column not in _HELPERS]
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if len(versions) > 1:
+        if len(paths) > len(wanted):
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_sequence"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(~F.col("_removed")).select(*columns)
 
-    def written_by(self, change: str) -> DataFrame:
-        """The rows that one change stored."""
-        return self._dataset.read(f"change-{change}").where(~F.col("_removed")).drop("_sequence", "_removed")
-
-    def _live_versions(self) -> list[Version]:
-        versions = self._dataset.versions()
-        snapshots = [index for index, version in enumerate(versions) if version.name.startswith(SNAPSHOT)]
-        return versions[max(snapshots, default=0) :]
-
-    def _write(self, version: Version, rows: DataFrame, remove_where: Column | None = None) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, remove_where: Column | None = None, replacing: Sequence[int] = ()
+    ) -> None:
+        live = {partition: changes for partition, changes in self._live().items() if partition not in replacing}
         removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
-        stamped = rows.withColumns({"_sequence": F.lit(version.sequence), "_removed": removed})
-        version.write(stamped.sortWithinPartitions(*self._keys))
+        with self._dataset.create(name) as version:
+            stamped = rows.withColumns(dict(zip(_HELPERS, [F.expr(self._partition), F.lit(version.sequence), removed])))
+            laid_out = stamped.hint("rebalance", "_partition").sortWithinPartitions("_partition", *self._keys)
+            version.write(laid_out, partition_by=["_partition"])
+            for folder in Folder(version.spark, version.path_of()).names():
+                if folder.startswith("_partition="):
+                    live.setdefault(int(folder.removeprefix("_partition=")), []).append(version.sequence)
+            version.details.update(partition=self._partition, live=list(live.items()))

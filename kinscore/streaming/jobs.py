@@ -1,7 +1,8 @@
 """The streaming jobs.
 
 Each keeps its progress and its table under one folder. Every batch takes effect exactly once, also when it is run
-again after a failure, and no row is dropped for being late.
+again after a failure, and no row is dropped for being late. Tables of customers are filed in ``buckets``, and a batch
+opens only those of its own customers.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from kinscore.operators.frames import zero_fill
 from kinscore.operators.rfm import RECEIPT_MEASURES, measure_days
 from kinscore.plans.bundle import ModelBundle
 from kinscore.plans.incremental import DailyActivityTable
-from kinscore.sources.keyed import KeyedTable
+from kinscore.sources.keyed import CUSTOMER_BUCKETS, KeyedTable, by_customer, partitions_of
 from kinscore.sources.scratch import materialize, read_parquet, staging
 from kinscore.sources.warehouse import Warehouse
 from kinscore.streaming.totals import running_totals
@@ -92,13 +93,15 @@ class ReceiptRfm:
     are measured again from their stored days, and then updated, removed or brought back.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str, window: Period, as_of: date) -> None:
+    def __init__(
+        self, warehouse: Warehouse, folder: str, window: Period, as_of: date, buckets: int = CUSTOMER_BUCKETS
+    ) -> None:
         self._warehouse = warehouse
         self._folder = folder
         self._window = window
         self._as_of = as_of
-        self._days = KeyedTable(warehouse.spark, f"{folder}/days", ["customer_id", "day"])
-        self._measures = KeyedTable(warehouse.spark, f"{folder}/measures", ["customer_id"])
+        self._days = KeyedTable(warehouse.spark, f"{folder}/days", ["customer_id", "day"], by_customer(buckets))
+        self._measures = KeyedTable(warehouse.spark, f"{folder}/measures", ["customer_id"], by_customer(buckets))
 
     def writer(self, receipts: DataFrame) -> DataStreamWriter:
         sales = at_stores(valid_sales(receipts, self._window), self._warehouse["stores"])
@@ -122,12 +125,19 @@ class ReceiptRfm:
 class CampaignAffinity:
     """Keeps every campaign's base and target totals per eligible customer current, negative ones included."""
 
-    def __init__(self, warehouse: Warehouse, folder: str, campaigns: Sequence[Campaign], spec: LabelSpec) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        folder: str,
+        campaigns: Sequence[Campaign],
+        spec: LabelSpec,
+        buckets: int = CUSTOMER_BUCKETS,
+    ) -> None:
         self._warehouse = warehouse
         self._folder = folder
         self._campaigns = campaigns
         self._spec = spec
-        self._totals = KeyedTable(warehouse.spark, f"{folder}/totals", KEYS)
+        self._totals = KeyedTable(warehouse.spark, f"{folder}/totals", KEYS, by_customer(buckets))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         stores, products = self._warehouse["stores"], self._warehouse["products"]
@@ -149,11 +159,15 @@ class CampaignAffinity:
 class AudienceScores:
     """Scores customers once, when they first join an audience, from a prepared ``matrix`` and fitted models."""
 
-    def __init__(self, folder: str, bundle: ModelBundle, matrix: DataFrame, min_tenure_days: int) -> None:
+    def __init__(
+        self, folder: str, bundle: ModelBundle, matrix: DataFrame, min_tenure_days: int, buckets: int = CUSTOMER_BUCKETS
+    ) -> None:
         self._folder = folder
         self._bundle = bundle
-        self._matrix = matrix.where(F.col("tenure_days") >= min_tenure_days)
-        self._scores = KeyedTable(matrix.sparkSession, f"{folder}/scores", KEYS)
+        self._bucket = by_customer(buckets)
+        filed = matrix.where(F.col("tenure_days") >= min_tenure_days).withColumn("bucket", F.expr(self._bucket))
+        self._matrix = materialize(filed.hint("rebalance", "bucket"), partition_by=["bucket"])
+        self._scores = KeyedTable(matrix.sparkSession, f"{folder}/scores", KEYS, self._bucket)
 
     def writer(self, audience: DataFrame) -> DataStreamWriter:
         return _resumable(audience.select("customer_id").dropna(), self._folder, "append").foreachBatch(self._store)
@@ -165,4 +179,5 @@ class AudienceScores:
         newcomers = arrivals.distinct()
         if self._scores.exists():
             newcomers = newcomers.join(self._scores.read(among=newcomers), "customer_id", "left_anti")
-        self._scores.upsert(str(batch), self._bundle.score(of_cohort(self._matrix, newcomers)))
+        nearby = self._matrix.where(F.col("bucket").isin(partitions_of(arrivals, self._bucket))).drop("bucket")
+        self._scores.upsert(str(batch), self._bundle.score(of_cohort(nearby, newcomers)))

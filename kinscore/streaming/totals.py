@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from kinscore.functions.measures import money_total
 from kinscore.operators.frames import tag_slices
 
+# State is kept on disk and looked up by key, and a checkpoint holds only what its batch changed.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def running_totals(sales: DataFrame, keys: Sequence[str], parts: Mapping[str, Column] | None = None) -> DataFrame:
     """The streaming counterpart of ``sales_totals``, for update mode: spend, lines and receipts per key and part.
@@ -17,7 +25,10 @@ def running_totals(sales: DataFrame, keys: Sequence[str], parts: Mapping[str, Co
     Streams cannot count distinct values, so each receipt's first appearance is fed in as an extra row and counted.
     State is one small entry per receipt rather than one growing set per key, which spreads a heavy card over all
     partitions. No watermark is set, because every row counts however late it is; use this on a bounded period.
+    The stream's session is given the ``STATE_STORE_SETTINGS``, which keep that state off the heap.
     """
+    for setting, value in STATE_STORE_SETTINGS.items():
+        sales.sparkSession.conf.set(setting, value)
     conditions = {f"_{name}": condition for name, condition in parts.items()} if parts else {"": F.lit(True)}
     rows = tag_slices(sales, conditions, "part")
     first_seen = rows.select(*keys, "part", "receipt_id").dropDuplicates()
