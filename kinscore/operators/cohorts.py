@@ -15,8 +15,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinscore.operators.joins import sharded_join
+from kinscore.operators.joins import is_small, sharded_join
 from kinscore.sources.schemas import FACT_TABLES
+from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
 
 # The filter has at most this many 64-bit words, however long the list. It passes one stranger in seven for a list
@@ -54,10 +55,12 @@ def of_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def restrict_to_cohort(facts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The raw facts of listed customers. Each customer's lie in one partition, unless they are too many for one."""
-    thinned = near_cohort(facts, cohort)
-    members = sharded_join(thinned, customer_list(cohort), "customer_id", "inner", superset=facts)
-    return members.select(*facts.columns)
+    """The raw facts of listed customers. A list that is too long to broadcast is joined with heavy cards sharded."""
+    members = materialize(customer_list(cohort))
+    if is_small(members):
+        return facts.join(F.broadcast(members), "customer_id").select(*facts.columns)
+    joined = sharded_join(near_cohort(facts, members), members, "customer_id", "inner", superset=facts)
+    return joined.select(*facts.columns)
 
 
 def customer_list(cohort: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinscore.functions.measures import exactly, or_zero
 from kinscore.functions.predicates import all_of
-from kinscore.operators.joins import attach_summary, broadcast_if_small
+from kinscore.operators.joins import attach_summary, broadcast_if_stored_small
 
 
 def top_values(rows: DataFrame, column: str, limit: int, by: Sequence[str] = ()) -> DataFrame:
@@ -45,13 +45,13 @@ def frequency_codes(
 
 
 def frequency_encode(rows: DataFrame, dictionary: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``<column>_code`` and ``pooled``. Values outside the dictionary share the first unused code."""
+    """Add ``<column>_code`` and ``pooled``. Values outside the stored dictionary share the first unused code."""
     entries = dictionary.select(*(F.col(name).alias(f"_{name}") for name in [*by, column, "code"]))
     same_entry = all_of(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in [*by, column])
     sizes = dictionary.groupBy(*by).agg(F.count("*").cast("int").alias("_size"))
     return (
-        attach_summary(rows, sizes, by)
-        .join(broadcast_if_small(entries), same_entry, "left")
+        attach_summary(rows, sizes, by, broadcast_if_stored_small)
+        .join(broadcast_if_stored_small(entries), same_entry, "left")
         .withColumns({f"{column}_code": F.coalesce("_code", "_size", F.lit(0)), "pooled": F.isnull("_code")})
         .drop("_size", *entries.columns)
     )
@@ -63,7 +63,7 @@ def spare_codes(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def impute_segments(rows: DataFrame, fillers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fill missing codes: with the :func:`spare_codes` where ``segmented`` is true, otherwise with 0.
+    """Fill missing codes: with the stored :func:`spare_codes` where ``segmented`` is true, otherwise with 0.
 
     ``segmented`` says that the segment supplier knows the customer, if only for other store formats.
     """
@@ -74,4 +74,4 @@ def impute_segments(rows: DataFrame, fillers: DataFrame, by: Sequence[str] = ())
         for column in columns
     }
     helpers = ["segmented", *(f"_spare_{column}" for column in columns)]
-    return attach_summary(rows, spare, by).withColumns(filled).drop(*helpers)
+    return attach_summary(rows, spare, by, broadcast_if_stored_small).withColumns(filled).drop(*helpers)

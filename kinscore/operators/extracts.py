@@ -77,14 +77,20 @@ def cohort_receipts(
 def _by_customer(sales: DataFrame, cohort: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """The cohort's sales, of the given products only, laid out for writing.
 
-    A customer's rows lie together in one partition, unless they are too many for one task and come in shards.
-    Product attributes are long texts, so where they can be broadcast they are attached after the shuffle.
+    Partitions are ranges of customer, day and receipt. So a customer's rows are one run in file order, and a heavy
+    card simply fills several consecutive files. Product attributes are long texts, so where they can be broadcast
+    they are attached after the shuffle.
     """
+    order = ["customer_id", "day", "receipt_id"]
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return restrict_to_cohort(rows, cohort).repartitionByRange(*order)
+
     if products is None:
-        return restrict_to_cohort(sales, cohort).sortWithinPartitions("customer_id", "day")
+        return in_ranges(sales).sortWithinPartitions(*order)
     if is_small(products):
         chosen = join_dimension(sales, products.select("product_id"), "product_id", "left_semi")
-        rows = join_dimension(restrict_to_cohort(chosen, cohort), products, "product_id")
+        rows = join_dimension(in_ranges(chosen), products, "product_id")
     else:
-        rows = restrict_to_cohort(join_dimension(sales, products, "product_id"), cohort)
-    return rows.sortWithinPartitions("customer_id", "day").select(*sales.columns, *PRODUCT_ATTRIBUTES)
+        rows = in_ranges(join_dimension(sales, products, "product_id"))
+    return rows.sortWithinPartitions(*order).select(*sales.columns, *PRODUCT_ATTRIBUTES)

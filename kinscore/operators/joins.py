@@ -5,19 +5,24 @@ Nothing is broadcast without a check or a bound on its size, and what fails a ch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from kinscore.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_ROWS = 100_000
 
+FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType)
+MAX_VALUE_BYTES = 16
+
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 100_000
 MAX_HEAVY_KEYS = 50_000
+STREAM_SHARDS = 16
 
 SHARD = "_shard"
 
@@ -35,28 +40,49 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str =
     """Join facts, batch or stream, to a stored table such as the stores or products.
 
     A small one is broadcast. Otherwise the join is a :func:`sharded_join`, because one store or product can be as
-    heavy as one card; only for a stream, whose batches are bounded, is it a plain one.
+    heavy as one card. A stream cannot be counted beforehand, so there every key gets ``STREAM_SHARDS`` shards.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    return facts.join(dimension, key, how) if facts.isStreaming else sharded_join(facts, dimension, key, how)
+    if not facts.isStreaming:
+        return sharded_join(facts, dimension, key, how)
+    spread = facts.withColumn(SHARD, F.pmod(F.hash(*facts.columns), F.lit(STREAM_SHARDS)))
+    repeated = dimension.withColumn(SHARD, F.explode(F.lit(list(range(STREAM_SHARDS)))))
+    return spread.join(repeated, [key, SHARD], how).drop(SHARD)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Fix computed, narrow rows as a join side: broadcast if their counted number allows, else stored for a shuffle."""
-    head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
+    """Fix computed rows as a join side: broadcast if their number and their bytes allow, else stored for a shuffle.
+
+    Rows of fixed width are fetched directly, up to what the bytes allow. Any others are stored and measured there.
+    """
+    if not all(isinstance(field.dataType, FIXED_WIDTH_TYPES) for field in frame.schema):
+        stored = materialize(frame)
+        return F.broadcast(stored) if is_small(stored) and stored.count() <= MAX_BROADCAST_ROWS else stored
+    most = min(MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES // (MAX_VALUE_BYTES * len(frame.columns)))
+    head = frame.limit(most + 1).toArrow()
+    if head.num_rows > most:
         return materialize(frame)
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+def broadcast_if_stored_small(table: DataFrame) -> DataFrame:
+    """A stored table, or a reduction of one, as a join side. Its files bound its size, so nothing is computed."""
+    return F.broadcast(table) if is_small(table) else materialize(table)
+
+
+def attach_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    by: Sequence[str],
+    as_join_side: Callable[[DataFrame], DataFrame] = broadcast_if_small,
+) -> DataFrame:
     """Give each row the columns of its group's summary row, null if there is none. Group keys must not be null.
 
     Without ``by`` the summary is a single row, which becomes constants.
     """
     if by:
-        return rows.join(broadcast_if_small(summary), list(by), "left")
+        return rows.join(as_join_side(summary), list(by), "left")
     values = summary.first() or dict.fromkeys(summary.columns)
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 

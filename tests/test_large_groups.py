@@ -1,6 +1,7 @@
 """The operators that keep large groups spread out, checked against the single-task way of doing the same."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -21,18 +22,6 @@ from kinscore.sources.parameters import parameter_frame
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, rows_of
-from tests.warehouses import HEAVY_CARD
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Stops Spark from merging small partitions and from broadcasting of its own accord."""
-    overrides = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    yield
-    for key in overrides:
-        spark.conf.unset(key)
 
 
 def plan_of(frame, mode="formatted"):
@@ -89,12 +78,27 @@ def test_a_sharded_join_spreads_a_heavy_key_and_loses_nothing(spark, monkeypatch
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_an_extract_keeps_customers_together_but_for_a_heavy_card(spark, folders, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
-    warehouse = Warehouse.from_folder(spark, folders["odd"])
-    staged = materialize(cohort_receipts(warehouse, warehouse["audience"], SCORING_WINDOW))
-    files = staged.select("customer_id", F.input_file_name()).distinct().groupBy("customer_id").count()
-    assert rows_of(files.where("count > 1"), "customer_id") == [(HEAVY_CARD,)]
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["short list", "long list"])
+def test_every_customer_is_one_run_of_an_extract_and_a_heavy_card_spans_tasks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 500)
+    tables = {
+        "stores": spark.sql("SELECT 1L AS store_id, 'MD' AS store_format, 'North' AS region"),
+        "receipts": spark.range(12_000).selectExpr(
+            "id AS receipt_id",
+            "if(id % 2 = 0, 150, 1 + id % 301) AS customer_id",
+            "1.00BD AS amount",
+            "TIMESTAMP_NTZ '2023-08-01' + make_dt_interval(int(id % 3)) AS ts",
+            "1L AS store_id",
+            "1 AS op_type",
+            "ts AS loaded_at",
+        ),
+    }
+    cohort = spark.range(1_000).toDF("customer_id")
+    staged = materialize(cohort_receipts(Warehouse(spark, tables.get), cohort, SCORING_WINDOW))
+    files, _, customers = zip(*rows_of(staged, "_metadata.file_name", "_metadata.row_index", "customer_id"))
+    assert len(customers) == 12_000 and list(customers) == sorted(customers)
+    assert max(Counter(files).values()) < 3_000
 
 
 def test_the_cohort_bitmap_passes_all_members_and_few_others(spark, monkeypatch):
@@ -128,9 +132,22 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, f
 @pytest.mark.usefixtures("as_if_large")
 def test_the_matrix_of_all_campaigns_takes_three_filtered_fact_scans_and_no_python(spark, folders):
     warehouse = Warehouse.from_folder(spark, folders["sample"])
-    plan = plan_of(raw_matrix(warehouse, warehouse["audience"], warehouse.campaigns(), SCORING.features))
+    cohort = warehouse["audience"].withColumn("campaign_id", F.col("customer_id") % 6 + 101)
+    plan = plan_of(raw_matrix(warehouse, cohort, warehouse.campaigns(), SCORING.features))
     fact_scans = [node for node in plan.split("\n\n") if "Scan parquet" in node and "op_type" in node]
     assert len(fact_scans) == 3
     assert all("GreaterThanOrEqual(ts," in scan and "loaded_at" not in scan for scan in fact_scans)
     assert not re.search("Python|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
     assert not [node for node in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", node) and "amount#" in node]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 50_000)
+    for width, is_broadcast in [(2, True), (2_000, False)]:
+        summary = spark.range(10).selectExpr("id", f"transform(sequence(1, {width}), n -> xxhash64(id, n)) AS edges")
+        assert ("Broadcast" in plan_of(joins.attach_summary(spark.range(99), summary, ["id"]))) == is_broadcast
+
+
+def test_period_totals_do_not_multiply_the_sales_before_a_shuffle(spark, folders):
+    assert "Expand" not in plan_of(sales.period_spine(spark, folders["odd"]))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kinscore.config import Campaign
+from kinscore.operators import joins
 from kinscore.queries.standard import HOT_DRINKS, LABELS, SCORING_AS_OF, SCORING_WINDOW
 from kinscore.sources.keyed import KeyedTable
 from kinscore.streaming import jobs
@@ -33,6 +34,8 @@ def test_a_late_receipt_splits_a_gap_removes_a_customer_or_brings_them_back(ware
     assert measures_after(*on_time) == [(1, 20, 10, 2), bystander]
     assert measures_after(sale(1, "07-09", -3, 3)) == [bystander]
     assert measures_after(sale(1, "07-09", 4, 3)) == [(1, 12, 11, 3), bystander]
+    state_files = {file.suffix for file in (tmp_path / "rfm/progress/state").rglob("*")}
+    assert ".changelog" in state_files and ".delta" not in state_files, "the state should be in RocksDB, not on the heap"
 
 
 def test_a_batch_that_fails_after_its_write_counts_once(spark, warehouse_of, deliver, tmp_path, monkeypatch):
@@ -68,3 +71,10 @@ def test_a_receipt_in_two_batches_is_counted_once(warehouse_of, deliver, tmp_pat
     assert rows_of(deliver(job, "receipts", sale(1, "08-01", None))) == [(1, date(2023, 8, 1), None, 1)]
     revised = deliver(job, "receipts", sale(1, "08-01", -2), sale(1, "08-01", 1, receipt_id=2))
     assert rows_of(revised) == [(1, date(2023, 8, 1), -1, 2)]
+
+
+def test_a_stream_joins_a_dimension_that_is_too_large_to_broadcast(warehouse_of, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    receipts = [sale(customer, "08-01", 5) for customer in range(1, 41)]
+    extract = deliver(jobs.SalesExtract(warehouse_of(), str(tmp_path / "sales")), "receipts", *receipts)
+    assert rows_of(extract, "customer_id", "store_format") == [(customer, "MD") for customer in range(1, 41)]
