@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Hashable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 # The store formats that receipt features, segments and category-mode labels cover.
@@ -90,7 +90,7 @@ class Campaign:
 
     @property
     def target(self) -> tuple:
-        """What the campaign models. Campaigns with equal targets can share a model."""
+        """What the campaign models, apart from its product line, which matters only to some labels."""
         return self.brand_mode, self.category_names, self.brand_names
 
     @property
@@ -128,6 +128,11 @@ class LabelSpec:
         for column in (self.brand_column, self.product_line_column):
             require(column in BRAND_COLUMNS, f"unknown brand column {column!r}")
 
+    @property
+    def definition(self) -> dict[str, object]:
+        """What the label means, whatever its dates."""
+        return {name: value for name, value in asdict(self).items() if name != "period"}
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -165,6 +170,11 @@ class FeatureSpec:
         require(self.category_column in CATEGORY_COLUMNS, f"unknown category column {self.category_column!r}")
         require(self.region_days > 0, "the home region needs at least one day to look back on")
 
+    @property
+    def definition(self) -> dict[str, object]:
+        """The settings that change what a feature means without showing in its name."""
+        return {name: getattr(self, name) for name in ("category_column", "region_days", "region_open_ended")}
+
     @property
     def format_periods(self) -> tuple[Period, ...]:
         return self.format_windows or self.windows[-1:]
@@ -212,7 +222,10 @@ class OutlierSpec:
 
 @dataclass(frozen=True)
 class BoostingSpec:
-    """The size and pace of a boosted-tree model. Trees grow level by level, so depth 5 gives up to 32 leaves."""
+    """The size and pace of a boosted-tree model. Trees grow level by level, so depth 5 gives up to 32 leaves.
+
+    ``min_split_gain`` brakes overfitting: a split must lower the variance of its rows' residuals by that much.
+    """
 
     trees: int = 200
     depth: int = 5
@@ -221,8 +234,10 @@ class BoostingSpec:
     min_leaf_rows: int = 20
     bins: int = 32
     seed: int = 27
+    min_split_gain: float = 0.0
 
     def __post_init__(self) -> None:
+        require(self.min_split_gain >= 0, "the minimum split gain must not be negative")
         require(min(self.trees, self.depth, self.min_leaf_rows) > 0, "trees, depth and min_leaf_rows must be positive")
         require(self.bins >= 2, "a feature needs at least two bins")
         require(0 < self.learning_rate <= 1, "the learning rate must lie in (0, 1]")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,12 +17,9 @@ from kinscore.sources.scratch import shared_folder
 
 # Every level of every tree is a Spark job, so tasks must be large enough to be worth starting thousands of times,
 # yet small enough to stay cached.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
-# A rule of thumb for how many trees a cohort bears before it overfits. It affects only how often a curve is refitted.
-ROWS_PER_USEFUL_TREE = 25
-
 IMPORTANCE_SCHEMA = "feature string, varies boolean, importance double"
 LEARNING_CURVE_SCHEMA = "trees int, fit_loss double, holdout_loss double, best boolean"
 
@@ -44,19 +40,23 @@ def fit_propensity(rows: DataFrame, features: Sequence[str], spec: BoostingSpec)
         stepSize=spec.learning_rate,
         featureSubsetStrategy=str(float(spec.feature_fraction)),
         minInstancesPerNode=spec.min_leaf_rows,
+        minInfoGain=spec.min_split_gain,
         maxBins=spec.bins,
         seed=spec.seed,
     )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
     vectors = with_vectors(rows, features).select("customer_id", "features", "label")
-    laid_out = vectors.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").persist()
+    laid_out = vectors.repartition(training_tasks(size), "customer_id").sortWithinPartitions("customer_id").persist()
     try:
         return classifier.fit(laid_out)
     finally:
         laid_out.unpersist()
 
 
+def training_tasks(rows: int) -> int:
+    """MLlib samples split points by partition, so their number follows from the rows alone, never from the cluster."""
+    return math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK))
+
+
 def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
@@ -87,25 +87,19 @@ def learning_curve(rows: DataFrame, features: Sequence[str], spec: BoostingSpec,
     """The mean log loss on the fitted and the ``held_back`` rows after each tree, and which count is ``best``.
 
     The curve starts with no trees, where every probability is the fitted rows' rate. It ends once ``patience``
-    trees in a row bring no new lowest held-back loss, or at ``spec.trees``. MLlib cannot extend a fitted model, so
-    the length is guessed from the number of rows, and a curve that has not ended by then is fitted again twice as
-    long. Large cohorts go to the limit in a single fit.
+    trees in a row bring no new lowest held-back loss, or at ``spec.trees``. MLlib cannot stop by that rule, so the
+    whole model is fitted once and its curve is cut there.
     """
     parts = [rows.where(~F.col("held_back")), rows.where("held_back")]
     counts = [_label_counts(part) for part in parts]
     size, positives = counts[0]
-    trees = min(max(2 * patience, size // ROWS_PER_USEFUL_TREE), spec.trees)
-    while True:
-        model = fit_propensity(parts[0], features, replace(spec, trees=trees))
-        fit_losses, holdout_losses = (
-            [_constant_loss(positives / size, *count), *_staged_losses(model, part, features)]
-            for part, count in zip(parts, counts)
-        )
-        best = best_iteration(holdout_losses, patience)
-        if best + patience <= trees or trees == spec.trees:
-            break
-        trees = min(2 * trees, spec.trees)
-    curve = [(n, fit_losses[n], holdout_losses[n], n == best) for n in range(min(best + patience, trees) + 1)]
+    model = fit_propensity(parts[0], features, spec)
+    fit_losses, holdout_losses = (
+        [_constant_loss(positives / size, *count), *_staged_losses(model, part, features)]
+        for part, count in zip(parts, counts)
+    )
+    best = best_iteration(holdout_losses, patience)
+    curve = [(n, fit_losses[n], holdout_losses[n], n == best) for n in range(min(best + patience, spec.trees) + 1)]
     return parameter_frame(rows.sparkSession, curve, LEARNING_CURVE_SCHEMA)
 
 
