@@ -11,6 +11,7 @@ from kinscore.config import (
     TrainingSpec,
 )
 from kinscore.plans.job import Job, JobResult
+from kinscore.sources.published import PublishedTable
 from kinscore.sources.versions import VersionedDataset
 from kinscore.sources.warehouse import Warehouse
 
@@ -23,6 +24,7 @@ __all__ = [
     "LabelSpec",
     "OutlierSpec",
     "Period",
+    "PublishedTable",
     "ScoringSpec",
     "TrainingSpec",
     "VersionedDataset",

@@ -104,11 +104,17 @@ def campaign_report(warehouse: Warehouse, campaigns: Sequence[Campaign], spec: L
     return merge_blocks(sections, ["campaign_id"]).select("campaign_id", "mode", "model_key", *counts)
 
 
-def feature_drift(training: DataFrame, audience: DataFrame, features: Sequence[str]) -> DataFrame:
-    """How far each feature's audience mean lies from its training mean, in training standard deviations."""
+def feature_drift(training: DataFrame, audience: DataFrame) -> DataFrame:
+    """How far each feature's audience mean lies from its training mean, in training standard deviations.
+
+    Both sides are results of :func:`summarise_features`.
+    """
+
+    def prefixed(summary: DataFrame, side: str) -> DataFrame:
+        return summary.withColumnsRenamed({name: f"{side}_{name}" for name in ("mean", "deviation", "zero_share")})
+
     shift = F.try_divide(F.col("audience_mean") - F.col("train_mean"), "train_deviation")
-    sides = _summarise(training, features, "train"), _summarise(audience, features, "audience")
-    compared = sides[0].join(sides[1], ["campaign_id", "feature"])
+    compared = prefixed(training, "train").join(prefixed(audience, "audience"), ["campaign_id", "feature"])
     return compared.select(
         "campaign_id",
         "feature",
@@ -121,7 +127,7 @@ def feature_drift(training: DataFrame, audience: DataFrame, features: Sequence[s
     )
 
 
-def _summarise(matrix: DataFrame, features: Sequence[str], side: str) -> DataFrame:
+def summarise_features(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's mean, deviation and share of zeros per campaign, from one aggregate over the feature vector."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="vector").transform(matrix)
     statistics = ["mean", "std", "min", "max", "numNonZeros"]
@@ -137,9 +143,9 @@ def _summarise(matrix: DataFrame, features: Sequence[str], side: str) -> DataFra
         .select(
             "campaign_id",
             "feature",
-            F.col("mean").alias(f"{side}_mean"),
-            deviation.alias(f"{side}_deviation"),
-            ((rows - F.col("numNonZeros")) / rows).alias(f"{side}_zero_share"),
+            "mean",
+            deviation.alias("deviation"),
+            ((rows - F.col("numNonZeros")) / rows).alias("zero_share"),
         )
     )
 

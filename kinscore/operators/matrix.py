@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscore.config import Campaign, FeatureSpec, TrainingSpec
-from kinscore.functions.lookups import id_list
 from kinscore.operators import blocks
 from kinscore.operators.catalogue import category_sets
-from kinscore.operators.cohorts import near_cohort_only, of_cohort
+from kinscore.operators.cohorts import near_cohort_only
 from kinscore.operators.encoding import frequency_codes, frequency_encode, impute_segments, spare_codes
 from kinscore.operators.frames import merge_blocks, zero_fill
 from kinscore.operators.profile import customer_profile, segment_columns, segment_pivot, with_segments
@@ -37,26 +36,22 @@ def customer_features(warehouse: Warehouse, spec: FeatureSpec) -> DataFrame:
     return with_segments(profile.join(shopping, "customer_id"), segment_pivot(warehouse, spec.main_formats))
 
 
+def category_set_features(warehouse: Warehouse, campaigns: Sequence[Campaign], spec: FeatureSpec) -> DataFrame:
+    """What campaigns with the same categories share, per customer and ``category_set``."""
+    sets = category_sets(campaigns)
+    categories = {sets[each.campaign_id]: each.category_names for each in campaigns}
+    return blocks.line_features(warehouse, spec, blocks.line_cells(spec), categories)
+
+
 def raw_matrix(warehouse: Warehouse, cohort: DataFrame, campaigns: Sequence[Campaign], spec: FeatureSpec) -> DataFrame:
-    """All features, with region and segments not yet encoded.
+    """All features, with region and segments not yet encoded, for a cohort of ``campaign_id`` and ``customer_id``.
 
-    A cohort with a ``campaign_id`` column has one row per campaign and member, and its further columns are carried
-    along. Without that column it is a list of customers who all belong to every campaign.
+    The cohort's further columns are carried along.
     """
     nearby = near_cohort_only(warehouse, cohort)
-    shared = customer_features(nearby, spec)
-    if "campaign_id" in cohort.columns:
-        rows = shared.join(cohort, "customer_id")
-    else:
-        every_campaign = F.explode(id_list(each.campaign_id for each in campaigns))
-        rows = of_cohort(shared, cohort).withColumn("campaign_id", every_campaign)
-
-    sets = category_sets(campaigns)
-    categories = {sets[each.campaign_id]: each.category_names for each in campaigns}
-    cells = blocks.line_cells(spec)
-    set_of_campaign = parameter_frame(warehouse.spark, sets.items(), "campaign_id bigint, category_set bigint")
-    by_category = blocks.line_features(nearby, spec, cells, categories)
-    rows = rows.join(F.broadcast(set_of_campaign), "campaign_id")
+    sets = parameter_frame(warehouse.spark, category_sets(campaigns).items(), "campaign_id bigint, category_set bigint")
+    rows = customer_features(nearby, spec).join(cohort, "customer_id").join(F.broadcast(sets), "campaign_id")
+    by_category = category_set_features(nearby, campaigns, spec)
     return merge_blocks([rows, by_category], ["customer_id", "category_set"]).drop("category_set")
 
 

@@ -74,14 +74,17 @@ def remove_outliers(rows: DataFrame, spec: OutlierSpec, by: Sequence[str] = ())
     return kept_rows(mark_outliers(rows, spec, by))
 
 
-def outlier_funnel(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many customers there were, and what became of them."""
-    outcome = F.col("outcome")
+def outlier_funnel(marked: DataFrame, by: Sequence[str] = (), weight: Column | int = 1) -> DataFrame:
+    """How many customers there were, and what became of them. A row stands for ``weight`` customers."""
+
+    def customers(*outcomes: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("outcome").isin(*outcomes), weight)), F.lit(0))
+
     return marked.groupBy(*by).agg(
-        F.count("*").alias("customers"),
-        F.count_if(outcome == TOO_NEW).alias("dropped_by_tenure"),
-        F.count_if(outcome == OUTLIER).alias("dropped_by_fences"),
-        F.count_if(outcome == KEPT).alias("kept"),
+        customers(TOO_NEW, OUTLIER, KEPT).alias("customers"),
+        customers(TOO_NEW).alias("dropped_by_tenure"),
+        customers(OUTLIER).alias("dropped_by_fences"),
+        customers(KEPT).alias("kept"),
     )
 
 

@@ -19,7 +19,7 @@ from kinscore.operators.matrix import Encoding, customer_features, feature_names
 from kinscore.operators.profile import segment_columns
 from kinscore.operators.sampling import stratified_split
 from kinscore.operators.scores import HELD_BACK, IN_SAMPLE, score_table
-from kinscore.plans.bundle import ModelBundle, raw_scores
+from kinscore.plans.bundle import ModelBundle, definitions_of, raw_scores
 from kinscore.plans.runs import Run
 from kinscore.session import run_concurrently
 from kinscore.sources.scratch import materialize
@@ -123,5 +123,5 @@ def fit_campaigns(
     classifiers = dict(run_concurrently(rows.sparkSession, fit, trainable))
     scores = materialize(raw_scores(classifiers, rows, features))
     calibration = materialize(fit_calibration(scores.where("held_back"), ["campaign_id"]))
-    bundle = ModelBundle(campaigns, features, encoding, classifiers, calibration, skipped)
+    bundle = ModelBundle(campaigns, definitions_of(spec), encoding, classifiers, calibration, skipped)
     return bundle, apply_calibration(scores, calibration, ["campaign_id"])

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kinscore.operators import boosting
 from kinscore.operators.labels import campaign_labels
 from kinscore.operators.matrix import feature_names
-from kinscore.plans import evaluation, scoring, training
+from kinscore.plans import evaluation, training
+from kinscore.plans.audience_matrix import AudienceMatrix
 from kinscore.plans.bundle import ModelBundle
 from kinscore.plans.job import Job
 from kinscore.queries.profiles import labelled_matrix
@@ -72,9 +73,9 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_folder(spark, data_dir)
     fitted = fit_hot_drinks(warehouse)
     loaded = save_and_load(fitted, output(spark, data_dir, "hot_drinks_model"))
-    raw = materialize(scoring.audience_features(warehouse, [HOT_DRINKS], SCORING))
-    matrix = loaded.encoding.apply(raw, SCORING.features)
-    before = fitted.score(fitted.encoding.apply(raw, SCORING.features)).drop("campaign_id")
+    audience = AudienceMatrix.describe(warehouse, [HOT_DRINKS], SCORING, fitted.encoding).materialized()
+    matrix = replace(audience, encoding=loaded.encoding).rows()
+    before = fitted.score(audience.rows()).drop("campaign_id")
     after = loaded.score(matrix).drop("campaign_id").toDF("customer_id", "loaded_score", "loaded_calibrated_score")
     codes = matrix.select("customer_id", "region_code", "segment_md")
     return codes.join(before, "customer_id").join(after, "customer_id")

@@ -12,9 +12,10 @@ from kinscore.config import OutlierSpec
 from kinscore.operators import outliers, rfm
 from kinscore.operators.frames import stack
 from kinscore.plans import audience
+from kinscore.plans.audience_matrix import AudienceMatrix
 from kinscore.plans.scoring import save_filtered
 from kinscore.queries.features import main_receipts
-from kinscore.queries.profiles import scoring_data
+from kinscore.queries.profiles import audience_matrix
 from kinscore.queries.standard import LOG_NORMAL_OUTLIERS, SCORING, SCORING_AS_OF, output
 from kinscore.session import run_concurrently
 from kinscore.sources.scratch import materialize, staging
@@ -24,8 +25,9 @@ from kinscore.sources.warehouse import Warehouse
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each campaign's scoring features without new members and unusual spenders, and return the tested values."""
     with staging(spark), output(spark, data_dir, "filtered").create() as version:
-        save_filtered(version, materialize(scoring_data(spark, data_dir)), SCORING.outliers)
-    return version.read().select("campaign_id", "customer_id", *outliers.tested_columns(SCORING.outliers))
+        save_filtered(version, audience_matrix(Warehouse.from_folder(spark, data_dir)).materialized(), SCORING.outliers)
+    kept = AudienceMatrix.load(version, SCORING.features).rows()
+    return kept.select("campaign_id", "customer_id", *outliers.tested_columns(SCORING.outliers))
 
 
 def remove_outliers_default(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from kinscore.operators import audits, encoding, profile
 from kinscore.operators.cohorts import customer_list, for_cohort, of_cohort
 from kinscore.operators.labels import campaign_labels
 from kinscore.operators.matrix import Encoding, feature_names
-from kinscore.plans import scoring, training
+from kinscore.plans import training
+from kinscore.plans.audience_matrix import AudienceMatrix
 from kinscore.queries.standard import SCORING, TRAINING, for_audience, output
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
@@ -67,9 +68,7 @@ def training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 109 features of the audience for every campaign, in the codes of that campaign's training cohort."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    campaigns = warehouse.campaigns()
-    return scoring.scoring_data(warehouse, campaigns, SCORING, training.learn_encoding(warehouse, campaigns, TRAINING))
+    return audience_matrix(Warehouse.from_folder(spark, data_dir)).rows()
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_folder(spark, data_dir)
     campaigns = warehouse.campaigns()
     cohorts, codes = labelled_matrix(warehouse, campaigns)
-    audience = scoring.scoring_data(warehouse, campaigns, SCORING, codes)
-    return audits.feature_drift(cohorts, audience, feature_names(TRAINING.features))
+    audience = AudienceMatrix.describe(warehouse, campaigns, SCORING, codes).materialized()
+    trained = audits.summarise_features(cohorts, feature_names(TRAINING.features))
+    return audits.feature_drift(trained, audience.per_feature(audits.summarise_features))
+
+
+def audience_matrix(warehouse: Warehouse) -> AudienceMatrix:
+    campaigns = warehouse.campaigns()
+    codes = training.learn_encoding(warehouse, campaigns, TRAINING)
+    return AudienceMatrix.describe(warehouse, campaigns, SCORING, codes)
 
 
 def labelled_matrix(warehouse: Warehouse, campaigns: Sequence[Campaign]) -> tuple[DataFrame, Encoding]:

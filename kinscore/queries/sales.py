@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinscore.operators import audits, extracts, market
 from kinscore.operators.frames import stack
-from kinscore.queries.standard import HOT_DRINKS, LABELS, SCORING_WINDOW, TRAINING_WINDOW, brand_campaigns, output
+from kinscore.queries.standard import HOT_DRINKS, LABELS, SCORING_WINDOW, TRAINING_WINDOW, brand_campaigns, published
 from kinscore.session import run_concurrently
 from kinscore.sources.schemas import FACT_TABLES
 from kinscore.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.from_folder(spark, data_dir)
 
     def separate(table: str) -> DataFrame:
-        output(spark, data_dir, f"valid_{table}").save(extracts.valid_sales(warehouse[table], TRAINING_WINDOW))
+        published(spark, data_dir, f"valid_{table}").replace(extracts.valid_sales(warehouse[table], TRAINING_WINDOW))
         return audits.sales_report(warehouse[table], TRAINING_WINDOW).select(F.lit(table).alias("source"), "*")
 
     return stack(run_concurrently(spark, separate, FACT_TABLES))
@@ -53,27 +53,27 @@ def brand_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the eligible customers' lines in the categories of all brand campaigns."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     lines = extracts.label_lines(warehouse, LABELS, brand_campaigns(warehouse))
-    return output(spark, data_dir, "brand_label_lines").save(lines)
+    return published(spark, data_dir, "brand_label_lines").replace(lines)
 
 
 def category_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the eligible customers' lines of all categories in the main store formats."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return output(spark, data_dir, "category_label_lines").save(extracts.label_lines(warehouse, LABELS))
+    return published(spark, data_dir, "category_label_lines").replace(extracts.label_lines(warehouse, LABELS))
 
 
 def cohort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the audience's lines under the top-level categories that hold coffee and cocoa."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     lines = extracts.cohort_lines(warehouse, warehouse["audience"], SCORING_WINDOW, HOT_DRINKS.category_names)
-    return output(spark, data_dir, "cohort_lines").save(lines)
+    return published(spark, data_dir, "cohort_lines").replace(lines)
 
 
 def cohort_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the audience's receipts in the main store formats."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     receipts = extracts.cohort_receipts(warehouse, warehouse["audience"], SCORING_WINDOW)
-    return output(spark, data_dir, "cohort_receipts").save(receipts)
+    return published(spark, data_dir, "cohort_receipts").replace(receipts)
 
 
 def period_spine(spark: SparkSession, data_dir: str) -> DataFrame:

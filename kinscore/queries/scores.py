@@ -13,7 +13,7 @@ from kinscore.operators.calibration import apply_calibration, fit_calibration
 from kinscore.operators.scores import latest_runs
 from kinscore.plans import archive
 from kinscore.plans.incremental import CurrentScoresTable
-from kinscore.queries.standard import LABELS, SCORING_WINDOW, brand_campaigns, output
+from kinscore.queries.standard import LABELS, SCORING_WINDOW, brand_campaigns, output, published
 from kinscore.sources.scratch import new_folder
 from kinscore.sources.versions import VersionedDataset
 from kinscore.sources.warehouse import Warehouse
@@ -77,7 +77,7 @@ def export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all campaigns' latest scores, calibrated and tagged, as the whole content of the export."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     export = archive.calibrated_export(warehouse["past_scores"], warehouse.campaigns())
-    return output(spark, data_dir, "export").save(export)
+    return published(spark, data_dir, "export").replace(export)
 
 
 def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:

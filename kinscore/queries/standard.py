@@ -1,4 +1,4 @@
-"""The dates, campaign and model sizes that the ready-made queries run with."""
+"""The dates, campaign and folders that the ready-made queries run with."""
 
 from __future__ import annotations
 
@@ -9,21 +9,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinscore.config import (
-    BoostingSpec,
-    Campaign,
-    FeatureSpec,
-    LabelSpec,
-    OutlierSpec,
-    Period,
-    ScoringSpec,
-    TrainingSpec,
-)
+from kinscore.config import Campaign, FeatureSpec, LabelSpec, OutlierSpec, Period, ScoringSpec, TrainingSpec
 from kinscore.operators.cohorts import for_cohort
+from kinscore.sources.published import PublishedTable
 from kinscore.sources.scratch import shared_folder
 from kinscore.sources.versions import VersionedDataset
 from kinscore.sources.warehouse import Warehouse
 
+OUTPUT_FOLDER_SETTING = "spark.kinscore.output.dir"
+
 TRAINING_WINDOW = Period(date(2023, 6, 12), date(2023, 9, 12))
 TRAINING_MONTH = Period(date(2023, 8, 12), date(2023, 9, 12))
 TRAINING_AS_OF = date(2023, 9, 13)
@@ -35,13 +29,7 @@ SCORING_AS_OF = date(2023, 9, 14)
 
 LABELS = LabelSpec(TRAINING_WINDOW)
 
-# Queries are for looking at results interactively, so they grow a tenth of the trees that a job does by default.
-TRAINING = TrainingSpec(
-    LABELS,
-    FeatureSpec((TRAINING_WINDOW, TRAINING_MONTH), TRAINING_AS_OF),
-    brand_model=BoostingSpec(trees=20),
-    category_model=BoostingSpec(trees=40),
-)
+TRAINING = TrainingSpec(LABELS, FeatureSpec((TRAINING_WINDOW, TRAINING_MONTH), TRAINING_AS_OF))
 SCORING = ScoringSpec(FeatureSpec((SCORING_WINDOW, SCORING_MONTH), SCORING_AS_OF))
 SCORING_EVERYONE = ScoringSpec(SCORING.features, audience="customers")
 LOG_NORMAL_OUTLIERS = OutlierSpec("default", ("spend_1m", "avg_daily_spend_1m", "active_days_1m"))
@@ -58,13 +46,21 @@ def category_campaigns(warehouse: Warehouse) -> list[Campaign]:
 
 
 def output_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """Where a query saves. It is the same every time for one warehouse, so each run succeeds the one before."""
-    return f"{shared_folder(spark)}/kinscore-{sha256(str(data_dir).encode()).hexdigest()[:12]}/{purpose}"
+    """Where a query saves: under the folder that ``OUTPUT_FOLDER_SETTING`` names, or else the shared one.
+
+    It is the same every time for one warehouse, so each run succeeds the one before.
+    """
+    root = spark.conf.get(OUTPUT_FOLDER_SETTING, None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/kinscore-{sha256(str(data_dir).encode()).hexdigest()[:12]}/{purpose}"
 
 
 def output(spark: SparkSession, data_dir: str, purpose: str) -> VersionedDataset:
     return VersionedDataset(spark, output_folder(spark, data_dir, purpose))
 
 
+def published(spark: SparkSession, data_dir: str, purpose: str) -> PublishedTable:
+    return PublishedTable(spark, output_folder(spark, data_dir, f"published/{purpose}"))
+
+
 def for_audience(warehouse: Warehouse, describe: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
     return for_cohort(warehouse, warehouse["audience"], describe, *arguments)

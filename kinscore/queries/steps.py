@@ -24,7 +24,7 @@ from kinscore.queries.standard import (
     SCORING_WINDOW,
     TRAINING,
     TRAINING_WINDOW,
-    output,
+    published,
 )
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
@@ -36,11 +36,11 @@ def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the eligible customers' receipts, then replace that extract with the audience's."""
-    warehouse, staged = Warehouse.from_folder(spark, data_dir), output(spark, data_dir, "staged_receipts")
-    staged.save(extracts.cohort_receipts(warehouse, warehouse["eligible"], TRAINING_WINDOW))
-    staged.save(extracts.cohort_receipts(warehouse, warehouse["audience"], SCORING_WINDOW))
-    return staged.read()
+    """Stage the eligible customers' receipts, release that extract, and stage the audience's in its place."""
+    warehouse, staged = Warehouse.from_folder(spark, data_dir), published(spark, data_dir, "staged_receipts")
+    staged.replace(extracts.cohort_receipts(warehouse, warehouse["eligible"], TRAINING_WINDOW))
+    staged.release()
+    return staged.replace(extracts.cohort_receipts(warehouse, warehouse["audience"], SCORING_WINDOW))
 
 
 def time_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,28 @@ class Folder:
         with closing(self._fs.open(self._hadoop_path(self._root, name))) as stream:
             return json.loads(stream.readAllBytes())
 
+    def move_file(self, name: str, target: Folder, new_name: str) -> None:
+        self._fs.mkdirs(target._root)
+        if not self._fs.rename(self._hadoop_path(self._root, name), self._hadoop_path(target._root, new_name)):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
+
 
 class ScratchFolder(Folder):
-    """A folder that this object makes under a random name, and the only kind that can be removed."""
+    """A folder that this object makes under a random name. Nothing but what was made in one can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/staging-{uuid4().hex}")
         self._fs.mkdirs(self._root)
+        self._moved_out = []
+
+    def move_file(self, name: str, target: Folder, new_name: str) -> None:
+        super().move_file(name, target, new_name)
+        self._moved_out.append(self._hadoop_path(target._root, new_name))
 
     def remove(self) -> None:
+        """Remove the folder, and the files that were made in it and then moved elsewhere."""
+        while self._moved_out:
+            self._fs.delete(self._moved_out.pop(), False)
         self._fs.delete(self._root, True)
 
     def remove_at_exit(self) -> None:

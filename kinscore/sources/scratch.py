@@ -65,9 +65,10 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return read_parquet(spark, frame.schema, path)
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a path that does not exist yet."""
-    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None, compression="zstd")
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
+    """Write to a path that does not exist yet, unless told to ``append``."""
+    mode = "append" if append else "errorifexists"
+    frame.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression="zstd")
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:

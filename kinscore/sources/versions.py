@@ -75,23 +75,14 @@ class Version:
         return StructType.fromJson(self.details["schemas"][part])
 
     def write(self, frame: DataFrame, part: str = MAIN_PART, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add a part to a version that is being created, and return it as read back."""
-        write_parquet(frame, self.path_of(part), partition_by)
+        """Add a part, or more rows to one, while the version is being created. Returns the part as read back."""
+        write_parquet(frame, self.path_of(part), partition_by, append=part in self.details["schemas"])
         self.details["schemas"][part] = frame.schema.jsonValue()
         return self.read(part)
 
     def read(self, part: str = MAIN_PART) -> DataFrame:
         return read_parquet(self.spark, self.schema_of(part), self.path_of(part))
 
-    def expose_as(self, view: str, part: str = MAIN_PART) -> None:
-        """Point a catalog view at this version, so that SQL users switch to it all at once."""
-        name = ".".join(_quoted(piece) for piece in view.split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(self.path_of(part))}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
 
 class VersionedDataset:
     def __init__(self, spark: SparkSession, path: str) -> None:

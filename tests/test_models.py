@@ -1,21 +1,26 @@
 """Models are judged on rows they have not seen; everything around them is checked exactly."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinscore.config import BoostingSpec
 from kinscore.operators import boosting
+from kinscore.plans import training
 from kinscore.queries import models, steps, streams
 from kinscore.queries.labels_sql import CAMPAIGN_LABELS
 from kinscore.queries.outliers_sql import REMOVE_OUTLIERS
 from kinscore.queries.profiles_sql import SCORING_DATA, TRAINING_DATA
-from tests.support import min_max_isotonic, pairwise_auc, run_sql
+from kinscore.queries.standard import HOT_DRINKS, TRAINING, output
+from tests.support import min_max_isotonic, pairwise_auc, rows_of, run_sql
 
 BRAND_CAMPAIGNS, CATEGORY_CAMPAIGNS = [101, 102, 103], [105, 106]
 
 
-def on_sample(query):
-    return pytest.mark.parametrize(("query", "source"), [(query, "sample")])
+def on_sample(query, source="sample"):
+    return pytest.mark.parametrize(("query", "source"), [(query, source)])
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +61,7 @@ def test_training_fits_on_four_fifths_and_calibrates_on_the_rest(rows, truth, ca
     for _, campaign in rows.groupby("campaign_id"):
         held_back = campaign[campaign.held_back]
         assert held_back.label.value_counts().to_dict() == (campaign.label.value_counts() // 5).to_dict()
-        assert auc(held_back) >= least_auc
+        assert auc(held_back) >= least_auc and auc(campaign) >= max(least_auc, 0.75)
         expected = np.interp(campaign.score, *min_max_isotonic(held_back.score, held_back.label))
         np.testing.assert_allclose(campaign.calibrated_score, expected, atol=1e-9)
 
@@ -89,10 +94,11 @@ def test_a_reloaded_model_scores_identically(rows, truth):
 def test_a_streamed_audience_is_scored_once_if_its_tenure_allows(rows, truth):
     assert_same_members(rows, truth("scoring").query("tenure_days >= 60"))
     assert_calibrated(rows)
+    assert auc(rows.merge(truth("labels"))) >= 0.7
 
 
 @on_sample(models.holdout_evaluation)
-def test_the_reported_auc_is_that_of_the_held_back_rows(rows, truth):
+def test_the_reported_auc_and_the_saved_reports_are_those_of_the_held_back_rows(spark, folders, rows, truth):
     assert_same_members(rows, truth("training"))
     held_back = rows[rows.held_back]
     assert rows[~rows.held_back][["score", "prediction"]].isna().all(axis=None)
@@ -100,6 +106,16 @@ def test_the_reported_auc_is_that_of_the_held_back_rows(rows, truth):
     assert rows.auc.tolist() == pytest.approx([auc(held_back)] * len(rows))
     assert auc(held_back) >= 0.7
 
+    reports = output(spark, folders["sample"], "evaluation").version()
+    cells = rows_of(reports.read("confusion_matrix").where("customers > 0"), "label", "prediction", "customers")
+    assert cells == [(*cell, size) for cell, size in held_back.groupby(["label", "prediction"]).size().items()]
+    heavy = reports.read("classification_report").where("entry = '1'").first()
+    assert heavy.support == held_back.label.sum()
+    assert heavy.recall == pytest.approx(held_back.prediction[held_back.label == 1].mean())
+    curve = reports.read("roc_curve").toPandas().set_index("threshold")
+    for threshold in held_back.score:
+        assert curve.true_positives[threshold] == held_back.label[held_back.score >= threshold].sum()
+
 
 @on_sample(models.out_of_fold_scores)
 def test_out_of_fold_scores_cover_a_balanced_sample(rows, truth):
@@ -120,18 +136,21 @@ def test_out_of_time_labels_come_from_the_following_month(rows, truth, folders):
     assert auc(rows[rows.held_back]) >= 0.62
 
 
-@on_sample(models.boosting_rounds)
+@on_sample(models.boosting_rounds, "large sample")
 def test_the_learning_curve_ends_twenty_trees_after_its_best(rows):
     curve = rows.sort_values("trees", ignore_index=True)
     best = curve.holdout_loss.idxmin()
     assert curve.trees.tolist() == list(range(best + 21))
     assert curve.index[curve.best].tolist() == [best]
     assert best > 0 and curve.fit_loss.is_monotonic_decreasing
+    assert curve.holdout_loss[best] <= 0.9 * curve.holdout_loss[0]
 
 
-@on_sample(models.feature_importance)
-def test_importances_cover_all_features_and_add_up(rows, truth):
-    assert dict(zip(rows.feature, rows.varies)) == (truth("training")[models.FEATURES].nunique() > 1).to_dict()
+@on_sample(models.feature_importance, "large sample")
+def test_importances_cover_all_features_add_up_and_favour_the_parent_category(rows, folders):
+    cohort = run_sql(f"SELECT * FROM ({TRAINING_DATA}) WHERE campaign_id = 101", folders["large sample"]).to_pandas()
+    assert dict(zip(rows.feature, rows.varies)) == (cohort[models.FEATURES].nunique() > 1).to_dict()
+    assert len(cohort) >= 2_000 and "gr1" in rows.feature[rows.importance.idxmax()]
     assert rows.importance.sum() == pytest.approx(1) and (rows.importance >= 0).all()
 
 
@@ -183,6 +202,43 @@ def test_a_planted_signal_is_recovered_and_its_losses_are_reported_truly(planted
     assert last.holdout_loss == pytest.approx(-np.log(np.where(unseen.label, unseen.score, 1 - unseen.score)).mean())
 
 
+def test_queries_grow_as_many_trees_as_a_job():
+    assert (TRAINING.brand_model, TRAINING.category_model) == (BoostingSpec(trees=200), BoostingSpec(trees=400))
+
+
+def test_scores_do_not_depend_on_the_cluster_or_the_partitions(spark):
+    def scores_with(cores):
+        columns = ["id AS customer_id", "hash(id) AS x", "hash(id, 1) AS y", "int(hash(id) > hash(id, 2)) AS label"]
+        rows = spark.range(0, 30_000, numPartitions=cores).selectExpr(*columns)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+            model = boosting.fit_propensity(rows, ["x", "y"], BoostingSpec(trees=3))
+        return rows_of(boosting.predict_scores(model, rows, ["x", "y"]))
+
+    assert scores_with(2) == scores_with(5)
+
+
+def test_held_back_rows_never_influence_the_trees(planted):
+    def scores_of(rows):
+        features = dict.fromkeys(models.FEATURES, F.lit(0)) | {"age": F.col("signal"), "campaign_id": F.lit(101)}
+        matrix = rows.withColumns(features).drop("signal", "noise", "constant")
+        spec = replace(TRAINING, brand_model=BoostingSpec(trees=3))
+        return training.fit_campaigns(matrix, None, [HOT_DRINKS], spec)[1].where("NOT held_back")
+
+    changes = {"label": F.expr("if(held_back, 1 - label, label)"), "signal": F.expr("if(held_back, -noise, signal)")}
+    before, after = scores_of(planted), scores_of(planted.withColumns(changes))
+    assert rows_of(before, "customer_id", "score") == rows_of(after, "customer_id", "score")
+    assert rows_of(before, "customer_id", "calibrated_score") != rows_of(after, "customer_id", "calibrated_score")
+
+
+def test_a_minimum_split_gain_keeps_the_trees_off_noise(planted):
+    def importance_of_noise(spec):
+        return boosting.fit_propensity(planted, ["noise", "signal"], spec).featureImportances[0]
+
+    spec = BoostingSpec(trees=2, feature_fraction=1)
+    assert importance_of_noise(spec) > importance_of_noise(replace(spec, min_split_gain=0.1)) == 0
+
+
 def test_one_label_alone_cannot_be_fitted(planted):
     with pytest.raises(ValueError, match="needs both labels"):
         boosting.fit_propensity(planted.where("label = 0"), ["signal"], BoostingSpec())

@@ -3,13 +3,17 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kinscore.operators.extracts import valid_sales
 from kinscore.plans.incremental import DailyActivityTable, HistoryTable
+from kinscore.sources import published
+from kinscore.sources.files import Folder
 from kinscore.sources.keyed import KeyedTable
 from kinscore.sources.parameters import parameter_frame
+from kinscore.sources.published import PublishedTable
 from kinscore.sources.scratch import materialize, shared_folder, staging
 from kinscore.sources.versions import VersionedDataset, VersionExists, VersionNotFound
 from tests.support import rows_of
@@ -47,10 +51,51 @@ def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, dat
     assert rows_of(dataset.read()) == [(8,)]
 
 
-def test_a_view_follows_the_version_it_is_pointed_at(spark, dataset):
-    dataset.version("winter").expose_as("published")
-    dataset.version("spring").expose_as("published")
-    assert rows_of(spark.table("published")) == [(5,), (6,)]
+@pytest.fixture
+def export(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    table.replace(spark.range(100))
+    return table
+
+
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_replacing_leaves_one_edition_that_anyone_can_read(spark, export, tmp_path):
+    export.expose_as("published")
+    assert rows_of(export.replace(spark.range(5, 7))) == [(5,), (6,)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(spark.table("published")) == [(5,), (6,)]
+    assert pq.read_table(tmp_path).num_rows == rows_on_disk(tmp_path) == 2
+
+
+def test_releasing_frees_the_rows_and_no_foreign_file(export, tmp_path):
+    (tmp_path / "edition-notes.txt").write_text("not ours")
+    export.release()
+    assert export.read().columns == ["id"] and rows_on_disk(tmp_path) == 0
+    assert (tmp_path / "edition-notes.txt").read_text() == "not ours"
+
+
+@pytest.mark.parametrize("step", ["move_file", "create_json"])
+def test_a_stop_while_replacing_leaves_the_earlier_edition(spark, export, tmp_path, monkeypatch, step):
+    original = getattr(Folder, step)
+
+    def stop_afterwards(*arguments):
+        original(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, step, stop_afterwards)
+        export.replace(spark.range(20))
+    assert export.read().count() == 100
+    export.replace(spark.range(3))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+def test_the_edition_of_an_earlier_process_is_withdrawn_but_not_deleted(spark, export, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "_written_here", {})
+    export.replace(spark.range(2))
+    assert spark.read.parquet(str(tmp_path)).count() == 2 and rows_on_disk(tmp_path / published.RETIRED) == 100
 
 
 def test_staging_releases_its_own_files_and_no_others_even_on_failure(spark):
@@ -73,7 +118,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_through_replays_and_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key % 2", compact_after=2), {}
     changes = [{1: 10, 2: 20, 3: 30}, {2: -1, 4: None}, {1: 11}, {2: 22, 3: -1}, {}, {4: 44}]
     for number, change in enumerate(changes):
         for replayed in (number, 0):
@@ -84,6 +129,36 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_replays_and_compaction(
     assert rows_of(table.read(among=parameter_frame(spark, [(2,), (3,)], "key int"))) == [(2, 22)]
 
 
+def test_only_a_busy_partition_is_compacted_and_the_layout_cannot_change(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id % 3", compact_after=2)
+    for change, keys in enumerate([9, 1, 1]):
+        table.upsert(str(change), spark.range(keys))
+    assert [folder.name for folder in tmp_path.glob("*compacted*/rows/_partition=*")] == ["_partition=0"]
+    assert rows_of(table.read()) == rows_of(spark.range(9))
+    with pytest.raises(ValueError, match="is filed by id % 3"):
+        KeyedTable(spark, str(tmp_path), ["id"], "id % 4").read()
+
+
+def test_a_load_of_one_day_neither_reads_nor_writes_any_other_day(spark, warehouse_of, tmp_path):
+    lines = [sale(1, f"08-{day:02d}", day, receipt_id=day) for day in range(1, 6)]
+    sales, table = valid_sales(warehouse_of(receipt_lines=lines)["receipt_lines"]), DailyActivityTable(spark, str(tmp_path))
+    table.merge(1, sales)
+
+    def other_days():
+        touched = f"_partition={(date(2023, 8, 3) - date(1970, 1, 1)).days}"
+        return {file for file in tmp_path.rglob("*.parquet") if file.parent.name != touched}
+
+    # The other days' files are made unreadable for the length of the load.
+    contents = {file: file.read_bytes() for file in other_days()}
+    for file in contents:
+        file.write_bytes(b"deliberately not Parquet")
+    table.merge(2, sales.where("amount = 3"))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert other_days() == contents.keys() and len(contents) == 8
+    assert rows_of(table.read(), "spend", "receipts") == [(1, 1), (2, 1), (4, 1), (5, 1), (6, 1)]
+
+
 def test_a_load_that_stops_between_its_two_writes_counts_once(spark, warehouse_of, tmp_path, monkeypatch):
     lines = [sale(1, "08-01", 1, receipt_id=7), sale(1, "08-01", 2, receipt_id=8), sale(1, "08-01", 4, receipt_id=8)]
     sales = valid_sales(warehouse_of(receipt_lines=lines)["receipt_lines"])
