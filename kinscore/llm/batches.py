@@ -7,6 +7,7 @@ from functools import cache, partial
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from zipfile import ZipFile
 
@@ -27,6 +28,8 @@ ROW_BYTES = 256
 
 Columns = Mapping[str, Any]
 
+_shipping = Lock()
+
 
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Replace every batch of rows by the columns that ``function`` makes of it."""
@@ -82,7 +85,8 @@ def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _batch_builder(frame: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    _ship_package(frame.sparkSession.sparkContext)
+    with _shipping:
+        _ship_package(frame.sparkSession.sparkContext)
     return partial(_to_batch, schema=to_arrow_schema(StructType.fromDDL(schema)))
 
 

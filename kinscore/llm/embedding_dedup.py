@@ -57,7 +57,9 @@ class CosineSpec:
 
 
 @stores_only_its_result
-def near_duplicate_vectors(vectors: DataFrame, within: Sequence[str] = (), spec: CosineSpec = CosineSpec()) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, within: Sequence[str] = (), spec: CosineSpec = CosineSpec()
+) -> DataFrame:
     """Link rows whose ``embedding`` is close and whose ``within`` columns are equal and not null.
 
     Every link is at or above the threshold; a pair that shares no filter can be missed. An embedding that is null,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinscore.sources.scratch import materialize, staging
@@ -17,13 +18,21 @@ SALTS = 64
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back. Spark frees the shuffle files behind it at once."""
-    conf = frame.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         return materialize(frame)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for the block. Only a thread that found it off turns it off again."""
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() == "false"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
     finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -43,20 +52,20 @@ def numbered(frame: DataFrame) -> DataFrame:
     return stored(frame.withColumn("row", F.monotonically_increasing_id()))
 
 
-def text_hash() -> Column:
-    """Together with ``doc_id``, this names a document where ids are null or repeat."""
-    return F.xxhash64("text").alias("text_hash")
+def text_hash(*also: str) -> Column:
+    """A hash of the text and ``also`` other columns. With ``doc_id`` it names a row where ids are null or repeat."""
+    return F.xxhash64("text", *also).alias("text_hash")
 
 
-def repeat_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
+def repeat_documents(docs: DataFrame, decisions: DataFrame, copies: Column, also: Sequence[str] = ()) -> DataFrame:
     """Apply an operator's ``decisions`` to its input: return each row of ``docs`` as often as ``copies`` says.
 
-    Rows that agree in id and text are interchangeable. They are reduced to one before the shuffle, the first by
-    their other columns, which is returned as often as all of them together.
+    Rows that agree in ``doc_id`` and in ``text_hash(*also)`` are interchangeable. They are reduced to one before the
+    shuffle, the first by their other columns, which is returned as often as all of them together.
     """
     others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
     keyed = docs.select(
-        F.struct("doc_id", text_hash()).alias("key"),
+        F.struct("doc_id", text_hash(*also)).alias("key"),
         F.struct(*others).cast("string").alias("others"),
         F.struct("*").alias("document"),
     )

@@ -229,7 +229,8 @@ def _join_tile(tile: pa.RecordBatch, spec: JaccardSpec, spanning: bool) -> Colum
         if not len(others):
             continue
         others = others[index.shared_prefix_tokens(probe)[others] >= np.minimum(matches[others], matches[probe])]
-        others = others[spec.links(np.minimum(index.lengths[others], index.lengths[probe]), sizes[others], sizes[probe])]
+        most_overlap = np.minimum(index.lengths[others], index.lengths[probe])
+        others = others[spec.links(most_overlap, sizes[others], sizes[probe])]
         overlaps = index.overlaps(probe, others)
         linked = np.flatnonzero(spec.links(overlaps, sizes[others], sizes[probe]))
         if spanning:

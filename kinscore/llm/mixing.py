@@ -32,7 +32,7 @@ class Mix:
 
     def apply_to(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every row of the input as often as the mix takes it."""
-        return repeat_documents(docs, self.documents, F.col("copies"))
+        return repeat_documents(docs, self.documents, F.col("copies"), also=["source"])
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -68,7 +68,7 @@ def mix_sources(
         raise ValueError("a mix needs a budget of at least 0 and at least one epoch")
     size = count_words("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
     queue = F.to_json(F.struct("source")).alias("queue")
-    sized = numbered(docs.select("doc_id", text_hash(), "source", queue, size.alias("size")))
+    sized = numbered(docs.select("doc_id", text_hash("source"), "source", queue, size.alias("size")))
     sources = sized.groupBy("queue", "source").agg(F.sum("size").alias("source_size"))
     targets = stored(_targets(sources, weight, budget_share, max_epochs).drop("source"))
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)

@@ -62,8 +62,8 @@ def pack(
     levels = [stored(map_groups(dealt, ["group"], place, _PLACEMENT_SCHEMA))]
     while groups > 1:
         groups = -(-groups // fan_in)
-        open_bins = levels[-1].where(F.col("open_length").isNotNull())
-        merged = open_bins.select((F.col("group") % groups).alias("group"), "item", F.col("open_length").alias("length"))
+        open_bins = levels[-1].select("group", "item", F.col("open_length").alias("length")).dropna()
+        merged = open_bins.withColumn("group", F.col("group") % groups)
         levels.append(stored(map_groups(merged, ["group"], place, _PLACEMENT_SCHEMA)))
     return items.join(_final_places(levels), "item").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
 

@@ -91,7 +91,7 @@ class TokenFiles:
         return map_partitions(self.blocks, partial(_documents, table=self._table), schema)
 
     def span(self, start: int, stop: int) -> DataFrame:
-        """The corpus between two positions as pieces with ``start`` and ``ids``, decoded from the nearest checkpoints."""
+        """The corpus between two positions, as pieces with ``start`` and ``ids``. Other segments are not decoded."""
         touched = self.blocks.where((F.col("start") < stop) & (F.col("stop") > start))
         pieces = partial(_pieces, table=self._table, start=start, stop=stop)
         return map_partitions(touched.select("start", "stream", "checkpoints"), pieces, "start long, ids binary")

@@ -14,6 +14,7 @@ ROWS = [
     *((number, "w " * random.Random(number).randint(1, LONGEST), source) for number, source in enumerate(SOURCES)),
     (1, "a repeated row", "Z"),
     (1, "a repeated row", "Z"),
+    (1, "a repeated row", "é"),
     (None, "no id", "Z"),
     (-1, None, "Z"),
     (-2, " ", "ü"),

@@ -18,7 +18,7 @@ from kinscore.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.llm.corpora import ODD_DOCUMENTS, frame_of, in_order, prose
 from tests.support import rows_of
 
-AWKWARD = st.sampled_from([" ", "\n", "\v", "\x1c", "\x85", "\xa0", "'", "s", "Σ", "e", "\u0301", "1", "<|endoftext|>"])
+AWKWARD = st.sampled_from([*" \n\v\x1c\x85\xa0'sΣ1e\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])

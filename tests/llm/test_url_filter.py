@@ -68,7 +68,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     index = index_rules(
         compile_rules(parameter_frame(spark, rules, RULE_SCHEMA)), parameter_frame(spark, tokens, "token string")
     )
-    assert rows_of(index, "rule", "token") == [("*", ""), ("example.com/fr/", "fr"), ("shop.example.com/en/rare", "shop")]
+    expected = [("*", ""), ("example.com/fr/", "fr"), ("shop.example.com/en/rare", "shop")]
+    assert rows_of(index, "rule", "token") == expected
 
 
 def test_empty_tables_are_fine_and_unknown_verdicts_are_not(spark):
