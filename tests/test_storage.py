@@ -141,7 +141,8 @@ def test_only_a_busy_partition_is_compacted_and_the_layout_cannot_change(spark,
 
 def test_a_load_of_one_day_neither_reads_nor_writes_any_other_day(spark, warehouse_of, tmp_path):
     lines = [sale(1, f"08-{day:02d}", day, receipt_id=day) for day in range(1, 6)]
-    sales, table = valid_sales(warehouse_of(receipt_lines=lines)["receipt_lines"]), DailyActivityTable(spark, str(tmp_path))
+    sales = valid_sales(warehouse_of(receipt_lines=lines)["receipt_lines"])
+    table = DailyActivityTable(spark, str(tmp_path))
     table.merge(1, sales)
 
     def other_days():

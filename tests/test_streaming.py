@@ -35,7 +35,7 @@ def test_a_late_receipt_splits_a_gap_removes_a_customer_or_brings_them_back(ware
     assert measures_after(sale(1, "07-09", -3, 3)) == [bystander]
     assert measures_after(sale(1, "07-09", 4, 3)) == [(1, 12, 11, 3), bystander]
     state_files = {file.suffix for file in (tmp_path / "rfm/progress/state").rglob("*")}
-    assert ".changelog" in state_files and ".delta" not in state_files, "the state should be in RocksDB, not on the heap"
+    assert ".changelog" in state_files and ".delta" not in state_files, "the state is on the heap"
 
 
 def test_a_batch_that_fails_after_its_write_counts_once(spark, warehouse_of, deliver, tmp_path, monkeypatch):
