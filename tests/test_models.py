@@ -1,5 +1,6 @@
 """Models are judged on rows they have not seen; everything around them is checked exactly."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from kinscore.config import BoostingSpec
 from kinscore.operators import boosting
 from kinscore.plans import training
+from kinscore.plans.job import Job
 from kinscore.queries import models, steps, streams
 from kinscore.queries.labels_sql import CAMPAIGN_LABELS
 from kinscore.queries.outliers_sql import REMOVE_OUTLIERS
 from kinscore.queries.profiles_sql import SCORING_DATA, TRAINING_DATA
-from kinscore.queries.standard import HOT_DRINKS, TRAINING, output
+from kinscore.queries.standard import HOT_DRINKS, SCORING, TRAINING, output, output_folder
+from kinscore.sources.warehouse import Warehouse
 from tests.support import min_max_isotonic, pairwise_auc, rows_of, run_sql
 
 BRAND_CAMPAIGNS, CATEGORY_CAMPAIGNS = [101, 102, 103], [105, 106]
@@ -23,6 +26,23 @@ def on_sample(query, source="sample"):
     return pytest.mark.parametrize(("query", "source"), [(query, source)])
 
 
+def full_size_job(spark, data_dir):
+    """One campaign of either mode, trained and scored with the default numbers of trees."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    campaigns = [campaign for campaign in warehouse.campaigns() if campaign.campaign_id in (101, 105)]
+    return Job(campaigns, TRAINING, SCORING).run(warehouse, output_folder(spark, data_dir, "full_size")).export()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def smaller_models():
+    """To keep the suite short, most queries get a tenth of their trees here unless FULL_SIZE_MODELS is set."""
+    small = replace(TRAINING, brand_model=BoostingSpec(trees=20), category_model=BoostingSpec(trees=40))
+    with pytest.MonkeyPatch.context() as patch:
+        for module in [] if os.environ.get("FULL_SIZE_MODELS") else [models, steps]:
+            patch.setattr(module, "TRAINING", small)
+        yield
+
+
 @pytest.fixture(scope="module")
 def truth(folders):
     statements = dict(training=TRAINING_DATA, scoring=SCORING_DATA, kept=REMOVE_OUTLIERS, labels=CAMPAIGN_LABELS)
@@ -69,6 +89,7 @@ def test_training_fits_on_four_fifths_and_calibrates_on_the_rest(rows, truth, ca
 @pytest.mark.parametrize(
     ("query", "source", "campaigns"),
     [
+        (full_size_job, "sample", [101, 105]),
         (models.train_and_score, "sample", BRAND_CAMPAIGNS + CATEGORY_CAMPAIGNS),
         (models.score_campaigns, "sample", BRAND_CAMPAIGNS),
     ],
