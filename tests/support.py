@@ -68,7 +68,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A small frame's rows as sorted tuples, nulls first."""
-    rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
+    rows = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
