@@ -29,6 +29,7 @@ LINE_FEATURES = (
     "log_words",
     "log_word_length",
     "short_word_share",
+    "letterless_word_share",
     "distinct_word_share",
     "stutter_share",
     "ends_sentence",
@@ -110,6 +111,8 @@ class QualityModel:
 
         ``line_scores`` lists each line that holds a word, with its number from 0 and its probability of being
         good. A text that is null or has no words scores 0. Nothing but the text is read.
+
+        Each row is judged by itself and whole, however long or often repeated. An empty table stays empty.
         """
         judged = map_texts(docs, self._judge, "score double, line_scores array<struct<line: long, good: double>>")
         return docs.withColumns({"score": judged["score"], "line_scores": judged["line_scores"]})
@@ -138,6 +141,7 @@ def _describe(lines: pa.StringArray, text: np.ndarray) -> np.ndarray:
 
     words = Words.of(lines)
     word_lengths = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
+    has_letter = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)[words.codes]
     in_line = owners(words.bounds) << 32 | words.codes
     distinct = np.diff(np.searchsorted(run_bounds(np.sort(in_line)), words.bounds))
     changes = np.diff(np.searchsorted(run_bounds(in_line), words.bounds))
@@ -148,6 +152,7 @@ def _describe(lines: pa.StringArray, text: np.ndarray) -> np.ndarray:
         np.log(words.counts),
         np.log(sums(word_lengths, words.bounds) / words.counts),
         sums(word_lengths <= 3, words.bounds) / words.counts,
+        sums(~has_letter, words.bounds) / words.counts,
         distinct / words.counts,
         1 - changes / words.counts,
         np.isin(data[bounds[1:] - 1], list(b'.?"')),
