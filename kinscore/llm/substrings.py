@@ -14,6 +14,7 @@ Matches that overlap or touch are joined into maximal repeats.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinscore.llm.arrays import bounds_of, owners, ranges, run_bounds, sums, to_lists
-from kinscore.llm.batches import Columns, map_batches, map_groups
+from kinscore.llm.batches import Columns, map_batches, map_groups, map_partitions
 from kinscore.llm.frames import parts_for, stored, stores_only_its_result, text_hash, with_group_totals
 from kinscore.llm.words import Words
 
-SEEDS_PER_TASK = 20_000
+SEEDS_AT_ONCE = 20_000
 
 _KEY = ["id", "text_hash"]
 _SPAN_SCHEMA = "id long, text_hash long, start int, stop int"
@@ -56,6 +57,8 @@ def remove_repeats(docs: DataFrame, spec: RepeatSpec = RepeatSpec()) -> DataFram
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``repeats`` (the removed stretches, with
     ``start`` and ``stop`` in words) and ``text`` (the other words, joined by single spaces). A null text has no
     words. Repeated rows repeat each other, whatever their ids.
+
+    Texts of any length count whole, other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id").alias("id"), text_hash(), "text")
     matches = _find_matches(texts.drop("doc_id"), spec)
@@ -83,14 +86,14 @@ def _find_matches(texts: DataFrame, spec: RepeatSpec) -> DataFrame:
     seeds = _shared_seeds(texts, spec)
     to_extend = _per_document(seeds.where(~F.col("alike")), F.struct("at", "start", "stop", "crowded"), "seeds")
     contexts = stored(
-        map_batches(
+        map_partitions(
             texts.join(to_extend, _KEY),
             partial(_read_contexts, spec=spec),
             "id long, text_hash long, anchor long, at int, start int, crowded boolean, context string",
         )
     )
     few, crowded = contexts.where(~F.col("crowded")), contexts.where("crowded")
-    dealt = few.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts_for(few, few.count(), SEEDS_PER_TASK))))
+    dealt = few.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts_for(few, few.count(), SEEDS_AT_ONCE))))
     extended = map_groups(dealt, ["part"], partial(_extend, spec=spec), _SPAN_SCHEMA)
     extensions = stored(map_batches(crowded, partial(_all_extensions, spec=spec), f"{_SPAN_SCHEMA}, extension long"))
     grouped = with_group_totals(extensions, ["extension"], [], min_rows=2)
@@ -136,18 +139,21 @@ def _seed(batch: pa.RecordBatch, spec: RepeatSpec) -> Columns:
     }
 
 
-def _read_contexts(batch: pa.RecordBatch, spec: RepeatSpec) -> Columns:
-    words = Words.of(batch["text"])
-    rows, at, start, stop, crowded = _fields(batch["seeds"], "at", "start", "stop", "crowded")
-    first_word = words.bounds[rows]
-    return {
-        **_keys(batch, rows),
-        "anchor": words.fingerprints(first_word + at, first_word + at + spec.anchor_words).view(np.int64),
-        "at": at,
-        "start": start,
-        "crowded": crowded,
-        "context": words.joined(ranges(first_word + start, stop - start), bounds_of(stop - start)),
-    }
+def _read_contexts(batches: Iterator[pa.RecordBatch], spec: RepeatSpec) -> Iterator[Columns]:
+    """Seeds with the words of their contexts. These overlap and can far outweigh a text, so they come in portions."""
+    for batch in batches:
+        words, seeds = Words.of(batch["text"]), _fields(batch["seeds"], "at", "start", "stop", "crowded")
+        for first in range(0, len(seeds[0]), SEEDS_AT_ONCE):
+            rows, at, start, stop, crowded = (field[first : first + SEEDS_AT_ONCE] for field in seeds)
+            first_word = words.bounds[rows]
+            yield {
+                **_keys(batch, rows),
+                "anchor": words.fingerprints(first_word + at, first_word + at + spec.anchor_words).view(np.int64),
+                "at": at,
+                "start": start,
+                "crowded": crowded,
+                "context": words.joined(ranges(first_word + start, stop - start), bounds_of(stop - start)),
+            }
 
 
 def _extend(seeds: pa.RecordBatch, spec: RepeatSpec) -> Columns:

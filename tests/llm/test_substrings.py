@@ -33,6 +33,7 @@ def test_planted_passages_go_and_those_a_word_too_short_stay(spark):
         f"{prose(3, 40)} between {prose(3, 40)}",
         "x " * 36,
         "y " * 35,
+        *(f"{prose(seed, 9)} {'z ' * 12_000} {prose(seed, 5)}" for seed in range(70, 74)),
         "a b c " * 13,
     ]
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
