@@ -31,6 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The longest fitting rule wins, and blocking wins a tie. A null URL or one without ``://`` has an empty host and
     path. Returns one row per input row: ``page_id``, ``host``, ``path``, the winning ``rule`` as its host followed
     by its path, or null, and the ``verdict``, which is ``default`` without a rule.
+
+    URLs may have any length and rows may repeat. Other columns are ignored, and no pages give an empty result.
     """
     compiled = stored(compile_rules(rules))
     if default not in VERDICTS or not compiled.where(~F.col("verdict").isin(*VERDICTS) | F.isnull("verdict")).isEmpty():
@@ -68,7 +70,8 @@ def compile_rules(rules: DataFrame) -> DataFrame:
 def index_rules(compiled: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """File every rule under the ``token`` of its own that is rarest among all URLs; the longer one wins a tie."""
     choices = compiled.select("rule", "verdict", "pattern", F.explode_outer("tokens").alias("token"))
-    counted = join_dimension(choices, stored(url_tokens.groupBy("token").count()), "token", "left")
+    in_rules = join_dimension(url_tokens, stored(choices.select("token").distinct()), "token")
+    counted = join_dimension(choices, stored(in_rules.groupBy("token").count()), "token", "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     rarest = F.coalesce(F.min(rarity)["token"], F.lit(_HELD_BY_EVERY_URL))
     return counted.groupBy("rule", "verdict", "pattern").agg(rarest.alias("token"))
