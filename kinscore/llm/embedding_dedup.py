@@ -66,6 +66,8 @@ def near_duplicate_vectors(
     empty or zero, or has a null or non-finite component, links with nothing, and so do two of different lengths.
     Repeated rows link like any copies. Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked
     directly), ``component_id`` (the smallest id reachable) and ``kept`` (whether that id is the row's own).
+
+    A null id is the smallest only if all are null. Other columns are ignored, and no rows give an empty result.
     """
     rows = numbered(_describe(vectors, within))
     nodes = stored(

@@ -63,10 +63,9 @@ def repeat_documents(docs: DataFrame, decisions: DataFrame, copies: Column, also
     Rows that agree in ``doc_id`` and in ``text_hash(*also)`` are interchangeable. They are reduced to one before the
     shuffle, the first by their other columns, which is returned as often as all of them together.
     """
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
     keyed = docs.select(
         F.struct("doc_id", text_hash(*also)).alias("key"),
-        F.struct(*others).cast("string").alias("others"),
+        F.struct("*").dropFields("text").cast("string").alias("others"),
         F.struct("*").alias("document"),
     )
     place = F.row_number().over(Window.partitionBy("key").orderBy("others"))

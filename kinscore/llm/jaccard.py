@@ -87,6 +87,8 @@ def near_duplicates(docs: DataFrame, spec: JaccardSpec = JaccardSpec()) -> DataF
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id, null only
     if all are null), ``kept`` (true for exactly one row of a group, one with that id) and ``text_hash``. A text that
     is null or has no words has no shingles and links with nothing. Repeated rows link like any copies.
+
+    Texts of any length count whole, other columns are ignored, and an empty table gives an empty result.
     """
     profiles, nodes = _profiles_and_nodes(docs, spec)
     teams = form_teams(_postings(nodes, spec), nodes.select("node", "weight", *_SET), partial(_verified, spec=spec))
@@ -163,7 +165,8 @@ def _profiles_and_nodes(docs: DataFrame, spec: JaccardSpec) -> tuple[DataFrame,
             salts_in_group(salt_of("row")),
             *(F.first(name).alias(name) for name in [*_SET, "rarity"]),
         )
-        .withColumns({"node": F.col("first.row"), "weight": F.size("tokens") + _TOKENS_PER_NODE})
+        .withColumn("node", F.col("first.row"))
+        .withColumn("weight", F.least(F.size("tokens") + _TOKENS_PER_NODE, F.lit(spec.block_tokens)))
     )
     return profiles.select("row", "doc_id", "text_hash", "digest", "size"), stored(nodes)
 

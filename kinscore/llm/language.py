@@ -129,6 +129,8 @@ class LanguageModel:
 
         A tie goes to the first language by name. A text that is null or has no letter is ``und`` with score 0, and
         so is every text if nothing was learned. Columns of those two names are replaced.
+
+        Each row is judged by its whole text alone, however long or often repeated. An empty table stays empty.
         """
         if not self.trees:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -30,6 +30,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
 
     A null text is empty, and repeated rows each get their pieces. Returns ``doc_id``, ``piece`` from 0, its ``start``
     in the document, its ``length``, and its ``ids`` as little-endian unsigned 32-bit integers.
+
+    Ids may be null, other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")
@@ -46,6 +48,8 @@ def pack(
     Only ``length`` is read; a null one counts as 0 and one above the capacity fails the job. Equal rows are packed
     each, and columns with the two new names are replaced. A task packs about ``group_size`` items at any level,
     because a group hands up no more than its share of that, its emptiest bins, and finishes the rest.
+
+    Of equally long pieces the earlier row is placed first. An empty table gives an empty result.
     """
     if fan_in < 2 or group_size < fan_in:
         raise ValueError("packing needs a fan-in of at least 2 and groups of at least that size")

@@ -49,6 +49,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     A null text is empty. Null ids come last, and rows that share an id are all written, in an order that follows
     from their texts. Texts are shuffled once and tokenized once. Only one count per token id and one per range
     partition leave the executors.
+
+    Texts may have any length, other columns are ignored, and an empty table gives a folder without tokens.
     """
     spark, encoder = docs.sparkSession, Encoder(tokenizer, end_id)
     share, id_type = spark.sparkContext.broadcast, np.min_scalar_type(encoder.id_count)

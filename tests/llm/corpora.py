@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from kinscore.sources.parameters import parameter_frame
 
-# Names that the operators give to columns of their own.
+# Names that the operators give to columns of their own, and one that looks like a nested field.
 CLASHING_NAMES = (
     "row node salt salts digest size key copies place document others text_hash weight count queue score lang_pred "
-    "item offset sequence_id id kept"
+    "item offset sequence_id id kept meta.text"
 ).split()
 
 SYLLABLES = {
