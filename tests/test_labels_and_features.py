@@ -80,7 +80,8 @@ def test_a_matrix_with_other_slices_equals_those_slices_measured_alone(spark, fo
         category_windows=(summer, TRAINING_WINDOW),
         price_tiers=(),
     )
-    matrix = raw_matrix(warehouse, warehouse["audience"], [HOT_DRINKS], spec).toPandas().set_index("customer_id")
+    cohort = warehouse["audience"].distinct().withColumn("campaign_id", F.lit(HOT_DRINKS.campaign_id))
+    matrix = raw_matrix(warehouse, cohort, [HOT_DRINKS], spec).toPandas().set_index("customer_id")
     # A product without a top-level category lies under no ancestor, so no line feature covers it.
     own_products = warehouse["products"].where(F.col("cat_l2").isin("Coffee", "Cocoa")).dropna(subset="cat_l0")
     receipts = at_stores(valid_sales(warehouse["receipts"], summer), warehouse["stores"], ["PR"])
