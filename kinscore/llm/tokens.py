@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
@@ -19,6 +21,7 @@ MAX_REMEMBERED_WORDS = 2_000_000
 
 _TEXTS_PER_CALL = 2_000
 _PROBE = " It's  a\tprobe,\nof 12 words\r\n- or so. "
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,8 +36,9 @@ class Encoder:
     """Encodes texts without special tokens and ends each with ``end_id``. Broadcast it to the tasks.
 
     Where a tokenizer drops white space, a text's ids are those of its words one after the other. The tokenizer then
-    sees each distinct word once, and every worker remembers up to ``MAX_REMEMBERED_WORDS`` of them. A tokenizer that
-    fails this on a probe, as byte-level ones do, is given whole texts.
+    sees each distinct word once, and every worker remembers up to ``MAX_REMEMBERED_WORDS`` of them. Where it also
+    ignores case and splits off punctuation, ``Word,`` is looked up as ``word`` and ``,``. How the tokenizer splits a
+    probe decides both; any other, such as a byte-level one, is given whole texts.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -43,7 +47,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = Words.of(pa.array([_PROBE])).vocabulary
+        self._by_word = self._splits_probe_into(words) and not any(re.search(r"\s", token) for token in added)
+        self._simplifies = self._splits_probe_into(_simplified(words)) and not any(
+            re.match(_PLAIN_WORD, token) for token in added
+        )
         self._memory = _WordMemory()
         self.end_id = end_id
         self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
@@ -51,14 +60,24 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of all texts, and their bounds. A null or empty text is just the end id."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if self._by_word:
-            ids, lengths = self._encode_words(Words.of(texts))
-        else:
+        if not self._by_word:
             ids, lengths = self._encode_each(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+        else:
+            words = Words.of(texts)
+            distinct = _simplified(words.vocabulary) if self._simplifies else words.vocabulary
+            ids, lengths = self._encode_words(Words.of(distinct))
+            ids, lengths = _spell_out(words, ids, bounds_of(lengths), lengths)
         return np.insert(ids, np.cumsum(lengths), self.end_id), bounds_of(lengths + 1)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _splits_probe_into(self, texts: pa.StringArray) -> bool:
+        """Whether the model would get the same pieces from the words of these texts as from the whole probe."""
+        words = [word for text in texts.to_pylist() for word in text.split()]
+        return self._pieces(_PROBE) == [piece for word in words for piece in self._pieces(word)]
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
     def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if len(self._memory.keys) > MAX_REMEMBERED_WORDS:
@@ -68,8 +87,7 @@ class Encoder:
         starts, lengths, unknown = self._memory.recall(keys, checks)
         new_ids, lengths[unknown] = self._encode_each(spellings[unknown])
         starts[unknown] = self._memory.add(keys[unknown], checks[unknown], new_ids, lengths[unknown])
-        word_lengths = lengths[words.codes]
-        return self._memory.ids[ranges(starts[words.codes], word_lengths)], sums(word_lengths, words.bounds)
+        return _spell_out(words, self._memory.ids, starts, lengths)
 
     def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, ID_TYPE)], []
@@ -81,6 +99,18 @@ class Encoder:
         return np.concatenate(ids), np.array(lengths, np.int64)
 
 
+def _simplified(words: pa.StringArray) -> pa.StringArray:
+    """Plain words with A-Z in lower case and a space before their closing mark, and all other words as they are."""
+    spaced = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words)
+
+
+def _spell_out(words: Words, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' flat ids and their lengths, given where in ``ids`` those of each vocabulary word lie."""
+    word_lengths = lengths[words.codes]
+    return ids[ranges(starts[words.codes], word_lengths)], sums(word_lengths, words.bounds)
+
+
 class _WordMemory:
     """The ids of words, sorted by one half of a 128-bit hash of the word and checked by the other half."""
 

@@ -18,7 +18,9 @@ from kinscore.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.llm.corpora import ODD_DOCUMENTS, frame_of, in_order, prose
 from tests.support import rows_of
 
-AWKWARD = st.sampled_from([*" \n\v\x1c\x85\xa0'sΣ1e\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"])
+AWKWARD = st.sampled_from(
+    [*" \n\v\x1c\x85\xa0'sΣ1.,EÉİe\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "<|ENDOFTEXT|>"]
+)
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])
@@ -27,7 +29,7 @@ def encoders(request):
     return Encoder(path, end_id=2), Tokenizer.from_file(path)
 
 
-@settings(derandomize=True, database=None, deadline=None)
+@settings(max_examples=300, derandomize=True, database=None, deadline=None)
 @given(st.lists(st.none() | st.lists(AWKWARD | st.text(max_size=4)).map("".join), min_size=1, max_size=5))
 def test_ids_equal_those_of_whole_texts_also_when_words_are_forgotten(encoders, texts):
     encoder, tokenizer = encoders
