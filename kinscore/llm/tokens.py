@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Sequence
-from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,12 @@ from kinscore.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 2_000_000
 
-_TEXTS_PER_CALL = 2_000
 _PROBE = " It's  a\tprobe,\nof 12 words\r\n- or so. "
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
+
+# A plain word is Latin-1 letters followed by closing marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?")*#%&$'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{_MARKS}]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,8 +41,8 @@ class Encoder:
 
     Where a tokenizer drops white space, a text's ids are those of its words one after the other. The tokenizer then
     sees each distinct word once, and every worker remembers up to ``MAX_REMEMBERED_WORDS`` of them. Where it also
-    ignores case and splits off punctuation, ``Word,`` is looked up as ``word`` and ``,``. How the tokenizer splits a
-    probe decides both; any other, such as a byte-level one, is given whole texts.
+    ignores case and splits off punctuation, ``Word,`` is looked up as ``word`` and ``,``, and such pieces go straight
+    to the tokenizer's model. Probes decide both; any other tokenizer, such as a byte-level one, is given whole texts.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -50,8 +54,11 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         words = Words.of(pa.array([_PROBE])).vocabulary
         self._by_word = self._splits_probe_into(words) and not any(re.search(r"\s", token) for token in added)
-        self._simplifies = self._splits_probe_into(_simplified(words)) and not any(
-            re.match(_PLAIN_WORD, token) for token in added
+        self._model_letters = {ord(letter): "".join(self._pieces(letter)) for letter in _LETTERS}
+        self._simplifies = (
+            self._splits_probe_into(_simplified(words))
+            and self._pieces(_LETTERS + _MARKS) == [_LETTERS.translate(self._model_letters), _MARKS]
+            and not any(map(_PLAIN_WORD.fullmatch, added))
         )
         self._memory = _WordMemory()
         self.end_id = end_id
@@ -90,19 +97,23 @@ class Encoder:
         return _spell_out(words, self._memory.ids, starts, lengths)
 
     def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            lengths.extend(map(len, encoded))
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        ids, bounds = [], [0]
+        tokenize, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+        for spelling in texts:
+            text = spelling.decode(errors="replace")
+            if plain := self._simplifies and _PLAIN_WORD.fullmatch(text):
+                for piece in filter(None, (plain[1].translate(self._model_letters), plain[2])):
+                    ids += map(id_of, tokenize(piece))
+            else:
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(bounds)
 
 
 def _simplified(words: pa.StringArray) -> pa.StringArray:
-    """Plain words with A-Z in lower case and a space before their closing mark, and all other words as they are."""
+    """Put A-Z in lower case and a space before the full stop or comma, in words of just letters and one such mark."""
     spaced = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
-    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words)
+    return pc.if_else(pc.match_substring_regex(words, f"^[{_LETTERS}]*[.,]?$"), spaced, words)
 
 
 def _spell_out(words: Words, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

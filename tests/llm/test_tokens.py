@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, frame_of, in_order, prose
 from tests.support import rows_of
 
 AWKWARD = st.sampled_from(
-    [*" \n\v\x1c\x85\xa0'sΣ1.,EÉİe\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    [*" \n\v\x1c\x85\xa0'sΣ1.,!EÉİe\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "<|ENDOFTEXT|>"]
 )
 
 
