@@ -63,17 +63,15 @@ def repeat_documents(docs: DataFrame, decisions: DataFrame, copies: Column, also
     Rows that agree in ``doc_id`` and in ``text_hash(*also)`` are interchangeable. They are reduced to one before the
     shuffle, the first by their other columns, which is returned as often as all of them together.
     """
-    keyed = docs.select(
-        F.struct("doc_id", text_hash(*also)).alias("key"),
-        F.struct("*").dropFields("text").cast("string").alias("others"),
-        F.struct("*").alias("document"),
-    )
-    place = F.row_number().over(Window.partitionBy("key").orderBy("others"))
-    wanted = decisions.where(copies > 0).groupBy(F.struct("doc_id", "text_hash").alias("key"))
+    key, hashed_id = ["id", "text_hash"], F.xxhash64(F.col("doc_id").cast("long")).alias("id")
+    others = F.struct("*").dropFields("text").cast("string")
+    keyed = docs.select(hashed_id, text_hash(*also), others.alias("others"), F.struct("*").alias("document"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("others"))
+    wanted = decisions.where(copies > 0).groupBy(hashed_id, "text_hash")
     return (
         keyed.withColumn("place", place)
         .where("place = 1")
-        .join(wanted.agg(F.sum(copies).alias("copies")), "key")
+        .join(wanted.agg(F.sum(copies).alias("copies")), key)
         .select("document", F.explode(F.sequence(F.lit(1), "copies")))
         .select("document.*")
     )

@@ -5,6 +5,7 @@ import pytest
 
 from kinscore.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_runs
 from kinscore.sources.parameters import parameter_frame
+from kinscore.sources.scratch import materialize
 from tests.llm.corpora import ODD_DOCUMENTS, frame_of, in_order, words_of
 from tests.support import rows_of
 
@@ -41,6 +42,12 @@ def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
     assert rows_of(kept, "doc_id") == in_order((row[0],) for row in brute_force(ROWS) if row[3])
 
 
+def test_dropping_shuffles_the_texts_once_and_only_after_reducing_repeated_rows(spark, as_if_large):
+    plan = drop_exact_duplicates(materialize(frame_of(spark, ROWS)))._jdf.queryExecution().executedPlan().toString()
+    above_the_texts = plan.partition("FileScan")[0]
+    assert above_the_texts.count("Exchange") == 1 and above_the_texts.count("WindowGroupLimit") == 2
+
+
 def test_entries_with_one_digest_but_different_witnesses_stay_apart_at_every_level(spark):
     entries = [(node, b"made-up collision", node % 2, 5, node, node) for node in range(8)]
     rows = parameter_frame(spark, entries, "node int, digest binary, witness long, length int, doc_id long, row long")
