@@ -60,26 +60,28 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Array], Columns], schema: str) -> Column:
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.Array], Columns], schema: str, max_bytes: int = BATCH_BYTES
+) -> Column:
     """A struct column of what ``function`` makes of the documents' texts. Their other columns stay in the JVM."""
     build = _batch_builder(docs, schema)
 
     def apply(texts):
-        pieces = bounded(pa.record_batch({"text": texts}))
+        pieces = bounded(pa.record_batch({"text": texts}), max_bytes)
         return pa.concat_batches([build(function(piece["text"])) for piece in pieces]).to_struct_array()
 
     return F.arrow_udf(apply, StructType.fromDDL(schema))("text")
 
 
-def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows, so that no piece exceeds ``BATCH_BYTES`` by more than its last row."""
+def bounded(batch: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, so that no piece exceeds ``max_bytes`` by more than its last row."""
     sizes = np.full(batch.num_rows, ROW_BYTES)
     for column in batch.columns:
         if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
         elif pa.types.is_list(column.type):
             sizes += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
-    pieces = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+    pieces = (np.cumsum(sizes) - sizes) // max_bytes
     for start, stop in pairwise([*np.flatnonzero(np.diff(pieces, prepend=-1)), batch.num_rows]):
         yield batch.slice(start, stop - start)
 

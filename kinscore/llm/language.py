@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscore.llm.arrays import find, from_blobs, ranges, run_bounds, sums
-from kinscore.llm.batches import Columns, map_partitions, map_texts
+from kinscore.llm.batches import Columns, bounded, map_partitions, map_texts
 from kinscore.llm.frames import stored
 from kinscore.operators.joins import join_dimension
 from kinscore.sources.scratch import staging
@@ -28,6 +28,9 @@ from kinscore.sources.scratch import staging
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+# Every byte of text becomes several 64-bit numbers, so texts are taken in small portions.
+PORTION_BYTES = 2**20
+
 _LEAD_IN = b" " * 7
 
 
@@ -135,7 +138,7 @@ class LanguageModel:
         if not self.trees:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
         model = docs.sparkSession.sparkContext.broadcast(self)
-        best = map_texts(docs, lambda texts: model.value._choose(texts), "lang string, score double")
+        best = map_texts(docs, lambda texts: model.value._choose(texts), "lang string, score double", PORTION_BYTES)
         has_letter = F.col("text").rlike(r"\p{L}")
         return docs.withColumns(
             {
@@ -160,8 +163,8 @@ class LanguageModel:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            grams, _ = byte_grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order)
+    for rows in (portion for batch in batches for portion in bounded(batch, PORTION_BYTES)):
+        for lang in rows["lang"].unique():
+            grams, _ = byte_grams(rows["text"].filter(pc.equal(rows["lang"], lang)), order)
             distinct, counts = pc.value_counts(grams).flatten()
             yield {"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts}
