@@ -29,7 +29,7 @@ def on_sample(query, source="sample"):
 def full_size_job(spark, data_dir):
     """One campaign of either mode, trained and scored with the default numbers of trees."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    campaigns = [campaign for campaign in warehouse.campaigns() if campaign.campaign_id in (101, 105)]
+    campaigns = [campaign for campaign in warehouse.campaigns() if campaign.campaign_id in (103, 105)]
     return Job(campaigns, TRAINING, SCORING).run(warehouse, output_folder(spark, data_dir, "full_size")).export()
 
 
@@ -89,7 +89,7 @@ def test_training_fits_on_four_fifths_and_calibrates_on_the_rest(rows, truth, ca
 @pytest.mark.parametrize(
     ("query", "source", "campaigns"),
     [
-        (full_size_job, "sample", [101, 105]),
+        (full_size_job, "sample", [103, 105]),
         (models.train_and_score, "sample", BRAND_CAMPAIGNS + CATEGORY_CAMPAIGNS),
         (models.score_campaigns, "sample", BRAND_CAMPAIGNS),
     ],
