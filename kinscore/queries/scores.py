@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscore.functions.predicates import has_label
-from kinscore.operators import market, metrics, sampling
+from kinscore.operators import market, metrics, response, sampling
 from kinscore.operators.calibration import apply_calibration, fit_calibration
 from kinscore.operators.scores import latest_runs
 from kinscore.plans import archive
@@ -88,6 +88,12 @@ def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.top_prospects(latest_runs(warehouse["past_scores"], campaigns), warehouse["audience"], buyers)
 
 
+def campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every run into the next 92 days: who bought its target, how soon, and the spend down to each score."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return response.campaign_response(warehouse["past_scores"], warehouse, warehouse.campaigns(), LABELS)
+
+
 def snapshot_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each date's scores as a version, and show what changed from the oldest to the latest."""
     scores, snapshots = _scores(spark, data_dir), VersionedDataset(spark, new_folder(spark, "score_snapshots"))

@@ -137,6 +137,21 @@ WHERE len(brands) > 0 AND {IN_AUDIENCE}
 QUALIFY place <= (count(*) OVER (PARTITION BY campaign_id) + 9) // 10
 """
 
+CAMPAIGN_RESPONSE = f"""
+WITH scored AS (SELECT * FROM past_scores JOIN campaigns USING (campaign_id) WHERE score BETWEEN 0 AND 1),
+purchases AS (
+    SELECT {_RUN}, customer_id, sum(amount) AS paid, count(DISTINCT receipt_id) AS visits, min(day) AS first_day
+    FROM scored JOIN {PRODUCT_LINES} USING (customer_id)
+    WHERE day >= as_of AND day < as_of + 92 AND list_contains(categories, cat_l2)
+      AND (coalesce(len(brands), 0) = 0 OR list_contains(brands, brand))
+    GROUP BY ALL
+)
+SELECT {_RUN}, customer_id, score, coalesce(paid, 0)::DECIMAL(28, 2) AS spend, coalesce(visits, 0) AS receipts,
+       (first_day - as_of)::INT AS days_to_purchase,
+       (sum(coalesce(paid, 0)) OVER (PARTITION BY {_RUN} ORDER BY score DESC))::DECIMAL(28, 2) AS spend_reached
+FROM scored LEFT JOIN purchases USING ({_RUN}, customer_id)
+"""
+
 SNAPSHOT_DATASET = """
 SELECT campaign_id, customer_id, oldest.score AS oldest_score, latest.score AS latest_score,
        CASE WHEN oldest.as_of IS NULL THEN 'added' WHEN latest.as_of IS NULL THEN 'removed'
