@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinscore.operators import boosting
+from kinscore.operators import boosting, rules
 from kinscore.operators.labels import campaign_labels
 from kinscore.operators.matrix import feature_names
 from kinscore.plans import evaluation, training
@@ -27,6 +27,7 @@ from kinscore.queries.standard import (
     category_campaigns,
     output,
     output_folder,
+    published,
 )
 from kinscore.sources.parameters import parameter_frame
 from kinscore.sources.scratch import materialize
@@ -38,6 +39,10 @@ TRAINING_SCORE_COLUMNS = ("campaign_id", "customer_id", "label", "held_back", "s
 HOLDOUT_SCHEMA = "customer_id bigint, label int, held_back boolean, score double"
 MOST_TREES = 400
 
+# Trees meant to be read have at most 30 leaves. They grow by whole levels, and a fifth could bring 32.
+RULE_DEPTH = 4
+RULE_MIN_GAIN = 0.01
+
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw receipts, train a calibrated model for every campaign, score the audience and publish the scores."""
@@ -125,6 +130,16 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return boosting.feature_importance(boosting.fit_propensity(rows, FEATURES, TRAINING.brand_model), rows, FEATURES)
 
 
+def model_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit trees that split only for a clear gain, and publish them as a table of rules to audit or score from."""
+    rows = materialize(hot_drinks_rows(spark, data_dir))
+    table = published(spark, data_dir, "model_rules")
+    if too_few(rows):
+        return table.replace(no_rows(spark, rules.RULE_SCHEMA))
+    spec = replace(TRAINING.brand_model, depth=RULE_DEPTH, min_split_gain=RULE_MIN_GAIN)
+    return table.replace(rules.model_rules(boosting.fit_propensity(rows, FEATURES, spec), rows, FEATURES))
+
+
 def hot_drinks_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_matrix(Warehouse.from_folder(spark, data_dir), [HOT_DRINKS])[0]
 
