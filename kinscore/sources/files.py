@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SCRATCH_PREFIX = "staging-"
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
@@ -28,6 +32,14 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def files_below(self, suffix: str) -> Iterator[str]:
+        """The paths of the files with that suffix at any depth, in hidden folders too."""
+        for name in self.names():
+            if name.endswith(suffix):
+                yield f"{self.path}/{name}"
+            elif self._fs.isDirectory(self._hadoop_path(self._root, name)):
+                yield from Folder(self._spark, f"{self.path}/{name}").files_below(suffix)
+
     def create_file(self, name: str, content: bytes = b"") -> None:
         """Write a new file. Fails if it exists."""
         with closing(self._fs.create(self._hadoop_path(self._root, name), False)) as stream:
@@ -46,11 +58,13 @@ class Folder:
             raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
 
 
-class ScratchFolder(Folder):
-    """A folder that this object makes under a random name. Nothing but what was made in one can be removed."""
+class NewFolder(Folder):
+    """A folder that this object makes, and that did not exist. Nothing but what was made in one can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/staging-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._fs.exists(self._root):
+            raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
         self._moved_out = []
 
@@ -66,3 +80,10 @@ class ScratchFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._root)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder under a random name."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/{SCRATCH_PREFIX}{uuid4().hex}")

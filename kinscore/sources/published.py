@@ -6,9 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinscore.sources.files import Folder, ScratchFolder
+from kinscore.sources.files import SCRATCH_PREFIX, Folder, ScratchFolder
 from kinscore.sources.scratch import write_parquet
-from kinscore.sources.versions import MAIN_PART, Version, VersionedDataset
+from kinscore.sources.versions import MAIN_PART, Version, VersionedDataset, new_version_name
 
 EDITIONS = "_editions"
 RETIRED = "_retired"
@@ -35,28 +35,50 @@ class PublishedTable:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._editions = VersionedDataset(spark, f"{self.path}/{EDITIONS}")
+        self._retired = Folder(spark, f"{self.path}/{RETIRED}")
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Make ``frame`` the whole content, with its files in partition order, and return it as read back."""
         work = ScratchFolder(self._spark, self._editions.path)
-        with self._editions.create() as edition:
-            try:
+        name = new_version_name()
+        try:
+            with self._editions.create(name) as edition:
                 self._move_in(frame, work, edition)
-            except BaseException:
+        except BaseException:
+            if not self._editions.find(name):
                 work.remove()
-                raise
+                self._editions.discard_unfinished()
+            raise
         self._withdraw_all_but(edition)
         _written_here[self.path] = work
         return self.read()
 
     def release(self) -> None:
-        """Give up the table's rows. It keeps its columns."""
-        self.replace(self.read().limit(0))
+        """Give up the table's rows. It keeps its columns, and a table without rows is left as it is."""
+        if self.count():
+            self.replace(self.read().limit(0))
 
     def read(self) -> DataFrame:
         edition = self._editions.version()
         return self._spark.read.schema(edition.schema_of()).parquet(self.path, pathGlobFilter=_files_of(edition))
 
+    def count(self) -> int:
+        return self.read().count() if self._editions.versions() else 0
+
+    def was_started(self) -> bool:
+        return self._editions.was_started()
+
+    def leftovers(self) -> list[str]:
+        """The paths of withdrawn editions' files, and of whatever was written for an edition that is not finished."""
+        current = [edition.name for edition in self._editions.versions()[-1:]]
+        matches = filter(None, map(_EDITION_FILE.fullmatch, self._folder.names()))
+        strays = [f"{self.path}/{match[0]}" for match in matches if match[1] not in current]
+        retired = [f"{self._retired.path}/{name}" for name in filter(_EDITION_FILE.fullmatch, self._retired.names())]
+        editions = Folder(self._spark, self._editions.path)
+        work = [f"{editions.path}/{name}" for name in editions.names() if name.startswith(SCRATCH_PREFIX)]
+        half_written = [path for path in work if any(Folder(self._spark, path).files_below(".parquet"))]
+        return [*strays, *retired, *half_written, *self._editions.leftovers()]
+
     def expose_as(self, view: str) -> None:
         """Offer the folder to SQL users as a catalog view, which follows later editions."""
         name = ".".join(_quoted(piece) for piece in view.split("."))
@@ -72,10 +94,9 @@ class PublishedTable:
     def _withdraw_all_but(self, edition: Version) -> None:
         if own := _written_here.pop(self.path, None):
             own.remove()
-        retired = Folder(self._spark, f"{self.path}/{RETIRED}")
         for name in self._folder.names():
             if (match := _EDITION_FILE.fullmatch(name)) and match[1] != edition.name:
-                self._folder.move_file(name, retired, name)
+                self._folder.move_file(name, self._retired, name)
 
 
 def _files_of(edition: Version) -> str:

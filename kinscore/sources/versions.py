@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kinscore.config import require
-from kinscore.sources.files import Folder
+from kinscore.sources.files import Folder, NewFolder
 from kinscore.sources.scratch import read_parquet, write_parquet
 
 STARTED = "_started"
@@ -29,6 +29,9 @@ FINISHED = "_finished"
 DETAILS = "_details.json"
 MAIN_PART = "rows"
 
+# For each dataset's path, the folders of the versions that this process began and had to give up.
+_abandoned_here: dict[str, list[NewFolder]] = {}
+
 
 class VersionExists(FileExistsError):
     """A finished version already has that name."""
@@ -83,6 +86,9 @@ class Version:
     def read(self, part: str = MAIN_PART) -> DataFrame:
         return read_parquet(self.spark, self.schema_of(part), self.path_of(part))
 
+    def count(self) -> int:
+        return sum(self.read(part).count() for part in self.details["schemas"])
+
 
 class VersionedDataset:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -119,10 +125,14 @@ class VersionedDataset:
         sequence = 1 + max((version.sequence for version in self._listed_in(self._folder)), default=0)
         version = Version(self.spark, self.path, sequence, name)
         version.details = {"schemas": {}}
-        folder = Folder(self.spark, version.path)
-        folder.create_file(STARTED)
-        yield version
-        folder.create_json(DETAILS, version.details)
+        folder = NewFolder(self.spark, version.path)
+        try:
+            folder.create_file(STARTED)
+            yield version
+            folder.create_json(DETAILS, version.details)
+        except BaseException:
+            _abandoned_here.setdefault(self.path, []).append(folder)
+            raise
         self._finished.create_file(version.folder_name)
 
     def save(self, frame: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -130,6 +140,26 @@ class VersionedDataset:
         with self.create(name) as version:
             return version.write(frame, partition_by=partition_by)
 
+    def count(self) -> int:
+        """The rows in all parts of all finished versions."""
+        return sum(version.count() for version in self.versions())
+
+    def was_started(self) -> bool:
+        return bool(self.versions() or self.leftovers())
+
+    def leftovers(self) -> list[str]:
+        """The folders of the versions that were started and are not finished."""
+        finished = {version.path for version in self.versions()}
+        others = (version.path for version in self._listed_in(self._folder) if version.path not in finished)
+        return [path for path in others if STARTED in Folder(self.spark, path).names()]
+
+    def discard_unfinished(self) -> None:
+        """Delete the versions that this process began and gave up. Those of other processes stay."""
+        unfinished = self.leftovers()
+        for folder in _abandoned_here.pop(self.path, []):
+            if folder.path in unfinished:
+                folder.remove()
+
     def _listed_in(self, folder: Folder) -> list[Version]:
         matches = (re.fullmatch(r"(\d+)-(.+)", name) for name in folder.names())
         return [Version(self.spark, self.path, int(match[1]), match[2]) for match in matches if match]

@@ -87,7 +87,7 @@ def test_a_stop_while_replacing_leaves_the_earlier_edition(spark, export, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, step, stop_afterwards)
         export.replace(spark.range(20))
-    assert export.read().count() == 100
+    assert export.read().count() == pq.read_table(tmp_path).num_rows == rows_on_disk(tmp_path) == 100
     export.replace(spark.range(3))
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
