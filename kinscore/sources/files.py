@@ -69,8 +69,12 @@ class NewFolder(Folder):
         self._moved_out = []
 
     def move_file(self, name: str, target: Folder, new_name: str) -> None:
+        """The new place must be free. It is noted first, so that a stop cannot lose track of the file."""
+        place = self._hadoop_path(target._root, new_name)
+        if self._fs.exists(place):
+            raise FileExistsError(f"{target.path}/{new_name}")
+        self._moved_out.append(place)
         super().move_file(name, target, new_name)
-        self._moved_out.append(self._hadoop_path(target._root, new_name))
 
     def remove(self) -> None:
         """Remove the folder, and the files that were made in it and then moved elsewhere."""
