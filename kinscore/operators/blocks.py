@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinscore.config import FeatureSpec, Period
+from kinscore.functions.lookups import ids_naming
 from kinscore.functions.predicates import any_of, day_in, format_in, price_tier_in
-from kinscore.operators.catalogue import related_products
+from kinscore.operators.catalogue import related_products, with_equal_ancestors
 from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.joins import join_dimension
 from kinscore.operators.rfm import LINE_MEASURES, RECEIPT_MEASURES, TIER_MEASURES, formula, totals_behind
@@ -112,13 +113,23 @@ def active_customers(receipt_blocks: DataFrame, spec: FeatureSpec) -> DataFrame:
 def line_features(
     warehouse: Warehouse, spec: FeatureSpec, cells: Sequence[Cell], categories: Mapping[int, Iterable[str]]
 ) -> DataFrame:
-    """Category and price cells, in one row per customer and ``category_set``, a key of ``categories``."""
-    related = related_products(warehouse["products"], categories, spec.category_levels, spec.category_column)
+    """Category and price cells, in one row per customer and ``category_set``, a key of ``categories``.
+
+    Sets under the same ancestors have the same features. They are measured once, and only the results are repeated.
+    """
+    groups = with_equal_ancestors(warehouse["products"], categories, spec.category_levels, spec.category_column)
+    distinct = {first: categories[first] for first, *_ in groups}
+    related = related_products(warehouse["products"], distinct, spec.category_levels, spec.category_column)
     levels = [f"under_{level}" for level in spec.category_levels]
     category_set = F.col("campaign_id").alias("category_set")
     lookup = materialize(related.select("product_id", category_set, "price_tier", *levels))
     sales = join_dimension(valid_sales(warehouse["receipt_lines"], _period_of(cells)), lookup, "product_id")
-    return _measure_cells(sales, spec, cells, by=["category_set"])
+    measured = _measure_cells(sales, spec, cells, by=["category_set"])
+    if len(distinct) == len(categories):
+        return measured
+    members = ids_naming("_first", {member: [str(group[0])] for group in groups for member in group})
+    named = measured.withColumn("_first", F.col("category_set").cast("string"))
+    return named.withColumn("category_set", F.explode(members)).drop("_first")
 
 
 def _period_of(cells: Sequence[Cell]) -> Period:
