@@ -44,7 +44,10 @@ def _resumable(stream: DataFrame, folder: str, output_mode: str) -> DataStreamWr
 
 
 class SalesExtract:
-    """Appends valid receipts of the main store formats to a folder organised by day."""
+    """Appends valid receipts of the main store formats to a folder organised by day.
+
+    A batch adds one file per day, however many it arrived in. Only a day too large for one task is split.
+    """
 
     SCHEMA = (
         "customer_id bigint, receipt_id bigint, amount decimal(18,2), day date, store_format string, "
@@ -58,7 +61,7 @@ class SalesExtract:
 
     def writer(self, receipts: DataFrame) -> DataStreamWriter:
         sales = at_stores(valid_sales(receipts), self._warehouse["stores"]).select(*self._schema.names)
-        by_day = _resumable(sales, self._folder, "append").format("parquet").partitionBy("day")
+        by_day = _resumable(sales.hint("rebalance", "day"), self._folder, "append").format("parquet").partitionBy("day")
         return by_day.options(path=f"{self._folder}/extract", compression="zstd")
 
     def read(self) -> DataFrame:
