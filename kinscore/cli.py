@@ -1,4 +1,4 @@
-"""Train models, score an audience, or both."""
+"""Train models, score an audience, do both, or show what the output folder holds."""
 
 from __future__ import annotations
 
@@ -11,13 +11,14 @@ from kinscore.config import require
 from kinscore.plans.configured import run_settings
 from kinscore.session import build_session
 from kinscore.settings import Settings, load_settings
+from kinscore.sources.area import StorageArea
 
 log = logging.getLogger("kinscore")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kinscore", description=__doc__)
-    parser.add_argument("command", choices=["train", "score", "run"], help="'run' trains and then scores")
+    parser.add_argument("command", choices=["train", "score", "run", "storage"], help="'run' trains and then scores")
     parser.add_argument("settings", help="a TOML file; see examples/job.toml")
     parser.add_argument("--name", help="a name for the run; the name of a stopped run resumes it")
     options = parser.parse_args(arguments)
@@ -26,13 +27,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (OSError, ValueError) as error:
         parser.error(str(error))
 
+    if options.command == "storage":
+        _show_storage(StorageArea(build_session(), settings.output))
+        return
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     result = run_settings(build_session(), settings, options.name)
     log.info("run %s is saved in %s; skipped campaigns: %s", result.run.name, settings.output, [*result.skipped])
 
 
+def _show_storage(area: StorageArea) -> None:
+    for usage in area.usage().collect():
+        print(f"{usage.dataset}: {usage.readable_rows} readable rows, {usage.stored_rows} stored")
+    for path in area.leftovers():
+        print(f"left over: {path}")
+
+
 def _for_command(settings: Settings, command: str) -> Settings:
+    if command == "storage":
+        return settings
     require(settings.training or command == "score", f"'{command}' needs a [training] table in the settings")
     require(settings.scoring or command == "train", f"'{command}' needs a [scoring] table in the settings")
     unused = {"train": {"scoring": None}, "score": {"training": None}, "run": {}}

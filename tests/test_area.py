@@ -3,6 +3,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from kinscore import cli
 from kinscore.sources import published, versions
 from kinscore.sources.area import StorageArea
 from kinscore.sources.files import NewFolder
@@ -67,3 +68,14 @@ def test_an_unused_area_stays_unmade(spark, tmp_path):
 def test_an_existing_folder_cannot_be_taken_for_a_removable_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         NewFolder(spark, str(tmp_path))
+
+
+def test_the_command_line_reports_on_the_output_folder_without_changing_it(spark, area, tmp_path, capsys, monkeypatch):
+    example = (Path(__file__).parents[1] / "examples" / "job.toml").read_text()
+    (tmp_path / "job.toml").write_text(example.replace("/data/kinscore", str(tmp_path)))
+    before = contents(tmp_path)
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["storage", str(tmp_path / "job.toml")])
+    *_, scores, leftover = capsys.readouterr().out.splitlines()
+    assert scores == "scores: 30 readable rows, 37 stored" and leftover.endswith("-stopped")
+    assert contents(tmp_path) == before
