@@ -60,21 +60,6 @@ def category_ancestors(
     return ancestors.join(sizes, keys).select(*ancestors.columns, "all_products")
 
 
-def with_equal_ancestors(
-    products: DataFrame, categories: Mapping[int, Iterable[str]], levels: Sequence[int], column: str = "cat_l2"
-) -> list[list[int]]:
-    """The ids of ``categories``, in sorted groups that have the same :func:`related_products`."""
-    if len(categories) < 2:
-        return [[identifier] for identifier in categories]
-    names = [CATEGORY_COLUMNS[level] for level in sorted({0, *levels})]
-    own = products.withColumn("campaign_id", F.explode(ids_naming(column, categories)))
-    ancestors = own.groupBy("campaign_id").agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in names))
-    alike = ancestors.groupBy(*names).agg(F.collect_list("campaign_id").alias("ids"))
-    groups = [row.ids for row in alike.select("ids").collect()]
-    without_products = set(categories).difference(*groups)
-    return sorted(sorted(group) for group in [*groups, without_products] if group)
-
-
 def related_products(
     products: DataFrame, categories: Mapping[int, Iterable[str]], levels: Sequence[int], column: str = "cat_l2"
 ) -> DataFrame:

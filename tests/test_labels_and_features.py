@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from kinscore.config import Period
 from kinscore.operators import blocks, encoding, profile, rfm
 from kinscore.operators.affinity import affinity
-from kinscore.operators.catalogue import with_equal_ancestors
 from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import non_negative_rows
 from kinscore.operators.labels import campaign_labels, percentile_label
@@ -132,14 +131,3 @@ def test_only_customers_known_to_the_segment_supplier_get_the_spare_code(spark):
 def test_nan_counts_as_missing(spark):
     rows = parameter_frame(spark, [(0.0, 1), (float("nan"), 1), (None, 1), (1.0, -1)], "a double, b int")
     assert rows_of(non_negative_rows(rows, ["a", "b"])) == [(0.0, 1)]
-
-
-def test_category_sets_with_equal_ancestors_are_measured_once_and_keep_their_rows(warehouse_of):
-    shelves = [("Hot", "Coffee"), ("Hot", "Tea"), ("Cold", "Juice")]
-    products = [dict(product_id=n, cat_l0="Drinks", cat_l1=l1, cat_l2=l2) for n, (l1, l2) in enumerate(shelves)]
-    warehouse = warehouse_of(products=products, receipt_lines=[sale(1, "08-20", 2**n, product_id=n) for n in range(3)])
-    sets = {1: ["Coffee"], 2: ["Juice"], 3: ["Tea", "Coffee"], 4: ["Unknown"], 5: ["Tea", "Juice"]}
-    assert with_equal_ancestors(warehouse["products"], sets, FEATURES.category_levels) == [[1, 3], [2], [4], [5]]
-    measured = blocks.line_features(warehouse, FEATURES, blocks.category_block(FEATURES), sets)
-    spends = rows_of(measured, "category_set", "spend_gr0_3m", "spend_gr1_3m")
-    assert spends == [(1, 7, 3), (2, 7, 4), (3, 7, 3), (5, 7, 7)]
