@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinscore.config import FeatureSpec, Period
+from kinscore.functions.lookups import ids_naming
 from kinscore.functions.predicates import any_of, day_in, format_in, price_tier_in
-from kinscore.operators.catalogue import related_products
+from kinscore.operators.catalogue import related_products, with_equal_ancestors
 from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.joins import join_dimension
 from kinscore.operators.rfm import LINE_MEASURES, RECEIPT_MEASURES, TIER_MEASURES, formula, totals_behind
@@ -99,26 +100,50 @@ def line_cells(spec: FeatureSpec) -> list[Cell]:
 
 def receipt_features(warehouse: Warehouse, spec: FeatureSpec, cells: Sequence[Cell]) -> DataFrame:
     """General and format cells, in one row per customer for whom any of them is sound."""
+    return sound_features(receipt_measures(warehouse, spec, cells), cells)
+
+
+def receipt_measures(warehouse: Warehouse, spec: FeatureSpec, cells: Sequence[Cell]) -> DataFrame:
+    """General and format cells for everyone with sales, sound or not. Each has a flag ``sound_<suffix>``."""
     formats = sorted({name for cell in cells for name in cell.slice.formats})
     sales = at_stores(valid_sales(warehouse["receipts"], _period_of(cells)), warehouse["stores"], formats)
     return _measure_cells(sales, spec, cells, by=[])
 
 
+def sound_features(measured: DataFrame, cells: Sequence[Cell], by: Sequence[str] = ()) -> DataFrame:
+    """The rows in which any cell is sound, with zeros for the other cells."""
+    features = [
+        f"if(`sound_{cell.suffix}`, coalesce(`{name}`, 0), 0) AS `{name}`" for cell in cells for name in cell.columns
+    ]
+    usable = measured.where(any_of(F.col(f"sound_{cell.suffix}") for cell in cells))
+    return usable.selectExpr("customer_id", *by, *features)
+
+
 def active_customers(receipt_blocks: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Keep those whose first general window is sound; nobody else can be described."""
+    """Keep those with active days in the first general window. In features, that also means that it is sound."""
     return receipt_blocks.where(F.col(f"active_days_{spec.windows[0].name}") > 0)
 
 
 def line_features(
     warehouse: Warehouse, spec: FeatureSpec, cells: Sequence[Cell], categories: Mapping[int, Iterable[str]]
 ) -> DataFrame:
-    """Category and price cells, in one row per customer and ``category_set``, a key of ``categories``."""
-    related = related_products(warehouse["products"], categories, spec.category_levels, spec.category_column)
+    """Category and price cells, in one row per customer and ``category_set``, a key of ``categories``.
+
+    Sets under the same ancestors have the same features. They are measured once, and only the results are repeated.
+    """
+    groups = with_equal_ancestors(warehouse["products"], categories, spec.category_levels, spec.category_column)
+    distinct = {first: categories[first] for first, *_ in groups}
+    related = related_products(warehouse["products"], distinct, spec.category_levels, spec.category_column)
     levels = [f"under_{level}" for level in spec.category_levels]
     category_set = F.col("campaign_id").alias("category_set")
     lookup = materialize(related.select("product_id", category_set, "price_tier", *levels))
     sales = join_dimension(valid_sales(warehouse["receipt_lines"], _period_of(cells)), lookup, "product_id")
-    return _measure_cells(sales, spec, cells, by=["category_set"])
+    features = sound_features(_measure_cells(sales, spec, cells, by=["category_set"]), cells, by=["category_set"])
+    if len(distinct) == len(categories):
+        return features
+    members = ids_naming("_first", {member: [str(group[0])] for group in groups for member in group})
+    named = features.withColumn("_first", F.col("category_set").cast("string"))
+    return named.withColumn("category_set", F.explode(members)).drop("_first")
 
 
 def _period_of(cells: Sequence[Cell]) -> Period:
@@ -138,17 +163,13 @@ def _measure_cells(sales: DataFrame, spec: FeatureSpec, cells: Sequence[Cell], b
         for cell in cells
         if "max_gap" in cell.slice.measures
     }
-    measured = (
+    return (
         days.repartition("customer_id")
         .withColumns(series)
         .withColumns(gaps)
         .groupBy(*keys)
         .agg(*(aggregate for cell in cells for aggregate in _aggregates(cell, spec.as_of)))
     )
-    features = [
-        f"if(`sound_{cell.suffix}`, coalesce(`{name}`, 0), 0) AS `{name}`" for cell in cells for name in cell.columns
-    ]
-    return measured.where(any_of(F.col(f"sound_{cell.suffix}") for cell in cells)).selectExpr(*keys, *features)
 
 
 def _daily_series(cell: Cell) -> dict[str, Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -61,15 +61,23 @@ def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def score_vectors(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    """Replace the ``features`` vector by ``score``, the predicted probability of label 1."""
-    predicted = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    return predicted.drop("features", "rawPrediction", "probability", "prediction")
+def predict_scores(model: GBTClassificationModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``score``, the predicted probability of label 1, to a batch or a stream."""
+    return _with_score(model, with_vectors(rows, features), "score").drop("features")
 
 
-def predict_scores(model: GBTClassificationModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``score`` to a batch or a stream."""
-    return score_vectors(model, with_vectors(rows, features))
+def score_by_key(models: Mapping[int, GBTClassificationModel], vectors: DataFrame, key: str) -> DataFrame:
+    """Replace the ``features`` vector by the ``score`` of the model that ``key`` names. Rows without one are left out.
+
+    All models share one pass over the rows. Each prediction is used just once, so Spark moves it into its branch of
+    the choice, and a row runs through the trees of its own model only.
+    """
+    rows, branches = vectors.where(F.col(key).isin(list(models))), []
+    for number, (value, model) in enumerate(models.items()):
+        rows = _with_score(model, rows, f"_score_{number}")
+        branches.append(f"WHEN {value} THEN _score_{number}")
+    score = F.expr(f"CASE `{key}` {' '.join(branches)} END")
+    return rows.select(*(name for name in vectors.columns if name != "features"), score.alias("score"))
 
 
 def feature_importance(model: GBTClassificationModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -114,6 +122,11 @@ def best_iteration(losses: Sequence[float], patience: int) -> int:
     return best
 
 
+def _with_score(model: GBTClassificationModel, vectors: DataFrame, name: str) -> DataFrame:
+    predicted = model.transform(vectors).withColumn(name, vector_to_array("probability")[1])
+    return predicted.drop("rawPrediction", "probability", "prediction")
+
+
 def _label_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
 

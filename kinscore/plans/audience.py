@@ -9,7 +9,6 @@ from kinscore.config import ScoringSpec
 from kinscore.functions.predicates import has_card
 from kinscore.operators import blocks
 from kinscore.operators.cohorts import customer_list, for_cohort
-from kinscore.operators.extracts import at_stores, valid_sales
 from kinscore.operators.frames import zero_fill
 from kinscore.operators.outliers import KEPT, check_columns, mark_outliers, tested_columns
 from kinscore.operators.profile import age_and_tenure
@@ -19,24 +18,18 @@ from kinscore.sources.warehouse import Warehouse
 
 def describable_audience(warehouse: Warehouse, spec: ScoringSpec) -> DataFrame:
     """The known and active audience customers with just the tenure and receipt features that the outlier rules read."""
-    features, needed = spec.features, tested_columns(spec.outliers)
-    first, *others = blocks.receipt_cells(features)
-    cells = [first, *(cell for cell in others if set(cell.columns) & set(needed))]
-    shopping = for_cohort(warehouse, warehouse.audience(spec.audience), blocks.receipt_features, features, cells)
-    members = zero_fill(age_and_tenure(warehouse["customers"], features.as_of), ["tenure_days"])
-    described = blocks.active_customers(shopping, features).join(members, "customer_id")
-    check_columns(spec.outliers, described.columns)
-    return materialize(described.select("customer_id", *needed))
+    return _describable(warehouse, spec, _receipt_measures(warehouse, spec))
 
 
 def audience_coverage(warehouse: Warehouse, spec: ScoringSpec) -> DataFrame:
     """Each audience customer's ``outcome``: the first reason they get no score, or ``scored``.
 
     The reasons, in order, are ``bad_id``, ``unknown``, ``inactive``, ``negative_day``, ``too_new`` and ``outlier``.
+    The receipts are read once.
     """
-    sales = valid_sales(warehouse["receipts"], spec.features.windows[0])
-    shoppers = customer_list(at_stores(sales, warehouse["stores"], spec.features.main_formats))
-    judged = mark_outliers(describable_audience(warehouse, spec), spec.outliers)
+    measured = materialize(_receipt_measures(warehouse, spec))
+    shoppers = blocks.active_customers(measured, spec.features).select("customer_id")
+    judged = mark_outliers(_describable(warehouse, spec, measured), spec.outliers)
     outcome = (
         F.when(~has_card(), "bad_id")
         .when(F.col("known").isNull(), "unknown")
@@ -52,3 +45,22 @@ def audience_coverage(warehouse: Warehouse, spec: ScoringSpec) -> DataFrame:
         .join(judged, "customer_id", "left")
         .select("customer_id", outcome.alias("outcome"))
     )
+
+
+def _tested_cells(spec: ScoringSpec) -> list[blocks.Cell]:
+    """The cell that decides who is active, and those that the outlier rules read."""
+    first, *others = blocks.receipt_cells(spec.features)
+    return [first, *(cell for cell in others if set(cell.columns) & set(tested_columns(spec.outliers)))]
+
+
+def _receipt_measures(warehouse: Warehouse, spec: ScoringSpec) -> DataFrame:
+    audience = warehouse.audience(spec.audience)
+    return for_cohort(warehouse, audience, blocks.receipt_measures, spec.features, _tested_cells(spec))
+
+
+def _describable(warehouse: Warehouse, spec: ScoringSpec, measured: DataFrame) -> DataFrame:
+    shopping = blocks.active_customers(blocks.sound_features(measured, _tested_cells(spec)), spec.features)
+    members = zero_fill(age_and_tenure(warehouse["customers"], spec.features.as_of), ["tenure_days"])
+    described = shopping.join(members, "customer_id")
+    check_columns(spec.outliers, described.columns)
+    return materialize(described.select("customer_id", *tested_columns(spec.outliers)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -72,6 +74,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
     scores, labels = np.asarray(scores), np.asarray(labels)
     differences = scores[labels == 1][:, None] - scores[labels == 0][None, :]

@@ -2,8 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 
 import numpy as np
 import pytest
@@ -16,18 +14,13 @@ from kinscore.operators import cohorts, joins, quantiles
 from kinscore.operators.extracts import cohort_receipts
 from kinscore.operators.matrix import raw_matrix
 from kinscore.operators.ranking import running_sums
+from kinscore.plans.audience import audience_coverage
 from kinscore.queries import features, features_sql, labels, labels_sql, sales, sales_sql, scores, scores_sql
 from kinscore.queries.standard import SCORING, SCORING_WINDOW
 from kinscore.sources.parameters import parameter_frame
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of
-
-
-def plan_of(frame, mode="formatted"):
-    with redirect_stdout(StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -151,3 +144,8 @@ def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch):
 
 def test_period_totals_do_not_multiply_the_sales_before_a_shuffle(spark, folders):
     assert "Expand" not in plan_of(sales.period_spine(spark, folders["odd"]))
+
+
+def test_coverage_does_not_go_back_to_the_receipts_once_they_are_measured(spark, folders):
+    coverage = audience_coverage(Warehouse.from_folder(spark, folders["odd"]), SCORING)
+    assert not [name for name in coverage.inputFiles() if "receipts.parquet" in name]
