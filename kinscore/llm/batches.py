@@ -1,4 +1,8 @@
-"""Running NumPy and Arrow code inside Spark tasks, on batches of bounded size."""
+"""Running NumPy and Arrow code inside Spark tasks, on batches of bounded size.
+
+A task holds several copies of what Spark sends to Python at a time, all outside the heap. So unless the session sets
+``TRANSFER_SETTING`` itself, the first use of this module lowers it to a little under two batches.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +30,9 @@ from kinscore.sources.scratch import shared_folder
 BATCH_BYTES = 4 * 2**20
 ROW_BYTES = 256
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 7 * 2**20
+
 Columns = Mapping[str, Any]
 
 _shipping = Lock()
@@ -87,8 +94,11 @@ def bounded(batch: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.
 
 
 def _batch_builder(frame: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:
+    spark = frame.sparkSession
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     with _shipping:
-        _ship_package(frame.sparkSession.sparkContext)
+        _ship_package(spark.sparkContext)
     return partial(_to_batch, schema=to_arrow_schema(StructType.fromDDL(schema)))
 
 
