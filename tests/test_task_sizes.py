@@ -1,5 +1,6 @@
 """More sales must make more tasks, not larger ones. All sales here are made up for the tests."""
 
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -51,3 +52,11 @@ def test_the_parts_of_a_heavy_day_add_up_and_count_each_receipt_once(spark):
 
 def test_a_source_of_unknown_size_keeps_the_partitions_of_the_session(spark):
     assert partitions.task_count(spark.sparkContext.parallelize([(1,)]).toDF("customer_id bigint")) is None
+
+
+def test_a_history_of_more_receipts_or_more_dates_needs_no_larger_tasks(few_and_many):
+    few, many = map(extracts.valid_sales, few_and_many)
+    dates = [date(2023, 8, 17) + timedelta(weeks=week) for week in range(4)]
+    usual = largest_task(rfm.rfm_history(few, dates[:1], 92))
+    assert largest_task(rfm.rfm_history(many, dates[:1], 92)) < 1.5 * usual
+    assert largest_task(rfm.rfm_history(few, dates, 92)) < 1.5 * usual
