@@ -7,7 +7,9 @@ import pytest
 
 from kinscore.operators import extracts, partitions, rfm
 from kinscore.operators.joins import stored_bytes
+from kinscore.queries.standard import LABELS
 from kinscore.sources.scratch import materialize
+from kinscore.sources.warehouse import Warehouse
 from tests.support import plan_of, rows_of
 
 
@@ -60,3 +62,12 @@ def test_a_history_of_more_receipts_or_more_dates_needs_no_larger_tasks(few_and_
     usual = largest_task(rfm.rfm_history(few, dates[:1], 92))
     assert largest_task(rfm.rfm_history(many, dates[:1], 92)) < 1.5 * usual
     assert largest_task(rfm.rfm_history(few, dates, 92)) < 1.5 * usual
+
+
+def test_an_extract_of_four_times_the_lines_needs_no_larger_tasks(spark, warehouse_of, few_and_many):
+    given = warehouse_of(eligible=[{"customer_id": customer} for customer in range(1, 8_001)])
+    tables = {name: given[name] for name in ("stores", "products", "eligible")}
+    warehouses = (Warehouse(spark, {**tables, "receipt_lines": lines}.get) for lines in few_and_many)
+    few, many = (extracts.label_lines(warehouse, LABELS) for warehouse in warehouses)
+    assert largest_task(many) < 2 * largest_task(few)
+    assert (few.count(), many.count()) == (16_000, 64_000)
