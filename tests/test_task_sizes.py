@@ -7,6 +7,7 @@ import pytest
 
 from kinscore.operators import extracts, partitions, rfm
 from kinscore.operators.joins import stored_bytes
+from kinscore.queries import features
 from kinscore.queries.standard import LABELS
 from kinscore.sources.scratch import materialize
 from kinscore.sources.warehouse import Warehouse
@@ -71,3 +72,9 @@ def test_an_extract_of_four_times_the_lines_needs_no_larger_tasks(spark, warehou
     few, many = (extracts.label_lines(warehouse, LABELS) for warehouse in warehouses)
     assert largest_task(many) < 2 * largest_task(few)
     assert (few.count(), many.count()) == (16_000, 64_000)
+
+
+def test_segments_do_not_depend_on_the_task_size(spark, folders, monkeypatch):
+    usual = rows_of(features.refit_segments(spark, folders["odd"]), "customer_id", "store_format", "segment")
+    monkeypatch.setattr(partitions, "task_count", lambda *_: 13)
+    assert rows_of(features.refit_segments(spark, folders["odd"]), "customer_id", "store_format", "segment") == usual
