@@ -32,9 +32,9 @@ REPORTS = {
 
 
 def holdout_scores(rows: DataFrame, campaign: Campaign, spec: TrainingSpec) -> DataFrame:
-    """Every row's score from trees that never saw the ``held_back`` ones."""
+    """Every row's score from trees that never saw the ``held_back`` ones. ``rows`` should be stored."""
     features = feature_names(spec.features)
-    split = materialize(hold_back(rows, spec))
+    split = hold_back(rows, spec)
     model = fit_propensity(split.where(~F.col("held_back")), features, spec.model_for(campaign))
     return predict_scores(model, split, features).select(*KEYS, "label", "held_back", "score")
 

@@ -106,8 +106,9 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on one period's features and the following month's labels, so that the label cannot leak."""
     warehouse = Warehouse.from_folder(spark, data_dir)
+    cohort = campaign_labels(warehouse, [HOT_DRINKS], TRAINING.labels, totals=["spend"]).select(*evaluation.KEYS)
     later = campaign_labels(warehouse, [HOT_DRINKS], replace(LABELS, period=FOLLOWING_MONTH), totals=["spend"])
-    rows = evaluation.with_later_labels(labelled_matrix(warehouse, [HOT_DRINKS])[0], later)
+    rows, _ = training.training_set(warehouse, evaluation.with_later_labels(cohort, later), [HOT_DRINKS], TRAINING)
     if too_few(rows, minimum=2):
         return no_rows(spark, HOLDOUT_SCHEMA)
     return evaluation.holdout_scores(rows, HOT_DRINKS, TRAINING).drop("campaign_id")

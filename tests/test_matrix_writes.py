@@ -42,3 +42,8 @@ def test_a_training_job_writes_its_matrix_once_with_the_usual_split(warehouse, m
     rows, _ = training.training_set(warehouse, saved.read("labels"), [HOT_DRINKS], TRAINING)
     expected = training.hold_back(rows, TRAINING)
     assert saved.read().dtypes == expected.dtypes and rows_of(saved.read()) == rows_of(expected) != []
+
+
+def test_later_labels_need_no_second_copy_of_the_matrix(spark, folders, matrix_writes):
+    assert not models.out_of_time_scores(spark, folders["odd"]).isEmpty()
+    assert len(matrix_writes) == 1
