@@ -119,7 +119,7 @@ def boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = hot_drinks_rows(spark, data_dir)
     if too_few(rows):
         return no_rows(spark, boosting.LEARNING_CURVE_SCHEMA)
-    split = materialize(training.hold_back(rows, TRAINING))
+    split = training.hold_back(rows, TRAINING)
     return boosting.learning_curve(split, FEATURES, replace(TRAINING.brand_model, trees=MOST_TREES))
 
 

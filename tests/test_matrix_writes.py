@@ -47,3 +47,9 @@ def test_a_training_job_writes_its_matrix_once_with_the_usual_split(warehouse, m
 def test_later_labels_need_no_second_copy_of_the_matrix(spark, folders, matrix_writes):
     assert not models.out_of_time_scores(spark, folders["odd"]).isEmpty()
     assert len(matrix_writes) == 1
+
+
+def test_a_learning_curve_needs_no_second_copy_of_the_matrix(spark, folders, matrix_writes, monkeypatch):
+    monkeypatch.setattr(models, "MOST_TREES", 1)
+    assert rows_of(models.boosting_rounds(spark, folders["odd"]), "trees") == [(0,), (1,)]
+    assert len(matrix_writes) == 1
