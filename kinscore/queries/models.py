@@ -147,7 +147,7 @@ def hot_drinks_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_hot_drinks(warehouse: Warehouse) -> ModelBundle:
     rows, encoding = labelled_matrix(warehouse, [HOT_DRINKS])
-    return training.fit_campaigns(materialize(training.hold_back(rows, TRAINING)), encoding, [HOT_DRINKS], TRAINING)[0]
+    return training.fit_campaigns(training.hold_back(rows, TRAINING), encoding, [HOT_DRINKS], TRAINING)[0]
 
 
 def save_and_load(bundle: ModelBundle, models: VersionedDataset) -> ModelBundle:

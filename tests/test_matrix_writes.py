@@ -53,3 +53,8 @@ def test_a_learning_curve_needs_no_second_copy_of_the_matrix(spark, folders, mat
     monkeypatch.setattr(models, "MOST_TREES", 1)
     assert rows_of(models.boosting_rounds(spark, folders["odd"]), "trees") == [(0,), (1,)]
     assert len(matrix_writes) == 1
+
+
+def test_a_single_bundle_needs_no_second_copy_of_the_matrix(warehouse, matrix_writes):
+    assert list(models.fit_hot_drinks(warehouse).classifiers) == [HOT_DRINKS.campaign_id]
+    assert len(matrix_writes) == 1
