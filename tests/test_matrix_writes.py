@@ -7,11 +7,13 @@ from pyspark.sql import DataFrameWriter
 
 from kinscore.config import BoostingSpec
 from kinscore.plans import training
+from kinscore.plans.audience_matrix import AudienceMatrix
 from kinscore.plans.job import Job
 from kinscore.queries import models
 from kinscore.queries.standard import HOT_DRINKS, TRAINING
+from kinscore.sources.parameters import parameter_frame
 from kinscore.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 ONE_TREE = replace(TRAINING, brand_model=BoostingSpec(trees=1))
 
@@ -58,3 +60,15 @@ def test_a_learning_curve_needs_no_second_copy_of_the_matrix(spark, folders, mat
 def test_a_single_bundle_needs_no_second_copy_of_the_matrix(warehouse, matrix_writes):
     assert list(models.fit_hot_drinks(warehouse).classifiers) == [HOT_DRINKS.campaign_id]
     assert len(matrix_writes) == 1
+
+
+def test_one_category_set_is_joined_without_regrouping_its_rows(spark):
+    # Made-up customers: 1 bought in both sets, 2 only in the other one, and 3 failed a fence of the first.
+    shared = parameter_frame(spark, [(1, []), (2, []), (3, [7])], "customer_id bigint, left_out_of array<bigint>")
+    bought = [(1, 7, 1.5), (1, 9, 2.5), (2, 9, 3.5), (3, 7, 4.5)]
+    lines = parameter_frame(spark, bought, "customer_id bigint, category_set bigint, spend double")
+    matrix = AudienceMatrix(shared, lines, None, {7: 7, 8: 7, 9: 9}, TRAINING.features)
+    rows = matrix._raw_rows([7, 8])
+    assert "collect_list" not in plan_of(rows)
+    assert rows_of(rows, "campaign_id", "customer_id", "spend") == [(7, 1, 1.5), (7, 2, 0), (8, 1, 1.5), (8, 2, 0)]
+    assert rows_of(rows) == rows_of(matrix._raw_rows([7, 8, 9]).where("campaign_id != 9"))
