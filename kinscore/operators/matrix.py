@@ -78,7 +78,13 @@ class Encoding:
         )
 
     def apply(self, raw: DataFrame, spec: FeatureSpec, carry: Sequence[str] = ()) -> DataFrame:
-        """The finished matrix: ids, the ``carry`` columns, then the features, all numeric and never null."""
-        encoded = frequency_encode(raw, self.regions, "region", ["campaign_id"])
+        """The finished matrix: ids, the ``carry`` columns, then the features, all numeric and never null.
+
+        Every join copies a row column by column, so the features that need no code pass through them as one.
+        """
+        names, coded = feature_names(spec), {"region_code", *self.fillers.columns}
+        plain = [name for name in names if name not in coded]
+        packed = raw.select(*(name for name in raw.columns if name not in plain), F.struct(*plain).alias("_plain"))
+        encoded = frequency_encode(packed, self.regions, "region", ["campaign_id"])
         filled = impute_segments(encoded, self.fillers, ["campaign_id"])
-        return filled.select("campaign_id", "customer_id", *carry, *feature_names(spec))
+        return filled.select("*", "_plain.*").select("campaign_id", "customer_id", *carry, *names)
