@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +30,8 @@ def fit_propensity(rows: DataFrame, features: Sequence[str], spec: BoostingSpec)
 
     MLlib starts from a first tree at full weight and applies the learning rate to all later ones. It caches the
     binned rows and checkpoints its residuals to the shared folder every ten trees, so a lost executor costs at most
-    that many trees' predictions.
+    that many trees' predictions. The unbinned vectors are nearly twice as large and are read only before the first
+    tree, so they are kept on disk and leave the executors' memory to what every tree needs.
     """
     size, positives = _label_counts(rows)
     require(0 < positives < size, f"a model needs both labels, but {positives} of {size} rows are positive")
@@ -45,7 +47,7 @@ def fit_propensity(rows: DataFrame, features: Sequence[str], spec: BoostingSpec)
         seed=spec.seed,
     )
     vectors = with_vectors(rows, features).select("customer_id", "features", "label")
-    laid_out = _lay_out(vectors, training_tasks(size)).persist()
+    laid_out = _lay_out(vectors, training_tasks(size)).persist(StorageLevel.DISK_ONLY)
     try:
         return classifier.fit(laid_out)
     finally:

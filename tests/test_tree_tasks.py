@@ -40,3 +40,16 @@ def test_rows_reach_the_learner_dealt_and_sorted_by_customer(spark):
     rows, features = customers(spark, 45_000, 2)
     expected = rows.repartition(3, "customer_id").sortWithinPartitions("customer_id")
     assert seen_by_the_learner(places, rows, features) == places(expected)
+
+
+def test_unbinned_vectors_are_stored_without_taking_memory_from_the_trees(spark):
+    def stored():
+        return {each.id(): (each.memSize(), each.diskSize()) for each in spark._jsc.sc().getRDDStorageInfo()}
+
+    def added_by_reading(vectors):
+        earlier = stored()
+        assert vectors.count() == 1_000
+        return [sizes for key, sizes in stored().items() if key not in earlier]
+
+    [(in_memory, on_disk)] = seen_by_the_learner(added_by_reading, *customers(spark, 1_000, 5))
+    assert in_memory == 0 < on_disk
